@@ -49,14 +49,18 @@ def days_between(start: Column | str, end: Column | str) -> Column:
     return F.datediff(_col(end), _col(start))
 
 
+def _stamp_text(value: _dt.datetime) -> str:
+    return value.replace(tzinfo=None).strftime("%Y-%m-%d %H:%M:%S.%f")
+
+
 def stamp(value: _dt.datetime) -> Column:
     """A run's load time as a local (zone-less) timestamp literal."""
-    return F.lit(value).cast("timestamp_ntz")
+    return F.lit(_stamp_text(value)).cast("timestamp_ntz")
 
 
 def stamp_zoned(value: _dt.datetime) -> Column:
-    """A run's load time as a session-zone timestamp literal."""
-    return F.lit(value.replace(tzinfo=None)).cast("timestamp_ntz").cast("timestamp")
+    """A run's load time as a timestamp read in the session time zone."""
+    return F.lit(_stamp_text(value)).cast("timestamp")
 
 
 def stamp_text(value: _dt.datetime, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hortiflow.plans import harvest
+from hortiflow.plans import harvest, masters
 from hortiflow.sources.tables import Staging
 
 
@@ -18,3 +18,65 @@ def harvest_daily_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Daily harvest load: passed and error totals with reasons."""
     st = Staging(spark, base)
     return harvest.harvest_daily(st.daily_inbound, st.gh_construction, st.sku_master, st.batch_stage)
+
+
+STAGING_TABLES = ("veg_master", "sku_master", "gh_construction", "batch_stage", "gh_status", "crew_history",
+                  "daily_inbound", "packing_house", "cogs_usage", "material_master", "unit_master", "yield_curve")
+
+
+def variety_master_load(spark: SparkSession, base: str) -> DataFrame:
+    """Variety master load: tagged errors for missing variant or category."""
+    return masters.variety_master(Staging(spark, base).veg_master)
+
+
+def sku_master_load(spark: SparkSession, base: str) -> DataFrame:
+    """SKU master load: first row per code and variant name; kept rows with nulls reported."""
+    return masters.sku_master(Staging(spark, base).sku_master)
+
+
+def greenhouse_master_load(spark: SparkSession, base: str) -> DataFrame:
+    """Greenhouse master load: repeated codes rejected; null and blank-padded codes reported."""
+    return masters.greenhouse_master(Staging(spark, base).gh_construction)
+
+
+def batch_master_load(spark: SparkSession, base: str) -> DataFrame:
+    """Batch master load: dates parsed, greenhouse then variety checked."""
+    st = Staging(spark, base)
+    return masters.batch_master(st.batch_stage, st.gh_construction, st.veg_master)
+
+
+def material_master_load(spark: SparkSession, base: str) -> DataFrame:
+    """Material master load: tagged errors for missing id, name or unit."""
+    return masters.material_master(Staging(spark, base).material_master)
+
+
+def unit_master_load(spark: SparkSession, base: str) -> DataFrame:
+    """Unit master load: null ids rejected, full-row repeats reported."""
+    return masters.unit_master(Staging(spark, base).unit_master)
+
+
+def yield_curve_load(spark: SparkSession, base: str) -> DataFrame:
+    """Ideal yield curve copied with a load stamp."""
+    return masters.yield_curve(Staging(spark, base).yield_curve)
+
+
+def crew_history_load(spark: SparkSession, base: str) -> DataFrame:
+    """Crew hand-over history load."""
+    return masters.crew_history(Staging(spark, base).crew_history)
+
+
+def current_crew(spark: SparkSession, base: str) -> DataFrame:
+    """Open crew combinations per greenhouse."""
+    return masters.current_crew(Staging(spark, base).crew_history)
+
+
+def crew_coverage_check(spark: SparkSession, base: str) -> DataFrame:
+    """Greenhouses with no current crew or several."""
+    st = Staging(spark, base)
+    return masters.crew_coverage(st.gh_construction, masters.current_crew(st.crew_history))
+
+
+def staging_table_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Row count of every staging table."""
+    st = Staging(spark, base)
+    return masters.table_counts({name: st.table(name) for name in STAGING_TABLES})

@@ -3,80 +3,76 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import glob
 import math
 import os
 
 import duckdb
-import pandas as pd
 
 
-def duck(base: str, sql: str) -> pd.DataFrame:
+def duck_rows(base: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for path in glob.glob(os.path.join(base, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchdf()
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
 
 
 def _norm(v):
     if v is None:
         return None
-    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
-        return dt.datetime.combine(v, dt.time())
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
     if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, 6)
+        return "NaN" if math.isnan(v) else v
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v
+    if isinstance(v, dt.date):
+        return dt.datetime.combine(v, dt.time())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
-        return tuple(_norm(x) for x in v.tolist())
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None)
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
-    if hasattr(v, "item"):
-        v = v.item()
-        if isinstance(v, float):
-            return round(v, 6)
-    if hasattr(v, "date") and hasattr(v, "hour"):
-        return v.replace(tzinfo=None)
     return v
 
 
-def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
+def _sort_key(row):
     out = []
-    for rec in pdf[columns].itertuples(index=False, name=None):
-        out.append(tuple(_norm(v) for v in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), str(x)) for x in r))
+    for x in row:
+        if isinstance(x, (int, float)) and not isinstance(x, bool):
+            out.append((False, "num", f"{float(x):.6e}"))
+        else:
+            out.append((x is None, type(x).__name__, str(x)))
+    return tuple(out)
+
+
+def normalise(rows) -> list[tuple]:
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_sort_key)
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
-    cols = df.columns
-    pdf = pd.DataFrame([r.asDict() for r in df.collect()], columns=cols)
-    return cols, rows_of(pdf, cols)
+    return df.columns, normalise(tuple(r) for r in df.collect())
 
 
-def _close(a, b) -> bool:
-    if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-6)
+def close(a, b) -> bool:
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(float(a), float(b), rel_tol=1e-6, abs_tol=1e-6)
     if isinstance(a, tuple) and isinstance(b, tuple):
-        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
-    if hasattr(a, "date") and hasattr(b, "date") and not isinstance(a, str):
-        return a == b
+        return len(a) == len(b) and all(close(x, y) for x, y in zip(a, b))
     return a == b
 
 
 def assert_same(df, base: str, sql: str) -> None:
     cols, got = spark_rows(df)
-    want_pdf = duck(base, sql)
-    assert list(want_pdf.columns) == cols, (list(want_pdf.columns), cols)
-    want = rows_of(want_pdf, cols)
+    want_cols, want_raw = duck_rows(base, sql)
+    assert want_cols == cols, (want_cols, cols)
+    want = normalise(want_raw)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    bad = [(g, w) for g, w in zip(got, want) if not all(_close(x, y) for x, y in zip(g, w))]
+    bad = [(g, w) for g, w in zip(got, want) if not close(g, w)]
     assert not bad, f"{len(bad)} rows differ, e.g. {bad[:3]}"
