@@ -8,11 +8,23 @@ is reproducible; callers that schedule real loads call the plan functions in
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hortiflow.plans import harvest, masters
+from hortiflow.plans import harvest, masters, status
+from hortiflow.plans.common import DEFAULT_LOAD_TIME
+from hortiflow.session import fresh_path
+from hortiflow.sources import sinks
 from hortiflow.sources.tables import Staging
 
+# Year loaded by the yearly backfills when none is given.
+BACKFILL_YEAR = 2024
+# Entry-time cut separating yesterday's harvest table from today's rerun.
+RERUN_CUTOFF = _dt.datetime(2025, 7, 1)
+PREVIOUS_LOAD_TIME = _dt.datetime(2025, 12, 30, 18, 0, 0)
+
 
 def harvest_daily_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Daily harvest load: passed and error totals with reasons."""
@@ -80,3 +92,109 @@ def staging_table_counts(spark: SparkSession, base: str) -> DataFrame:
     """Row count of every staging table."""
     st = Staging(spark, base)
     return masters.table_counts({name: st.table(name) for name in STAGING_TABLES})
+
+
+def status_load(spark: SparkSession, base: str) -> DataFrame:
+    """Status load: repeated keys quarantined, unknown batches rejected."""
+    st = Staging(spark, base)
+    return status.status_load(st.gh_status, st.batch_stage)
+
+
+def status_merge_changed(spark: SparkSession, base: str) -> DataFrame:
+    """Change-only merge of a new status extract into the existing status rows."""
+    target, source = status.split_extract(Staging(spark, base).gh_status)
+    return status.status_merge_changed(target, source)
+
+
+def status_duplicate_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Status keys repeated in staging, with counts."""
+    return status.duplicate_keys(Staging(spark, base).gh_status)
+
+
+def latest_batch_status(spark: SparkSession, base: str) -> DataFrame:
+    """Most recent status per batch and greenhouse, and whether it is open."""
+    return status.latest_status(Staging(spark, base).gh_status)
+
+
+def _daily(st: Staging, **kw) -> DataFrame:
+    return harvest.harvest_daily(st.daily_inbound, st.gh_construction, st.sku_master, st.batch_stage, **kw)
+
+
+def harvest_backfill_drop_all(spark: SparkSession, base: str) -> DataFrame:
+    """Yearly backfill removing every copy of a repeated weighing; no reasons."""
+    return _daily(Staging(spark, base), year=BACKFILL_YEAR, repeats="drop_all", reasons=False)
+
+
+def harvest_backfill_keep_first(spark: SparkSession, base: str) -> DataFrame:
+    """Yearly backfill keeping the first of repeated weighings; no reasons."""
+    return _daily(Staging(spark, base), year=BACKFILL_YEAR, repeats="keep_first", reasons=False)
+
+
+def harvest_rebuild(spark: SparkSession, base: str) -> DataFrame:
+    """Full rebuild: daily load with value rules added to the error reasons."""
+    return _daily(Staging(spark, base), value_rules=True)
+
+
+def harvest_stage_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Rows surviving each step of the daily load."""
+    st = Staging(spark, base)
+    return harvest.stage_counts(st.daily_inbound, st.gh_construction, st.sku_master, st.batch_stage)
+
+
+def harvest_attributed(spark: SparkSession, base: str) -> DataFrame:
+    """Weighings attributed to batches by greenhouse, variety and date range, totalled and checked."""
+    st = Staging(spark, base)
+    return harvest.harvest_attributed(st.daily_inbound, st.sku_master, st.batch_stage, st.gh_construction)
+
+
+def harvest_attributed_append(spark: SparkSession, base: str) -> DataFrame:
+    """Yearly attributed backfill keeping only clean, unrepeated totals."""
+    st = Staging(spark, base)
+    return harvest.harvest_attributed_append(st.daily_inbound, st.sku_master, st.batch_stage, st.gh_construction,
+                                             BACKFILL_YEAR)
+
+
+def inbound_surrogate_check(spark: SparkSession, base: str) -> DataFrame:
+    """Raw weighings checked against staging keys and a surrogate key."""
+    st = Staging(spark, base)
+    return harvest.surrogate_check(st.daily_inbound, st.batch_stage, st.gh_construction, st.sku_master)
+
+
+def inbound_enriched_split(spark: SparkSession, base: str) -> DataFrame:
+    """Cleaned weighings enriched with dimension attributes, split valid / invalid."""
+    st = Staging(spark, base)
+    return harvest.enriched_split(st.daily_inbound, st.gh_construction, st.sku_master, st.batch_stage)
+
+
+def harvest_error_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Failed daily totals per month and reason."""
+    return harvest.error_trend(_daily(Staging(spark, base)))
+
+
+def harvest_merge_rerun(spark: SparkSession, base: str) -> DataFrame:
+    """Merge a full rerun of the daily load into the harvest table built before a cutoff.
+
+    The earlier table is written, the merge is written to a new copy, and the
+    new copy is read back.
+    """
+    st = Staging(spark, base)
+    early = st.daily_inbound.filter(F.col("input_time") < F.lit(RERUN_CUTOFF).cast("timestamp_ntz"))
+    target = harvest.passed_rows(harvest.harvest_daily(early, st.gh_construction, st.sku_master, st.batch_stage,
+                                                       load_time=PREVIOUS_LOAD_TIME))
+    source = harvest.passed_rows(_daily(st, load_time=DEFAULT_LOAD_TIME))
+    target_path = fresh_path(spark, "harvest")
+    sinks.overwrite(target, target_path)
+    merged_path = sinks.merge_to_new_copy(spark, target_path, source, list(harvest.TOTAL_KEYS),
+                                          ["bruto_kg", "harvest_variant_name", "loading_datetime"], "harvest")
+    return spark.read.parquet(merged_path)
+
+
+def harvest_partitioned_export(spark: SparkSession, base: str) -> DataFrame:
+    """Passed daily totals published as year/month partition folders and read back."""
+    rows = harvest.passed_rows(_daily(Staging(spark, base)))
+    rows = rows.withColumns({"year": F.year("date"), "month": F.month("date")})
+    path = fresh_path(spark, "harvest-by-month")
+    sinks.write_partitioned(rows, path, ["year", "month"])
+    schema = ("date DATE, batch_id STRING, gh_name STRING, bruto_kg DOUBLE, harvest_variant_name STRING, "
+              "loading_datetime TIMESTAMP_NTZ, year INT, month INT")
+    return spark.read.schema(schema).parquet(path)

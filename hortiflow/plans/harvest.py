@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from hortiflow.functions.dates import iso_date, stamp
 from hortiflow.functions.numbers import nan_to_null
 from hortiflow.operators.quality import error_reasons
-from hortiflow.operators.relational import with_key_presence
+from hortiflow.operators.relational import bounded_broadcast, with_key_presence
 
-DEFAULT_LOAD_TIME = _dt.datetime(2025, 12, 31, 18, 0, 0)
+from hortiflow.plans.common import DEFAULT_LOAD_TIME
 
 TOTAL_KEYS = ("date", "batch_id", "gh_name")
 REPEAT_KEYS = ("date", "batch_id", "gh_name", "bruto_kg")
@@ -151,3 +151,163 @@ def error_table_rows(flagged: DataFrame, load_time: _dt.datetime) -> DataFrame:
     """Rows for the harvest error table: source column name restored and ``error_date`` as text."""
     out = flagged.filter(F.col("outcome") == "error").drop("outcome").withColumnRenamed("batch_id", "batch_number")
     return out.withColumn("error_date", F.date_format(stamp(load_time), "yyyy-MM-dd"))
+
+
+# ---------------------------------------------------------------- stage counts
+
+def stage_counts(inbound: DataFrame, greenhouses: DataFrame, skus: DataFrame, batches: DataFrame) -> DataFrame:
+    """Rows surviving each step of the daily load, and totals failing each key check.
+
+    Each stage is one aggregate; stages are stacked into rows without joining.
+    """
+    cleaned = clean_weighings(inbound)
+    complete = F.lit(True)
+    for c in REQUIRED:
+        complete = complete & F.col(c).isNotNull()
+    scan = cleaned.agg(F.count(F.lit(1)).alias("input"), F.count_if(complete).alias("after_nulls"))
+    deduped = (complete_rows(cleaned).groupBy(*REPEAT_KEYS).agg(F.lit(1).alias("one"))
+               .agg(F.count(F.lit(1)).alias("after_dedupe")))
+    checked = check_keys(daily_totals(complete_rows(cleaned)), greenhouses, skus, batches)
+    ok = F.col("gh_ok") & F.col("variant_ok") & F.col("batch_ok")
+    totals = checked.agg(F.count(F.lit(1)).alias("after_rollup"), F.count_if(ok).alias("passed"),
+                         F.count_if(~ok).alias("error"), F.count_if(~F.col("gh_ok")).alias("bad_gh"),
+                         F.count_if(~F.col("variant_ok")).alias("bad_variant"),
+                         F.count_if(~F.col("batch_ok")).alias("bad_batch"))
+
+    def stacked(df: DataFrame, names: list[str]) -> DataFrame:
+        args = ", ".join(f"'{n}', CAST({n} AS BIGINT)" for n in names)
+        return df.selectExpr(f"stack({len(names)}, {args}) AS (stage, rows)")
+
+    return (stacked(scan, ["input", "after_nulls"])
+            .unionByName(stacked(deduped, ["after_dedupe"]))
+            .unionByName(stacked(totals, ["after_rollup", "passed", "error", "bad_gh", "bad_variant", "bad_batch"])))
+
+
+# ---------------------------------------------------------------- interval attribution
+
+def attributed_totals(inbound: DataFrame, skus: DataFrame, batches: DataFrame, year: int | None = None) -> DataFrame:
+    """Attribute each weighing to every batch growing its variety in its greenhouse on its day.
+
+    The typed batch number is ignored. A weighing's variety comes from every SKU
+    row with its variant name; it then meets every batch with equal greenhouse
+    and variety whose start to end dates (inclusive) hold the day, or none.
+    Repeated weighings (same day, batch, greenhouse, SKU and weight) count once,
+    then weights are totalled per (date, gh_name, sku_name, batch_id, variety).
+    """
+    from hortiflow.plans.masters import batch_dates
+    from hortiflow.operators.intervals import point_in_interval_join
+
+    w = inbound.filter(F.col("sku_name").isNotNull()).select(
+        "ingest_seq", iso_date("date").alias("date"), "gh_name", "sku_name",
+        nan_to_null("bruto_kg").alias("bruto_kg"))
+    if year is not None:
+        w = w.filter(F.year("date") == year)
+    variety = skus.select(F.col("sku_variant_name").alias("__sku"), F.col("vegetable_variant").alias("variety"))
+    w = w.join(bounded_broadcast(variety), F.col("sku_name") == F.col("__sku"), "left").drop("__sku")
+    spans = batch_dates(batches).select(
+        F.col("batch_id"), F.col("gh_name").alias("__b_gh"), F.col("vegetable_variety").alias("__b_variety"),
+        F.col("batch_start_date").alias("__b_start"), F.col("batch_end_date").alias("__b_end"))
+    joined = point_in_interval_join(w, spans, [("gh_name", "__b_gh"), ("variety", "__b_variety")],
+                                    "date", "__b_start", "__b_end")
+    one_each = (joined.groupBy("date", "batch_id", "gh_name", "sku_name", "bruto_kg")
+                      .agg(F.min("variety").alias("variety")))
+    return (one_each.groupBy("date", "gh_name", "sku_name", "batch_id", "variety")
+                    .agg(F.sum("bruto_kg").alias("bruto_kg")))
+
+
+def harvest_attributed(inbound: DataFrame, skus: DataFrame, batches: DataFrame, greenhouses: DataFrame,
+                       load_time: _dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    """Interval-attributed daily totals, checked and labelled like the daily load plus a missing-batch reason."""
+    totals = attributed_totals(inbound, skus, batches).dropna(subset=["date", "gh_name", "sku_name", "bruto_kg"])
+    # Per (date, batch_id, gh_name, bruto_kg) keep the smallest SKU name.
+    picked = (totals.groupBy("date", "batch_id", "gh_name", "bruto_kg")
+                    .agg(F.min(F.struct("sku_name", "variety")).alias("p"))
+                    .select("date", "batch_id", "gh_name", "bruto_kg",
+                            F.col("p.sku_name").alias("harvest_variant_name"),
+                            F.col("p.variety").alias("vegetable_variety")))
+    checked = check_keys(picked, greenhouses, skus, batches)
+    return label(checked, load_time, reasons=True, missing_batch_rule=True, extra_columns=("vegetable_variety",))
+
+
+def harvest_attributed_append(inbound: DataFrame, skus: DataFrame, batches: DataFrame, greenhouses: DataFrame,
+                              year: int, load_time: _dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    """Yearly attributed backfill: unmatched weighings and every repeated total dropped; no reasons."""
+    from hortiflow.operators.relational import dedupe_drop_all
+
+    totals = (attributed_totals(inbound, skus, batches, year)
+              .withColumnsRenamed({"sku_name": "harvest_variant_name", "variety": "vegetable_variety"})
+              .dropna(subset=["date", "batch_id", "gh_name", "harvest_variant_name", "bruto_kg"]))
+    kept = dedupe_drop_all(totals, ["date", "batch_id", "gh_name", "bruto_kg"])
+    checked = check_keys(kept, greenhouses, skus, batches)
+    return label(checked, load_time, reasons=False, extra_columns=("vegetable_variety",))
+
+
+# ---------------------------------------------------------------- raw-row checks
+
+def surrogate_check(inbound: DataFrame, batches: DataFrame, greenhouses: DataFrame, skus: DataFrame) -> DataFrame:
+    """Per raw weighing: three staging-key checks and a surrogate key (SKU, greenhouse, batch, date text).
+
+    A row failing a check is an error once; a row whose key is null or shared is
+    an error once more; rows in neither group pass. Shared keys are found by an
+    aggregate joined back on the key, so a hot key is pre-aggregated before the
+    shuffle and a skewed join partition is split by adaptive execution.
+    """
+    from hortiflow.functions.text import surrogate_key
+
+    df = inbound.withColumn("surrogate_key", surrogate_key(["sku_name", "gh_name", "batch_number", "date"]))
+    df = with_key_presence(df, batches, "batch_number", "batch_id", "batch_ok")
+    df = with_key_presence(df, greenhouses, "gh_name", "nama_gh", "gh_ok")
+    df = with_key_presence(df, skus, "sku_name", "sku_variant_name", "sku_ok")
+    shared = (df.filter(F.col("surrogate_key").isNotNull()).groupBy("surrogate_key")
+                .agg(F.count(F.lit(1)).alias("__holders")).filter("__holders > 1")
+                .select(F.col("surrogate_key").alias("__shared_key"), F.lit(True).alias("__shared")))
+    df = df.join(shared, F.col("surrogate_key") == F.col("__shared_key"), "left")
+    key_bad = F.col("surrogate_key").isNull() | F.coalesce(F.col("__shared"), F.lit(False))
+    check_bad = ~(F.col("batch_ok") & F.col("gh_ok") & F.col("sku_ok"))
+    tags = F.array_compact(F.array(
+        F.when(~check_bad & ~key_bad, F.lit("passed")),
+        F.when(check_bad, F.lit("error")),
+        F.when(key_bad, F.lit("error"))))
+    return df.select(F.explode(tags).alias("outcome"), *inbound.columns, "surrogate_key")
+
+
+def enriched_split(inbound: DataFrame, greenhouses: DataFrame, skus: DataFrame, batches: DataFrame) -> DataFrame:
+    """Cleaned weighings, one per repeated weight, enriched with greenhouse, SKU and batch attributes.
+
+    ``outcome`` is 'valid' when all three lookups find their key. A repeated
+    lookup key contributes its smallest value.
+    """
+    w = complete_rows(inbound.select(
+        "ingest_seq", iso_date("date").alias("date"), F.col("batch_number").alias("batch_id"), "gh_name",
+        F.col("sku_name").alias("harvest_variant_name"), "harvester_name",
+        nan_to_null("bruto_kg").alias("bruto_kg")))
+    kept = (w.groupBy(*REPEAT_KEYS)
+             .agg(F.min(F.struct("ingest_seq", "harvest_variant_name", "harvester_name")).alias("k"))
+             .select(*REPEAT_KEYS, "k.harvest_variant_name", "k.harvester_name"))
+
+    def lookup(df: DataFrame, key: str, value, alias: str, found: str) -> DataFrame:
+        return (df.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias(f"__{alias}_key"))
+                  .agg(F.min(value).alias(alias)).withColumn(found, F.lit(True)))
+
+    gh = bounded_broadcast(lookup(greenhouses, "gh_code", F.col("nama_gh"), "gh_long_name", "__gh"))
+    sku = bounded_broadcast(lookup(skus, "sku_variant_name", F.col("vegetable_variant"), "vegetable_variety", "__sku"))
+    bt = bounded_broadcast(lookup(batches, "batch_id", iso_date("transplant_date"), "transplant_date", "__bt"))
+    out = (kept.join(gh, F.col("gh_name") == F.col("__gh_long_name_key"), "left")
+               .join(sku, F.col("harvest_variant_name") == F.col("__vegetable_variety_key"), "left")
+               .join(bt, F.col("batch_id") == F.col("__transplant_date_key"), "left"))
+    valid = F.col("__gh").isNotNull() & F.col("__sku").isNotNull() & F.col("__bt").isNotNull()
+    return out.select(F.when(valid, F.lit("valid")).otherwise(F.lit("invalid")).alias("outcome"),
+                      "date", "batch_id", "gh_name", "bruto_kg", "harvest_variant_name", "harvester_name",
+                      "gh_long_name", "vegetable_variety", "transplant_date")
+
+
+def error_trend(flagged: DataFrame) -> DataFrame:
+    """Failed totals per month and reason; a total counts once under each of its reasons."""
+    reasons = F.array_compact(F.array(
+        F.when(F.col("error_reason").contains(REASON_GH), F.lit(REASON_GH.rstrip("; "))),
+        F.when(F.col("error_reason").contains(REASON_VARIANT), F.lit(REASON_VARIANT.rstrip("; "))),
+        F.when(F.col("error_reason").contains(REASON_BATCH), F.lit(REASON_BATCH.rstrip("; ")))))
+    errors = flagged.filter(F.col("outcome") == "error")
+    return (errors.select(F.trunc("date", "month").alias("month"), F.explode(reasons).alias("reason"), "bruto_kg")
+                  .groupBy("month", "reason")
+                  .agg(F.count(F.lit(1)).alias("error_rows"), F.sum("bruto_kg").alias("bruto_kg")))
