@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hortiflow.plans import harvest, masters, status
+from hortiflow.plans import analytics, harvest, masters, status
 from hortiflow.plans.common import DEFAULT_LOAD_TIME
 from hortiflow.session import fresh_path
 from hortiflow.sources import sinks
@@ -198,3 +198,87 @@ def harvest_partitioned_export(spark: SparkSession, base: str) -> DataFrame:
     schema = ("date DATE, batch_id STRING, gh_name STRING, bruto_kg DOUBLE, harvest_variant_name STRING, "
               "loading_datetime TIMESTAMP_NTZ, year INT, month INT")
     return spark.read.schema(schema).parquet(path)
+
+
+def _harvest(st: Staging) -> DataFrame:
+    """The checked harvest table (passed daily totals)."""
+    return harvest.passed_rows(_daily(st))
+
+
+def _checked_greenhouses(st: Staging) -> DataFrame:
+    return masters.greenhouse_lookup(st.gh_construction)
+
+
+def _checked_batches(st: Staging) -> DataFrame:
+    return masters.batch_lookup(st.batch_stage, st.gh_construction, st.veg_master)
+
+
+def greenhouse_daily_yield(spark: SparkSession, base: str) -> DataFrame:
+    """Daily kilograms per greenhouse and per square metre."""
+    st = Staging(spark, base)
+    return analytics.greenhouse_daily_yield(_harvest(st), _checked_greenhouses(st))
+
+
+def top_greenhouse_yield_per_sqm(spark: SparkSession, base: str) -> DataFrame:
+    """Each month's five greenhouses with the most kilograms per square metre."""
+    st = Staging(spark, base)
+    return analytics.top_greenhouse_yield_per_sqm(
+        analytics.greenhouse_daily_yield(_harvest(st), _checked_greenhouses(st)))
+
+
+def monthly_harvest_by_variety(spark: SparkSession, base: str) -> DataFrame:
+    """Checked kilograms per month and vegetable subcategory."""
+    st = Staging(spark, base)
+    return analytics.monthly_harvest_by_variety(_harvest(st), st.sku_master, st.veg_master)
+
+
+def crew_harvest_attribution(spark: SparkSession, base: str) -> DataFrame:
+    """Checked kilograms credited to the farmer in charge on the harvest day, per month."""
+    st = Staging(spark, base)
+    return analytics.crew_harvest_attribution(_harvest(st), st.crew_history)
+
+
+def _growth(st: Staging) -> DataFrame:
+    return analytics.batch_growth(masters.unique_batches(_checked_batches(st)), _harvest(st), st.yield_curve)
+
+
+def batch_cumulative_yield_vs_curve(spark: SparkSession, base: str) -> DataFrame:
+    """Cumulative kilograms per plant by batch and day against the ideal curve."""
+    return _growth(Staging(spark, base)).drop("vegetable_variety")
+
+
+def empirical_yield_curve(spark: SparkSession, base: str) -> DataFrame:
+    """Observed median cumulative yield per plant by subcategory and crop age."""
+    st = Staging(spark, base)
+    return analytics.empirical_yield_curve(_growth(st), st.veg_master)
+
+
+def batch_days_to_first_harvest(spark: SparkSession, base: str) -> DataFrame:
+    """Days from transplant to first checked harvest, against the variety's expectation."""
+    st = Staging(spark, base)
+    return analytics.days_to_first_harvest(masters.unique_batches(_checked_batches(st)), _harvest(st),
+                                           st.veg_master)
+
+
+def closed_batch_yield(spark: SparkSession, base: str) -> DataFrame:
+    """Final yield of batches that have ended."""
+    st = Staging(spark, base)
+    return analytics.closed_batch_yield(masters.unique_batches(_checked_batches(st)), _harvest(st))
+
+
+def greenhouse_daily_occupancy(spark: SparkSession, base: str) -> DataFrame:
+    """Daily share of each greenhouse's plant bags held by active batches."""
+    st = Staging(spark, base)
+    return analytics.greenhouse_daily_occupancy(_checked_batches(st), _checked_greenhouses(st))
+
+
+def batch_interval_overlaps(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of batches of one variety in one greenhouse with overlapping growing periods."""
+    spans = analytics.batch_spans(masters.batch_dates(Staging(spark, base).batch_stage))
+    return analytics.batch_interval_overlaps(spans)
+
+
+def overlapping_batch_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of batches chained by overlapping growing periods."""
+    spans = analytics.batch_spans(masters.batch_dates(Staging(spark, base).batch_stage))
+    return analytics.overlapping_batch_groups(spans, analytics.batch_interval_overlaps(spans))

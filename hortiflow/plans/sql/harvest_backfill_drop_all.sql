@@ -12,7 +12,7 @@ WITH w AS (
     SELECT * FROM (SELECT *, count(*) OVER (PARTITION BY date, batch_id, gh_name, bruto_kg) AS n
                    FROM c WHERE year(date) = 2024 AND batch_id IS NOT NULL) WHERE n = 1
 ), t AS (
-    SELECT date, batch_id, gh_name, sum(bruto_kg) AS bruto_kg, arg_min(harvest_variant_name, ingest_seq) AS harvest_variant_name
+    SELECT date, batch_id, gh_name, sum(bruto_kg) AS bruto_kg, arg_min_null(harvest_variant_name, ingest_seq) AS harvest_variant_name
     FROM d GROUP BY date, batch_id, gh_name
 )
 SELECT CASE WHEN EXISTS (SELECT 1 FROM gh_construction g WHERE g.gh_code = t.gh_name)
