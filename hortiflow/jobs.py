@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hortiflow.plans import analytics, harvest, masters, status
+from hortiflow.plans import analytics, audit, harvest, masters, status, weighings
 from hortiflow.plans.common import DEFAULT_LOAD_TIME
 from hortiflow.session import fresh_path
 from hortiflow.sources import sinks
@@ -282,3 +282,75 @@ def overlapping_batch_groups(spark: SparkSession, base: str) -> DataFrame:
     """Groups of batches chained by overlapping growing periods."""
     spans = analytics.batch_spans(masters.batch_dates(Staging(spark, base).batch_stage))
     return analytics.overlapping_batch_groups(spans, analytics.batch_interval_overlaps(spans))
+
+
+def harvester_distinct_approx(spark: SparkSession, base: str) -> DataFrame:
+    """Weighings and approximate distinct harvesters per greenhouse and month."""
+    return weighings.harvester_distinct_approx(Staging(spark, base).daily_inbound)
+
+
+def weighing_weight_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate median and 90th percentile weight per SKU."""
+    return weighings.weighing_weight_quantiles(Staging(spark, base).daily_inbound)
+
+
+def late_weighings_report(spark: SparkSession, base: str) -> DataFrame:
+    """Entry lateness per greenhouse and month."""
+    return weighings.late_weighings_report(Staging(spark, base).daily_inbound)
+
+
+def weighing_outlier_flags(spark: SparkSession, base: str) -> DataFrame:
+    """Non-positive weighings and weighings above ten times their SKU's median."""
+    return weighings.weighing_outlier_flags(Staging(spark, base).daily_inbound)
+
+
+def replayed_weighings(spark: SparkSession, base: str) -> DataFrame:
+    """Entries received more than once."""
+    return weighings.replayed_weighings(Staging(spark, base).daily_inbound)
+
+
+def harvester_daily_output(spark: SparkSession, base: str) -> DataFrame:
+    """Kilograms and weighings per harvester per day."""
+    return weighings.harvester_daily_output(Staging(spark, base).daily_inbound)
+
+
+def greenhouse_hourly_intake(spark: SparkSession, base: str) -> DataFrame:
+    """Weighings and kilograms entered per greenhouse per hour."""
+    return weighings.greenhouse_hourly_intake(Staging(spark, base).daily_inbound)
+
+
+def inbound_fk_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per key rule of the weighing table: violations, nulls and distinct unknown values."""
+    st = Staging(spark, base)
+    return audit.inbound_fk_summary(st.daily_inbound, st.gh_construction, st.sku_master, st.batch_stage)
+
+
+def inbound_rule_violations(spark: SparkSession, base: str) -> DataFrame:
+    """One row per raw weighing and rule it breaks."""
+    st = Staging(spark, base)
+    return audit.inbound_rule_violations(st.daily_inbound, st.gh_construction, st.sku_master, st.batch_stage)
+
+
+def code_whitespace_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Codes with leading, trailing or doubled white space in greenhouse, batch and weighing tables."""
+    st = Staging(spark, base)
+    return audit.code_whitespace_audit([
+        ("gh_construction", "gh_code", st.table("gh_construction", ["gh_code"])),
+        ("batch_stage", "gh_name", st.table("batch_stage", ["gh_name"])),
+        ("batch_stage", "batch_id", st.table("batch_stage", ["batch_id"])),
+        ("daily_inbound", "gh_name", st.table("daily_inbound", ["gh_name"])),
+        ("daily_inbound", "batch_number", st.table("daily_inbound", ["batch_number"])),
+        ("daily_inbound", "sku_name", st.table("daily_inbound", ["sku_name"])),
+    ])
+
+
+def inbound_code_repair_candidates(spark: SparkSession, base: str) -> DataFrame:
+    """Suggested greenhouse codes for weighing names that match none exactly."""
+    st = Staging(spark, base)
+    return audit.inbound_code_repair_candidates(st.daily_inbound, st.gh_construction)
+
+
+def staging_null_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Null, blank, padded and NaN counts per column of the weighing, packing and usage tables."""
+    st = Staging(spark, base)
+    return audit.null_profile({name: st.table(name) for name in ("daily_inbound", "packing_house", "cogs_usage")})

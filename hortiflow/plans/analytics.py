@@ -9,10 +9,11 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hortiflow.functions.dates import month_start, month_text
+from hortiflow.functions.dates import month_text
 from hortiflow.functions.numbers import positive_ratio, safe_ratio
 from hortiflow.operators.intervals import overlapping_pairs, point_in_interval_join
-from hortiflow.operators.relational import bounded_broadcast, count_over, top_n_per_group
+from hortiflow.operators.relational import bounded_broadcast, top_n_per_group
+from hortiflow.operators.stats import exact_median
 from hortiflow.plans.common import DEFAULT_AS_OF
 
 OCCUPANCY_FROM = _dt.date(2023, 1, 1)
@@ -104,26 +105,6 @@ def batch_growth(batches: DataFrame, harvest: DataFrame, curve: DataFrame) -> Da
                        "vegetable_variety")
 
 
-def exact_median(df: DataFrame, group: list[str], value: str, alias: str) -> DataFrame:
-    """Exact median per group (mean of the two middle values for an even count).
-
-    Values are first collapsed to (group, value, copies), so a large group with
-    few distinct values costs little; ranks then come from a running count.
-    """
-    counted = df.filter(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("__c"))
-    w_all = Window.partitionBy(*group)
-    w_run = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counted.withColumns({"__total": F.sum("__c").over(w_all), "__upto": F.sum("__c").over(w_run)})
-    ranked = ranked.withColumn("__from", F.col("__upto") - F.col("__c") + 1)
-    lo = F.floor((F.col("__total") + 1) / 2)
-    hi = F.floor(F.col("__total") / 2) + 1
-    hit_lo = (F.col("__from") <= lo) & (lo <= F.col("__upto"))
-    hit_hi = (F.col("__from") <= hi) & (hi <= F.col("__upto"))
-    picked = ranked.filter(hit_lo | hit_hi).groupBy(*group).agg(
-        F.max(F.when(hit_lo, F.col(value))).alias("__lo_v"), F.max(F.when(hit_hi, F.col(value))).alias("__hi_v"))
-    return picked.select(*group, ((F.col("__lo_v") + F.col("__hi_v")) / 2).alias(alias))
-
-
 def empirical_yield_curve(growth: DataFrame, varieties: DataFrame, max_day: int = 359) -> DataFrame:
     """Median observed cumulative yield per plant by subcategory and crop age, beside the ideal."""
     subcat = bounded_broadcast(first_by_seq(varieties, "vegetable_variant", "vegetable_subcategory",
