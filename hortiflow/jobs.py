@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hortiflow.plans import analytics, audit, harvest, masters, status, weighings
+from hortiflow.plans import analytics, audit, cost, harvest, masters, packing, status, weighings
 from hortiflow.plans.common import DEFAULT_LOAD_TIME
 from hortiflow.session import fresh_path
 from hortiflow.sources import sinks
@@ -24,6 +24,8 @@ BACKFILL_YEAR = 2024
 # Entry-time cut separating yesterday's harvest table from today's rerun.
 RERUN_CUTOFF = _dt.datetime(2025, 7, 1)
 PREVIOUS_LOAD_TIME = _dt.datetime(2025, 12, 30, 18, 0, 0)
+# Processing-day cut separating the existing packing table from today's intake.
+PACKING_CUTOFF = _dt.date(2025, 7, 1)
 
 
 def harvest_daily_upsert(spark: SparkSession, base: str) -> DataFrame:
@@ -354,3 +356,72 @@ def staging_null_profile(spark: SparkSession, base: str) -> DataFrame:
     """Null, blank, padded and NaN counts per column of the weighing, packing and usage tables."""
     st = Staging(spark, base)
     return audit.null_profile({name: st.table(name) for name in ("daily_inbound", "packing_house", "cogs_usage")})
+
+
+def _packing(st: Staging, **kw) -> DataFrame:
+    return packing.packing_load(st.packing_house, masters.sku_lookup(st.sku_master), _checked_greenhouses(st), **kw)
+
+
+def packing_house_load(spark: SparkSession, base: str) -> DataFrame:
+    """Packing intake load: repeats rejected, every fault reported as its own row."""
+    return _packing(Staging(spark, base))
+
+
+def packing_house_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Bulk upsert of today's intake into the packing table built before a cutoff."""
+    st = Staging(spark, base)
+    skus, ghs = masters.sku_lookup(st.sku_master), _checked_greenhouses(st)
+    early = st.packing_house.filter(F.col("tanggal_proses") < F.lit(PACKING_CUTOFF))
+    target = packing.packing_table(packing.packing_load(early, skus, ghs, load_time=PREVIOUS_LOAD_TIME))
+    source = packing.packing_table(packing.packing_load(st.packing_house, skus, ghs))
+    return packing.packing_upsert(target, source)
+
+
+def packing_waste_rate(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly packing yield and waste per greenhouse."""
+    return packing.waste_rate(packing.packing_table(_packing(Staging(spark, base))))
+
+
+def harvest_packing_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Field weighings against packing intake per greenhouse and harvest day."""
+    st = Staging(spark, base)
+    return packing.reconciliation(_harvest(st), packing.packing_table(_packing(st)))
+
+
+def cost_usage_merge(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly cost load: blanks to null, required fields, repeated (id, quantity) pairs flagged."""
+    return cost.usage_load(Staging(spark, base).cogs_usage)
+
+
+def cost_usage_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Usage ids staged more than once with different values."""
+    return cost.usage_conflicts(Staging(spark, base).cogs_usage)
+
+
+def cost_monthly_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly cost per site and material category."""
+    return cost.monthly_summary(cost.distinct_usage(cost.usage_load(Staging(spark, base).cogs_usage)))
+
+
+def cost_quantity_converted(spark: SparkSession, base: str) -> DataFrame:
+    """Usage quantities in their unit's conversion unit."""
+    st = Staging(spark, base)
+    usage = cost.usage_load(st.cogs_usage).filter(F.col("outcome") == "passed")
+    return cost.quantity_converted(usage, masters.unit_lookup(st.unit_master))
+
+
+def cost_per_kg_harvested(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly material cost per harvested kilogram per site."""
+    st = Staging(spark, base)
+    summary = cost.monthly_summary(cost.distinct_usage(cost.usage_load(st.cogs_usage)))
+    return cost.cost_per_kg(summary, _harvest(st), _checked_greenhouses(st))
+
+
+def material_usage_top_items(spark: SparkSession, base: str) -> DataFrame:
+    """Top ten materials by cost per site and year."""
+    return cost.top_items(cost.distinct_usage(cost.usage_load(Staging(spark, base).cogs_usage)))
+
+
+def sku_code_resolution(spark: SparkSession, base: str) -> DataFrame:
+    """Each SKU code's final code along its replacement chain."""
+    return masters.sku_code_resolution(Staging(spark, base).sku_master)

@@ -286,3 +286,23 @@ def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------- SKU replacement chains
+
+def sku_code_resolution(stg: DataFrame, checkpoint: bool = True) -> DataFrame:
+    """Follow each SKU code's replacement chain to its final code; chains entering a cycle have none.
+
+    A code's successor is the ``new_code`` of its lowest-``ingest_seq`` row when
+    that is non-null, differs from the code and is itself a code.
+    """
+    from hortiflow.operators.graph import resolve_chains
+
+    codes = stg.filter(F.col("sku_code").isNotNull())
+    nodes = codes.select(F.col("sku_code").alias("code")).distinct()
+    first_new = (codes.groupBy(F.col("sku_code").alias("code"))
+                      .agg(F.min(F.struct("ingest_seq", "new_code")).getField("new_code").alias("next")))
+    succ = (first_new.filter(F.col("next").isNotNull() & (F.col("next") != F.col("code")))
+                     .join(nodes.select(F.col("code").alias("__node")), F.col("next") == F.col("__node"), "left_semi"))
+    out = resolve_chains(nodes, succ, checkpoint)
+    return out.select(F.col("code").alias("sku_code"), "final_code", "hops", "in_cycle")
