@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hortiflow.plans import analytics, audit, cost, harvest, masters, packing, status, weighings
+from hortiflow.plans import allocation, analytics, audit, cost, harvest, masters, packing, status, weighings
 from hortiflow.plans.common import DEFAULT_LOAD_TIME
 from hortiflow.session import fresh_path
 from hortiflow.sources import sinks
@@ -425,3 +425,77 @@ def material_usage_top_items(spark: SparkSession, base: str) -> DataFrame:
 def sku_code_resolution(spark: SparkSession, base: str) -> DataFrame:
     """Each SKU code's final code along its replacement chain."""
     return masters.sku_code_resolution(Staging(spark, base).sku_master)
+
+
+def _batch_totals(st: Staging) -> DataFrame:
+    varieties = masters.variety_master(st.veg_master).filter(F.col("outcome") == "passed")
+    return allocation.batch_harvest_total(_checked_batches(st), masters.sku_lookup(st.sku_master), varieties,
+                                          _harvest(st))
+
+
+def _rollup(st: Staging) -> DataFrame:
+    statuses = status.status_load(st.gh_status, st.batch_stage).filter(F.col("outcome") == "passed")
+    return allocation.open_batch_rollup(statuses, _batch_totals(st))
+
+
+def _area(st: Staging) -> DataFrame:
+    return allocation.variety_area(_rollup(st), _checked_greenhouses(st))
+
+
+def batch_harvest_total(spark: SparkSession, base: str) -> DataFrame:
+    """Harvest per batch over its variety's SKUs in its greenhouse, transplant to end."""
+    return _batch_totals(Staging(spark, base))
+
+
+def open_batch_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """One row per open greenhouse batch with its harvest total and attributes."""
+    return _rollup(Staging(spark, base))
+
+
+def greenhouse_variety_area(spark: SparkSession, base: str) -> DataFrame:
+    """Each greenhouse's area shared over its open batches by population."""
+    return _area(Staging(spark, base)).select(
+        "gh_name", "batch_id", "original_population", *allocation.AREA_COLUMNS, "total_population", "variety_sqm")
+
+
+def batch_crop_age(spark: SparkSession, base: str) -> DataFrame:
+    """Open batches' age, days left in the cycle and ideal cumulative yield at that age."""
+    st = Staging(spark, base)
+    return allocation.crop_age(_rollup(st), st.yield_curve).select(
+        "gh_name", "batch_id", "transplant_date", "hst", "remaining_days", "days_from_transplant", "cumulative_yield")
+
+
+def batch_ideal_yield(spark: SparkSession, base: str) -> DataFrame:
+    """Open batches' harvest against the ideal for their crop type and area."""
+    return allocation.ideal_yield(_area(Staging(spark, base))).select(
+        "gh_name", "batch_id", "vegetable_subcategory", "variety_sqm", "bruto_kg", "actual_population",
+        "ideal_yield_kg", "yield_per_plant", "productivity_per_ideal_yield")
+
+
+def batch_curve_productivity(spark: SparkSession, base: str) -> DataFrame:
+    """Open batches' harvest against the ideal curve at their current age."""
+    st = Staging(spark, base)
+    return allocation.curve_productivity(allocation.crop_age(_rollup(st), st.yield_curve)).select(
+        "gh_name", "batch_id", "hst", "bruto_kg", "actual_population", "hst_ideal_yield_per_polybag_kg",
+        "hst_ideal_yield_kg", "productivity_per_hst_ideal_yield")
+
+
+def batch_occupied_capacity(spark: SparkSession, base: str) -> DataFrame:
+    """Area and roof bays each open batch occupies."""
+    return allocation.occupied_capacity(_area(Staging(spark, base))).select(
+        "gh_name", "batch_id", "original_population", "actual_area_sqm", "actual_gable", "gh_population",
+        "seeding_date", "days_after_seeding")
+
+
+def batch_crew_assignment(spark: SparkSession, base: str) -> DataFrame:
+    """Open batch rows with every current crew of their greenhouse."""
+    st = Staging(spark, base)
+    return allocation.assign_crew(_area(st), masters.current_crew(st.crew_history)).select(
+        "gh_name", "batch_id", "variety_sqm", "pic", "agronomist", "block_leader")
+
+
+def allocation_mart(spark: SparkSession, base: str) -> DataFrame:
+    """The 37-column daily allocation report of open batches."""
+    st = Staging(spark, base)
+    return allocation.allocation_mart(_rollup(st), _checked_greenhouses(st), masters.current_crew(st.crew_history),
+                                      st.yield_curve)
