@@ -16,16 +16,11 @@ from pyspark.sql import functions as F
 from hortiflow.plans import allocation, analytics, audit, cost, harvest, masters, packing, status, weighings
 from hortiflow.plans.common import DEFAULT_LOAD_TIME
 from hortiflow.session import fresh_path
-from hortiflow.sources import sinks
+from hortiflow.sources import files, schemas, sinks
 from hortiflow.sources.tables import Staging
 
 # Year loaded by the yearly backfills when none is given.
 BACKFILL_YEAR = 2024
-# Entry-time cut separating yesterday's harvest table from today's rerun.
-RERUN_CUTOFF = _dt.datetime(2025, 7, 1)
-PREVIOUS_LOAD_TIME = _dt.datetime(2025, 12, 30, 18, 0, 0)
-# Processing-day cut separating the existing packing table from today's intake.
-PACKING_CUTOFF = _dt.date(2025, 7, 1)
 
 
 def harvest_daily_upsert(spark: SparkSession, base: str) -> DataFrame:
@@ -102,11 +97,6 @@ def status_load(spark: SparkSession, base: str) -> DataFrame:
     return status.status_load(st.gh_status, st.batch_stage)
 
 
-def status_merge_changed(spark: SparkSession, base: str) -> DataFrame:
-    """Change-only merge of a new status extract into the existing status rows."""
-    target, source = status.split_extract(Staging(spark, base).gh_status)
-    return status.status_merge_changed(target, source)
-
 
 def status_duplicate_keys(spark: SparkSession, base: str) -> DataFrame:
     """Status keys repeated in staging, with counts."""
@@ -173,23 +163,6 @@ def harvest_error_trend(spark: SparkSession, base: str) -> DataFrame:
     return harvest.error_trend(_daily(Staging(spark, base)))
 
 
-def harvest_merge_rerun(spark: SparkSession, base: str) -> DataFrame:
-    """Merge a full rerun of the daily load into the harvest table built before a cutoff.
-
-    The earlier table is written, the merge is written to a new copy, and the
-    new copy is read back.
-    """
-    st = Staging(spark, base)
-    early = st.daily_inbound.filter(F.col("input_time") < F.lit(RERUN_CUTOFF).cast("timestamp_ntz"))
-    target = harvest.passed_rows(harvest.harvest_daily(early, st.gh_construction, st.sku_master, st.batch_stage,
-                                                       load_time=PREVIOUS_LOAD_TIME))
-    source = harvest.passed_rows(_daily(st, load_time=DEFAULT_LOAD_TIME))
-    target_path = fresh_path(spark, "harvest")
-    sinks.overwrite(target, target_path)
-    merged_path = sinks.merge_to_new_copy(spark, target_path, source, list(harvest.TOTAL_KEYS),
-                                          ["bruto_kg", "harvest_variant_name", "loading_datetime"], "harvest")
-    return spark.read.parquet(merged_path)
-
 
 def harvest_partitioned_export(spark: SparkSession, base: str) -> DataFrame:
     """Passed daily totals published as year/month partition folders and read back."""
@@ -367,15 +340,6 @@ def packing_house_load(spark: SparkSession, base: str) -> DataFrame:
     return _packing(Staging(spark, base))
 
 
-def packing_house_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """Bulk upsert of today's intake into the packing table built before a cutoff."""
-    st = Staging(spark, base)
-    skus, ghs = masters.sku_lookup(st.sku_master), _checked_greenhouses(st)
-    early = st.packing_house.filter(F.col("tanggal_proses") < F.lit(PACKING_CUTOFF))
-    target = packing.packing_table(packing.packing_load(early, skus, ghs, load_time=PREVIOUS_LOAD_TIME))
-    source = packing.packing_table(packing.packing_load(st.packing_house, skus, ghs))
-    return packing.packing_upsert(target, source)
-
 
 def packing_waste_rate(spark: SparkSession, base: str) -> DataFrame:
     """Monthly packing yield and waste per greenhouse."""
@@ -499,3 +463,10 @@ def allocation_mart(spark: SparkSession, base: str) -> DataFrame:
     st = Staging(spark, base)
     return allocation.allocation_mart(_rollup(st), _checked_greenhouses(st), masters.current_crew(st.crew_history),
                                       st.yield_curve)
+
+
+def inbound_json_roundtrip(spark: SparkSession, base: str) -> DataFrame:
+    """Weighings exported as UTF-8 JSON Lines and imported back under the declared schema."""
+    path = fresh_path(spark, "inbound-json")
+    files.write_json_lines(Staging(spark, base).daily_inbound, path)
+    return files.read_json_lines(spark, path, schemas.DAILY_INBOUND)

@@ -311,3 +311,17 @@ def error_trend(flagged: DataFrame) -> DataFrame:
     return (errors.select(F.trunc("date", "month").alias("month"), F.explode(reasons).alias("reason"), "bruto_kg")
                   .groupBy("month", "reason")
                   .agg(F.count(F.lit(1)).alias("error_rows"), F.sum("bruto_kg").alias("bruto_kg")))
+
+
+def merge_into_table(spark, target_path: str, totals: DataFrame) -> str:
+    """Merge checked daily totals into the harvest table at ``target_path`` on (date, batch_id, gh_name).
+
+    A matched total takes the new weight, variant name and load time; new
+    totals are inserted; other rows stay. The result is written as a new copy
+    (the old one is never overwritten while being read) and its path returned.
+    Raises when several new totals match one stored total.
+    """
+    from hortiflow.sources import sinks
+
+    return sinks.merge_to_new_copy(spark, target_path, totals, list(TOTAL_KEYS),
+                                   ["bruto_kg", "harvest_variant_name", "loading_datetime"], "harvest")

@@ -306,3 +306,30 @@ def sku_code_resolution(stg: DataFrame, checkpoint: bool = True) -> DataFrame:
                      .join(nodes.select(F.col("code").alias("__node")), F.col("next") == F.col("__node"), "left_semi"))
     out = resolve_chains(nodes, succ, checkpoint)
     return out.select(F.col("code").alias("sku_code"), "final_code", "hops", "in_cycle")
+
+
+# ---------------------------------------------------------------- partner-farmer groups
+
+FARMER_KEY = ("id_farmer", "farmer_name", "assign_group")
+
+
+def farmer_groups(stg: DataFrame, load_time: _dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    """Partner-farmer register: rows unique on (id, name, group) pass, nulls included; rows with a
+    null key part are reported with null flags and a duplicate flag recomputed among the errors
+    on (name, group)."""
+    df = stg.select(
+        *FARMER_KEY,
+        F.try_to_timestamp(F.col("transplant_date")).alias("transplant_date"),
+        F.try_to_timestamp(F.col("end_date")).alias("end_date"),
+        stamp_zoned(load_time).alias("loading_datetime"),
+    ).withColumn("duplicate_flag", (count_over(list(FARMER_KEY)) > 1).cast("int"))
+    passed = df.filter(F.col("duplicate_flag") == 0).select(
+        F.lit("passed").alias("outcome"), *FARMER_KEY, "transplant_date", "end_date", "loading_datetime",
+        "duplicate_flag", *[F.lit(None).cast("int").alias(c)
+                            for c in ("farmer_id_na", "farmer_name_na", "assign_group_na")])
+    errors = df.filter(Q.any_null(list(FARMER_KEY))).select(
+        F.lit("error").alias("outcome"), *FARMER_KEY, "transplant_date", "end_date", "loading_datetime",
+        (count_over(["farmer_name", "assign_group"]) > 1).cast("int").alias("duplicate_flag"),
+        Q.null_flag("id_farmer").alias("farmer_id_na"), Q.null_flag("farmer_name").alias("farmer_name_na"),
+        Q.null_flag("assign_group").alias("assign_group_na"))
+    return passed.unionByName(errors)

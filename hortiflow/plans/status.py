@@ -16,8 +16,6 @@ from hortiflow.plans.common import DEFAULT_LOAD_TIME
 STATUS_KEY = ("batch_id", "gh_name", "vegetable_variety", "start_date", "status", "actual_population")
 MERGE_KEY = ("batch_id", "gh_name", "vegetable_variety", "start_date")
 COMPARED = ("status", "leader", "pic", "pic_2", "actual_population", "reason_to_exterminate", "remarks", "end_date")
-# Default split between the existing status table and a new extract, by staging order.
-DEFAULT_SPLIT_SEQ = 300
 
 CLEAN_COLUMNS = ("batch_id", "gh_name", "status", "start_date", "end_date", "vegetable_variety", "leader", "pic",
                  "pic_2", "reason_to_exterminate", "remarks", "actual_population", "ingest_seq")
@@ -74,12 +72,6 @@ def status_merge_changed(target: DataFrame, source: DataFrame, key=MERGE_KEY, co
     return merged.select("action", *cols)
 
 
-def split_extract(stg: DataFrame, split_seq: int = DEFAULT_SPLIT_SEQ) -> tuple[DataFrame, DataFrame]:
-    """Existing table and new extract from one staging table, split by staging order."""
-    clean = clean_status(stg)
-    return clean.filter(F.col("ingest_seq") < split_seq), clean.filter(F.col("ingest_seq") >= split_seq)
-
-
 def duplicate_keys(stg: DataFrame) -> DataFrame:
     """Status keys (raw start date, population null as 0) held by two or more rows."""
     df = stg.select("batch_id", "gh_name", "vegetable_variety", "start_date", "status",
