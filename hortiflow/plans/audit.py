@@ -41,11 +41,9 @@ def inbound_fk_summary(inbound: DataFrame, greenhouses: DataFrame, skus: DataFra
     return out.withColumn("any_violation", F.col("violations") > 0)
 
 
-def inbound_rule_violations(inbound: DataFrame, greenhouses: DataFrame, skus: DataFrame,
-                            batches: DataFrame) -> DataFrame:
-    """One row per (raw weighing, broken rule), in a single pass over the weighings."""
-    df = weighing_key_flags(inbound, greenhouses, skus, batches)
-    rules = [
+def weighing_rules(flags: DataFrame) -> list[tuple[F.Column, str]]:
+    """The raw-weighing rules as (broken condition, rule name), over :func:`weighing_key_flags` output."""
+    return [
         (iso_date("date").isNull(), "bad_date"),
         (is_missing("bruto_kg"), "missing_weight"),
         (F.coalesce(F.col("bruto_kg") < 0, F.lit(False)), "negative_weight"),
@@ -54,8 +52,14 @@ def inbound_rule_violations(inbound: DataFrame, greenhouses: DataFrame, skus: Da
         (~F.col("__gh_found"), "unknown_gh"),
         (~F.col("__sku_found"), "unknown_sku"),
     ]
-    return errors_per_rule(df, rules).select("ingest_seq", "rule", "date", "batch_number", "gh_name", "sku_name",
-                                             "bruto_kg")
+
+
+def inbound_rule_violations(inbound: DataFrame, greenhouses: DataFrame, skus: DataFrame,
+                            batches: DataFrame) -> DataFrame:
+    """One row per (raw weighing, broken rule), in a single pass over the weighings."""
+    df = weighing_key_flags(inbound, greenhouses, skus, batches)
+    return errors_per_rule(df, weighing_rules(df)).select("ingest_seq", "rule", "date", "batch_number", "gh_name",
+                                                          "sku_name", "bruto_kg")
 
 
 def code_whitespace_audit(columns: list[tuple[str, str, DataFrame]]) -> DataFrame:
