@@ -13,7 +13,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hortiflow.plans import allocation, analytics, audit, cost, harvest, masters, packing, status, weighings
+from hortiflow.plans import (allocation, analytics, audit, cost, forecast, harvest, masters, packing, refresh, status,
+                             weighings)
 from hortiflow.plans.common import DEFAULT_LOAD_TIME
 from hortiflow.session import fresh_path
 from hortiflow.sources import files, schemas, sinks
@@ -470,3 +471,14 @@ def inbound_json_roundtrip(spark: SparkSession, base: str) -> DataFrame:
     path = fresh_path(spark, "inbound-json")
     files.write_json_lines(Staging(spark, base).daily_inbound, path)
     return files.read_json_lines(spark, path, schemas.DAILY_INBOUND)
+
+
+def warehouse_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """The master refresh in dependency order, written to a fresh folder; rows per load and outcome."""
+    return refresh.refresh_warehouse(spark, base, fresh_path(spark, "warehouse"))
+
+
+def batch_yield_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Next-30-day harvest forecast for each open batch."""
+    st = Staging(spark, base)
+    return forecast.yield_forecast(_rollup(st), _harvest(st), st.yield_curve)

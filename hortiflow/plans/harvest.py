@@ -128,7 +128,8 @@ def label(checked: DataFrame, load_time: _dt.datetime, reasons: bool = True,
 def harvest_daily(inbound: DataFrame, greenhouses: DataFrame, skus: DataFrame, batches: DataFrame,
                   load_time: _dt.datetime = DEFAULT_LOAD_TIME, year: int | None = None,
                   repeats: str = "keep_first", reasons: bool = True,
-                  value_rules: bool = False) -> DataFrame:
+                  value_rules: bool = False, gh_key: str = "gh_code", sku_key: str = "sku_variant_name",
+                  batch_key: str = "batch_id") -> DataFrame:
     """The daily harvest load as one flagged frame (``outcome`` 'passed' / 'error').
 
     Covers the daily upsert (defaults), the yearly backfills (``year`` with
@@ -138,7 +139,8 @@ def harvest_daily(inbound: DataFrame, greenhouses: DataFrame, skus: DataFrame, b
     """
     rows = in_year(complete_rows(clean_weighings(inbound)), year)
     totals = daily_totals(rows, repeats)
-    return label(check_keys(totals, greenhouses, skus, batches), load_time, reasons, value_rules)
+    return label(check_keys(totals, greenhouses, skus, batches, gh_key, sku_key, batch_key), load_time, reasons,
+                 value_rules)
 
 
 def passed_rows(flagged: DataFrame) -> DataFrame:
