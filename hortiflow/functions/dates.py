@@ -26,7 +26,8 @@ def _col(c: Column | str) -> Column:
 def iso_date(c: Column | str) -> Column:
     """ISO ``yyyy-MM-dd`` text of a real day as a date, anything else null."""
     c = _col(c)
-    return F.when(c.rlike(_ISO_DATE), F.try_to_date(c, "yyyy-MM-dd"))
+    # The pattern pins the layout; the cast then rejects days that do not exist (2024-02-30, 2024-13-01).
+    return F.when(c.rlike(_ISO_DATE), c.try_cast("date"))
 
 
 def open_end_date(c: Column | str, sentinel: _dt.date = OPEN_END) -> Column:

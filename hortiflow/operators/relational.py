@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound: DataFrame | None = None) -> DataFrame:
     """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows.
 
-    Beyond the bound the frame is returned as is and Spark plans a shuffle join
-    (adaptive execution may still switch to broadcast from runtime sizes).
+    ``bound`` may name a cheaper frame whose row count is known to bound
+    ``df``'s (the raw lookup table behind a distinct key set): counting it is a
+    single scan stage with no shuffle. Beyond the bound the frame is returned
+    as is and Spark plans a shuffle join (adaptive execution may still switch
+    to broadcast from measured sizes).
     """
-    n = df.limit(max_rows + 1).count()
+    n = (df if bound is None else bound).limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
 
@@ -78,7 +81,7 @@ def with_key_presence(df: DataFrame, lookup: DataFrame, left_key: str, right_key
     keys = lookup.select(F.col(right_key).alias(key_col))
     if not null_matches:
         keys = keys.filter(F.col(key_col).isNotNull())
-    keys = bounded_broadcast(keys.distinct().withColumn(flag, F.lit(True)), max_broadcast_rows)
+    keys = bounded_broadcast(keys.distinct().withColumn(flag, F.lit(True)), max_broadcast_rows, bound=lookup)
     left = F.col(left_key)
     cond = left.eqNullSafe(F.col(key_col)) if null_matches else left == F.col(key_col)
     return (df.join(keys, cond, "left")
