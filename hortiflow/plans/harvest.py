@@ -217,14 +217,20 @@ def attributed_totals(inbound: DataFrame, skus: DataFrame, batches: DataFrame, y
                     .agg(F.sum("bruto_kg").alias("bruto_kg")))
 
 
+def total_key(c: str) -> Column:
+    """A summed weight as a comparison key, rounded to 6 decimals (a microgram of a kilogram)."""
+    return F.round(F.col(c), 6).alias("__kg_key")
+
+
 def harvest_attributed(inbound: DataFrame, skus: DataFrame, batches: DataFrame, greenhouses: DataFrame,
                        load_time: _dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     """Interval-attributed daily totals, checked and labelled like the daily load plus a missing-batch reason."""
     totals = attributed_totals(inbound, skus, batches).dropna(subset=["date", "gh_name", "sku_name", "bruto_kg"])
-    # Per (date, batch_id, gh_name, bruto_kg) keep the smallest SKU name.
-    picked = (totals.groupBy("date", "batch_id", "gh_name", "bruto_kg")
-                    .agg(F.min(F.struct("sku_name", "variety")).alias("p"))
-                    .select("date", "batch_id", "gh_name", "bruto_kg",
+    # Per (date, batch_id, gh_name, total weight) keep the smallest SKU name. Totals are
+    # compared at microgram precision so that the order of summation cannot split equal totals.
+    picked = (totals.groupBy("date", "batch_id", "gh_name", total_key("bruto_kg"))
+                    .agg(F.min(F.struct("sku_name", "variety", "bruto_kg")).alias("p"))
+                    .select("date", "batch_id", "gh_name", F.col("p.bruto_kg").alias("bruto_kg"),
                             F.col("p.sku_name").alias("harvest_variant_name"),
                             F.col("p.variety").alias("vegetable_variety")))
     checked = check_keys(picked, greenhouses, skus, batches)
@@ -239,7 +245,8 @@ def harvest_attributed_append(inbound: DataFrame, skus: DataFrame, batches: Data
     totals = (attributed_totals(inbound, skus, batches, year)
               .withColumnsRenamed({"sku_name": "harvest_variant_name", "variety": "vegetable_variety"})
               .dropna(subset=["date", "batch_id", "gh_name", "harvest_variant_name", "bruto_kg"]))
-    kept = dedupe_drop_all(totals, ["date", "batch_id", "gh_name", "bruto_kg"])
+    kept = dedupe_drop_all(totals.withColumn("__kg", total_key("bruto_kg")),
+                           ["date", "batch_id", "gh_name", "__kg"]).drop("__kg")
     checked = check_keys(kept, greenhouses, skus, batches)
     return label(checked, load_time, reasons=False, extra_columns=("vegetable_variety",))
 

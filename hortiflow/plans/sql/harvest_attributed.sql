@@ -24,8 +24,8 @@ WITH w AS (
 ), n AS (
     SELECT * FROM s1 WHERE date IS NOT NULL AND gh_name IS NOT NULL AND sku_name IS NOT NULL AND bruto_kg IS NOT NULL
 ), p AS (
-    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY date, batch_id, gh_name, bruto_kg
-                                               ORDER BY sku_name, variety NULLS FIRST) AS rn FROM n) WHERE rn = 1
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY date, batch_id, gh_name, round(bruto_kg, 6)
+                                               ORDER BY sku_name, variety NULLS FIRST, bruto_kg) AS rn FROM n) WHERE rn = 1
 ), k AS (
     SELECT p.*,
            EXISTS (SELECT 1 FROM gh_construction g WHERE g.gh_code = p.gh_name) AS gh_ok,
