@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _cut(df: DataFrame, checkpoint: bool) -> DataFrame:
-    return df.checkpoint(eager=True) if checkpoint else df.cache()
+def _cut(df: DataFrame) -> DataFrame:
+    """Materialise a round's state in the checkpoint folder, cutting its lineage."""
+    return df.checkpoint(eager=True)
 
 
 def _eq(cols: Sequence[str], left: str, right: str) -> Column:
@@ -27,7 +28,7 @@ def _eq(cols: Sequence[str], left: str, right: str) -> Column:
 
 
 def min_label_components(nodes: DataFrame, edges: DataFrame, group: Sequence[str], ident: str,
-                         checkpoint: bool = True, max_rounds: int = 10_000) -> DataFrame:
+                         max_rounds: int = 10_000) -> DataFrame:
     """Label every node with the smallest ``ident`` reachable from it (itself included).
 
     ``nodes`` holds ``group`` columns and ``ident``; ``edges`` holds ``group``
@@ -36,10 +37,10 @@ def min_label_components(nodes: DataFrame, edges: DataFrame, group: Sequence[str
     jumps to the label's own label, which shortens long chains quickly.
     """
     group = list(group)
-    labels = _cut(nodes.select(*group, ident).distinct().withColumn("group_id", F.col(ident)), checkpoint)
+    labels = _cut(nodes.select(*group, ident).distinct().withColumn("group_id", F.col(ident)))
     both = edges.select(*group, "src", "dst").unionByName(
         edges.select(*group, F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = _cut(both.select(*[F.col(g).alias(f"e_{g}") for g in group], "src", "dst"), checkpoint)
+    both = _cut(both.select(*[F.col(g).alias(f"e_{g}") for g in group], "src", "dst"))
     for _ in range(max_rounds):
         lab = labels.select(*[F.col(g).alias(f"l_{g}") for g in group], F.col(ident).alias("l_id"),
                             F.col("group_id").alias("l_label"))
@@ -54,7 +55,7 @@ def min_label_components(nodes: DataFrame, edges: DataFrame, group: Sequence[str
         jumped = (stepped.join(jump, _eq(group, "", "j_") & (F.col("group_id") == F.col("j_id")), "left")
                          .select(*group, ident, F.least("group_id", F.coalesce("j_label", "group_id"))
                                  .alias("group_id")))
-        jumped = _cut(jumped, checkpoint)
+        jumped = _cut(jumped)
         old = labels.select(*[F.col(g).alias(f"o_{g}") for g in group], F.col(ident).alias("o_id"),
                             F.col("group_id").alias("o_label"))
         changed = jumped.join(old, _eq(group, "", "o_") & (F.col(ident) == F.col("o_id"))).filter(
@@ -65,7 +66,7 @@ def min_label_components(nodes: DataFrame, edges: DataFrame, group: Sequence[str
     return labels
 
 
-def resolve_chains(nodes: DataFrame, successor: DataFrame, checkpoint: bool = True) -> DataFrame:
+def resolve_chains(nodes: DataFrame, successor: DataFrame) -> DataFrame:
     """Follow each node's successor to the end of its chain by pointer doubling.
 
     ``nodes`` has ``code``; ``successor`` has ``code`` and ``next`` (at most one
@@ -79,7 +80,7 @@ def resolve_chains(nodes: DataFrame, successor: DataFrame, checkpoint: bool = Tr
                   .select("code", F.coalesce("next", "code").alias("ptr"),
                           F.when(F.col("next").isNull(), F.lit(0)).otherwise(F.lit(1)).alias("hops"),
                           F.col("next").isNull().alias("done")))
-    state = _cut(state, checkpoint)
+    state = _cut(state)
     steps = 1
     while steps <= n:
         nxt = state.select(F.col("code").alias("p_code"), F.col("ptr").alias("p_ptr"),
@@ -90,7 +91,7 @@ def resolve_chains(nodes: DataFrame, successor: DataFrame, checkpoint: bool = Tr
                               F.when(F.col("done"), F.col("hops")).otherwise(F.col("hops") + F.col("p_hops"))
                                .alias("hops"),
                               (F.col("done") | F.col("p_done")).alias("done")))
-        state = _cut(state, checkpoint)
+        state = _cut(state)
         steps *= 2
         if state.filter(~F.col("done")).isEmpty():
             break

@@ -195,7 +195,7 @@ def batch_interval_overlaps(spans: DataFrame) -> DataFrame:
                         (F.datediff("overlap_end", "overlap_start") + 1).alias("overlap_days"))
 
 
-def overlapping_batch_groups(spans: DataFrame, pairs: DataFrame, checkpoint: bool = True) -> DataFrame:
+def overlapping_batch_groups(spans: DataFrame, pairs: DataFrame) -> DataFrame:
     """Connected groups of batches linked by overlapping periods; the group id is its smallest batch id."""
     from hortiflow.operators.graph import min_label_components
 
@@ -203,7 +203,7 @@ def overlapping_batch_groups(spans: DataFrame, pairs: DataFrame, checkpoint: boo
     nodes = spans.select(*node_cols).distinct()
     edges = pairs.select("gh_name", "vegetable_variety", F.col("batch_id_a").alias("src"),
                          F.col("batch_id_b").alias("dst"))
-    labels = min_label_components(nodes, edges, ["gh_name", "vegetable_variety"], "batch_id", checkpoint)
+    labels = min_label_components(nodes, edges, ["gh_name", "vegetable_variety"], "batch_id")
     sizes = labels.groupBy(F.col("gh_name").alias("s_gh"), F.col("vegetable_variety").alias("s_variety"),
                            F.col("group_id").alias("s_group")).agg(F.count(F.lit(1)).alias("group_size"))
     cond = (F.col("gh_name").eqNullSafe(F.col("s_gh")) & F.col("vegetable_variety").eqNullSafe(F.col("s_variety"))

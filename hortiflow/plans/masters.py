@@ -290,7 +290,7 @@ def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 # ---------------------------------------------------------------- SKU replacement chains
 
-def sku_code_resolution(stg: DataFrame, checkpoint: bool = True) -> DataFrame:
+def sku_code_resolution(stg: DataFrame) -> DataFrame:
     """Follow each SKU code's replacement chain to its final code; chains entering a cycle have none.
 
     A code's successor is the ``new_code`` of its lowest-``ingest_seq`` row when
@@ -304,7 +304,7 @@ def sku_code_resolution(stg: DataFrame, checkpoint: bool = True) -> DataFrame:
                       .agg(F.min(F.struct("ingest_seq", "new_code")).getField("new_code").alias("next")))
     succ = (first_new.filter(F.col("next").isNotNull() & (F.col("next") != F.col("code")))
                      .join(nodes.select(F.col("code").alias("__node")), F.col("next") == F.col("__node"), "left_semi"))
-    out = resolve_chains(nodes, succ, checkpoint)
+    out = resolve_chains(nodes, succ)
     return out.select(F.col("code").alias("sku_code"), "final_code", "hops", "in_cycle")
 
 
