@@ -69,19 +69,34 @@ def key_equals(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str
     return cond
 
 
-def with_key_presence(df: DataFrame, lookup: DataFrame, left_key: str, right_key: str,
-                      flag: str, null_matches: bool = False,
-                      max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Add boolean ``flag``: whether ``df[left_key]`` occurs in ``lookup[right_key]``.
+def key_set(lookup: DataFrame, right_key: str, flag: str, null_matches: bool = False,
+            max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Distinct values of ``lookup[right_key]`` with a ``flag`` column set to true, size-checked for broadcast.
 
-    Joins to the distinct lookup keys, so a repeated lookup key never multiplies
-    rows. With ``null_matches`` a null key matches a null lookup value.
+    Build it once and pass it to :func:`with_key_presence` when the same lookup
+    serves many joins (a stream's micro-batches, several checks of one table).
     """
     key_col = f"__{flag}_key"
     keys = lookup.select(F.col(right_key).alias(key_col))
     if not null_matches:
         keys = keys.filter(F.col(key_col).isNotNull())
-    keys = bounded_broadcast(keys.distinct().withColumn(flag, F.lit(True)), max_broadcast_rows, bound=lookup)
+    return bounded_broadcast(keys.distinct().withColumn(flag, F.lit(True)), max_broadcast_rows, bound=lookup)
+
+
+def with_key_presence(df: DataFrame, lookup: DataFrame | None, left_key: str, right_key: str,
+                      flag: str, null_matches: bool = False,
+                      max_broadcast_rows: int = BROADCAST_MAX_ROWS, keys: DataFrame | None = None) -> DataFrame:
+    """Add boolean ``flag``: whether ``df[left_key]`` occurs in ``lookup[right_key]``.
+
+    Joins to the distinct lookup keys (or a prepared :func:`key_set`), so a
+    repeated lookup key never multiplies rows. With ``null_matches`` a null key
+    matches a null lookup value.
+    """
+    key_col = f"__{flag}_key"
+    if keys is None and lookup is not None and {key_col, flag} <= set(lookup.columns):
+        keys = lookup  # already a prepared key set
+    if keys is None:
+        keys = key_set(lookup, right_key, flag, null_matches, max_broadcast_rows)
     left = F.col(left_key)
     cond = left.eqNullSafe(F.col(key_col)) if null_matches else left == F.col(key_col)
     return (df.join(keys, cond, "left")

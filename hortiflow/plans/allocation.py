@@ -81,7 +81,10 @@ def open_batch_rollup(statuses: DataFrame, totals: DataFrame, open_end: _dt.date
                       "vegetable_subcategory", "bruto_kg")
     cond = (F.col("batch_id").eqNullSafe(F.col("__t_batch_id")) & F.col("gh_name").eqNullSafe(F.col("__t_gh_name"))
             & F.col("vegetable_variety").eqNullSafe(F.col("__t_vegetable_variety")))
-    joined = open_rows.join(bounded_broadcast(t), cond, "left").filter(
+    # Both sides hold one row per batch-level key; the join strategy is left to adaptive
+    # execution, which sees their measured sizes (counting the totals here would re-run
+    # the harvest plan just to size them).
+    joined = open_rows.join(t, cond, "left").filter(
         F.col("gh_name").isNotNull() & F.col("batch_id").isNotNull())
     order = [F.col("start_date"), F.col("ingest_seq")]
     return joined.groupBy("gh_name", "batch_id").agg(

@@ -15,8 +15,17 @@ from hortiflow.operators.quality import errors_per_rule
 from hortiflow.operators.relational import bounded_broadcast, union_all_by_name, with_key_presence
 
 
+def weighing_key_sets(greenhouses: DataFrame, skus: DataFrame, batches: DataFrame):
+    """Prepared key sets for :func:`weighing_key_flags`, for reuse across many batches of rows."""
+    from hortiflow.operators.relational import key_set
+
+    return (key_set(greenhouses, "gh_code", "__gh_found"), key_set(skus, "sku_variant_name", "__sku_found"),
+            key_set(batches, "batch_id", "__batch_found"))
+
+
 def weighing_key_flags(inbound: DataFrame, greenhouses: DataFrame, skus: DataFrame, batches: DataFrame) -> DataFrame:
-    """Raw weighings with exact-text presence flags for greenhouse, SKU and batch."""
+    """Raw weighings with exact-text presence flags for greenhouse, SKU and batch (dimension
+    tables or the prepared key sets of :func:`weighing_key_sets`)."""
     df = with_key_presence(inbound, greenhouses, "gh_name", "gh_code", "__gh_found")
     df = with_key_presence(df, skus, "sku_name", "sku_variant_name", "__sku_found")
     return with_key_presence(df, batches, "batch_number", "batch_id", "__batch_found")

@@ -88,12 +88,24 @@ def daily_totals(weighings: DataFrame, repeats: str = "keep_first") -> DataFrame
 def check_keys(totals: DataFrame, greenhouses: DataFrame, skus: DataFrame, batches: DataFrame,
                gh_key: str = "gh_code", sku_key: str = "sku_variant_name",
                batch_key: str = "batch_id") -> DataFrame:
-    """Add ``gh_ok``, ``variant_ok`` and ``batch_ok``: exact-text presence in the three dimensions."""
+    """Add ``gh_ok``, ``variant_ok`` and ``batch_ok``: exact-text presence in the three dimensions.
+
+    Each dimension may also be given as a prepared key set (see :func:`key_sets`).
+    """
     out = with_key_presence(totals, greenhouses, "gh_name", gh_key, "gh_ok")
     out = with_key_presence(out, skus, "harvest_variant_name", sku_key, "variant_ok")
     return with_key_presence(out, batches, "batch_id", batch_key, "batch_ok")
 
 
+def key_sets(greenhouses: DataFrame, skus: DataFrame, batches: DataFrame, gh_key: str = "gh_code",
+             sku_key: str = "sku_variant_name", batch_key: str = "batch_id") -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The three dimensions' key sets, checked for size once, for repeated use by :func:`check_keys`."""
+    from hortiflow.operators.relational import key_set
+
+    return (key_set(greenhouses, gh_key, "gh_ok"), key_set(skus, sku_key, "variant_ok"),
+            key_set(batches, batch_key, "batch_ok"))
+
+
 def _key_rules() -> list[tuple[Column, str]]:
     return [(~F.col("gh_ok"), REASON_GH), (~F.col("variant_ok"), REASON_VARIANT),
             (~F.col("batch_ok"), REASON_BATCH)]

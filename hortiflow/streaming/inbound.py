@@ -5,9 +5,9 @@ Three jobs read a landing folder of weighing files as a stream:
 * ``start_harvest_upsert`` keeps the harvest and error tables equal to the
   daily load over everything that has arrived. Each micro-batch merges its
   weighings into a per-weight ledger (the lowest entry per day, batch,
-  greenhouse and weight), recomputes the totals of the days it touched from
-  the ledger, and replaces only those days' partitions of the ledger and of
-  both tables. Replaying a batch after a stop rewrites the same partitions
+  greenhouse and weight), recomputes the totals of the partitions (days or
+  months of harvest) it touched from the ledger, and replaces only those
+  partitions of the ledger and of the totals table. Replaying a batch after a stop rewrites the same partitions
   with the same rows, so restarts neither lose nor double count.
 * ``start_quarantine`` routes each distinct entry to a clean or a quarantine
   sink with its sorted rule list.
@@ -42,16 +42,29 @@ from pyspark.sql.types import (
 
 from hortiflow.functions.dates import iso_date
 from hortiflow.functions.numbers import is_missing
-from hortiflow.operators.relational import bounded_broadcast
-from hortiflow.plans.audit import weighing_key_flags, weighing_rules
+from hortiflow.plans.audit import weighing_key_flags, weighing_key_sets, weighing_rules
 from hortiflow.plans import harvest
 from hortiflow.plans.common import DEFAULT_LOAD_TIME
 from hortiflow.sources import schemas
 
 LEDGER_SCHEMA = ("date DATE, batch_id STRING, gh_name STRING, bruto_kg DOUBLE, "
-                 "first STRUCT<ingest_seq: BIGINT, harvest_variant_name: STRING>")
-TABLE_SCHEMA = ("outcome STRING, batch_id STRING, gh_name STRING, bruto_kg DOUBLE, harvest_variant_name STRING, "
-                "loading_datetime TIMESTAMP_NTZ, error_reason STRING, date DATE")
+                 "first STRUCT<ingest_seq: BIGINT, harvest_variant_name: STRING>, part DATE")
+TABLE_SCHEMA = ("outcome STRING, date DATE, batch_id STRING, gh_name STRING, bruto_kg DOUBLE, "
+                "harvest_variant_name STRING, loading_datetime TIMESTAMP_NTZ, error_reason STRING, part DATE")
+
+
+def partition_of(date: F.Column, grain: str) -> F.Column:
+    """The partition value of a harvest day: the day itself, or the first day of its month.
+
+    Each micro-batch rewrites the partitions its entries touch. Day partitions
+    rewrite the least data per batch but cost one directory commit each; month
+    partitions suit batches that span weeks of harvest days.
+    """
+    if grain == "day":
+        return date
+    if grain == "month":
+        return F.trunc(date, "month")
+    raise ValueError(f"unknown partition grain {grain!r}")
 
 
 def read_landing(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -62,19 +75,19 @@ def read_landing(spark: SparkSession, landing: str, files_per_batch: int | None
     return reader.parquet(landing)
 
 
-def _read_partitions(spark: SparkSession, path: str, schema: str, days: list) -> DataFrame:
-    """Rows of a date-partitioned table for the given days; only those partitions are listed and read."""
+def _read_partitions(spark: SparkSession, path: str, schema: str, parts: list) -> DataFrame:
+    """Rows of a partitioned table for the given partition values; only those partitions are listed and read."""
     try:
         existing = spark.read.schema(schema).parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
-    return existing.filter(F.col("date").isin(days))
+    return existing.filter(F.col("part").isin(parts))
 
 
 def _replace_partitions(df: DataFrame, path: str) -> None:
-    """Replace exactly the day partitions present in ``df``, one file per day."""
-    (df.repartition("date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("date").parquet(path))
+    """Replace exactly the partitions present in ``df``, one file per partition."""
+    (df.repartition("part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy("part").parquet(path))
 
 
 class HarvestUpsert:
@@ -87,40 +100,42 @@ class HarvestUpsert:
     """
 
     def __init__(self, ledger: str, totals_table: str, greenhouses: DataFrame, skus: DataFrame,
-                 batches: DataFrame, load_time: _dt.datetime = DEFAULT_LOAD_TIME):
+                 batches: DataFrame, load_time: _dt.datetime = DEFAULT_LOAD_TIME, grain: str = "month"):
         self.ledger, self.totals_table = ledger, totals_table
         self.greenhouses, self.skus, self.batches = greenhouses, skus, batches
-        self.load_time = load_time
+        self.load_time, self.grain = load_time, grain
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = harvest.complete_rows(harvest.clean_weighings(batch)).filter(F.col("batch_id").isNotNull())
-        fresh = rows.groupBy(*harvest.REPEAT_KEYS).agg(F.min(F.struct("ingest_seq", "harvest_variant_name"))
-                                                       .alias("first"))
-        # The days a batch touches are few (entries reach back weeks, not years): a bounded list.
-        days = [r["date"] for r in fresh.select("date").distinct().collect()]
-        if not days:
+        fresh = (rows.groupBy(*harvest.REPEAT_KEYS)
+                     .agg(F.min(F.struct("ingest_seq", "harvest_variant_name")).alias("first"))
+                     .withColumn("part", partition_of(F.col("date"), self.grain)))
+        # The partitions a batch touches are few (entries reach back weeks, not years): a bounded list.
+        parts = [r["part"] for r in fresh.select("part").distinct().collect()]
+        if not parts:
             return
-        old = _read_partitions(spark, self.ledger, LEDGER_SCHEMA, days)
-        # Materialise the new ledger days before replacing them: the write must not read its own target.
-        ledger = (old.unionByName(fresh).groupBy(*harvest.REPEAT_KEYS).agg(F.min("first").alias("first"))
+        old = _read_partitions(spark, self.ledger, LEDGER_SCHEMA, parts)
+        # Materialise the new ledger partitions before replacing them: the write must not read its own target.
+        ledger = (old.unionByName(fresh).groupBy(*harvest.REPEAT_KEYS, "part").agg(F.min("first").alias("first"))
                      .checkpoint(eager=True))
-        _replace_partitions(ledger.select("batch_id", "gh_name", "bruto_kg", "first", "date"), self.ledger)
+        _replace_partitions(ledger, self.ledger)
         totals = ledger.groupBy(*harvest.TOTAL_KEYS).agg(
             F.sum("bruto_kg").alias("bruto_kg"),
             F.min("first").getField("harvest_variant_name").alias("harvest_variant_name"))
         flagged = harvest.label(harvest.check_keys(totals, self.greenhouses, self.skus, self.batches),
                                 self.load_time)
-        _replace_partitions(flagged.select("outcome", "batch_id", "gh_name", "bruto_kg", "harvest_variant_name",
-                                           "loading_datetime", "error_reason", "date"), self.totals_table)
+        _replace_partitions(flagged.withColumn("part", partition_of(F.col("date"), self.grain)), self.totals_table)
 
 
 def start_harvest_upsert(spark: SparkSession, landing: str, work: str, checkpoint: str, greenhouses: DataFrame,
                          skus: DataFrame, batches: DataFrame, load_time: _dt.datetime = DEFAULT_LOAD_TIME,
-                         files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
+                         files_per_batch: int | None = None, available_now: bool = True,
+                         grain: str = "month") -> StreamingQuery:
     """Start the streaming harvest upsert; ``work`` holds the ledger and the totals table."""
-    handler = HarvestUpsert(f"{work}/ledger", f"{work}/totals", bounded_broadcast(greenhouses),
-                            bounded_broadcast(skus), bounded_broadcast(batches), load_time)
+    # Key sets are built and cached once per run, not once per micro-batch.
+    gh_keys, sku_keys, batch_keys = (k.cache() for k in harvest.key_sets(greenhouses, skus, batches))
+    handler = HarvestUpsert(f"{work}/ledger", f"{work}/totals", gh_keys, sku_keys, batch_keys, load_time, grain)
     writer = (read_landing(spark, landing, files_per_batch).writeStream.foreachBatch(handler)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -171,8 +186,8 @@ def start_quarantine(spark: SparkSession, landing: str, clean: str, quarantine:
               .withColumn("__entered", F.col("input_time").cast("timestamp"))
               .withWatermark("__entered", replay_horizon)
               .dropDuplicates(["ingest_seq", "__entered"]).drop("__entered"))
-    handler = QuarantineRouter(clean, quarantine, bounded_broadcast(greenhouses), bounded_broadcast(skus),
-                               bounded_broadcast(batches))
+    gh_keys, sku_keys, batch_keys = (k.cache() for k in weighing_key_sets(greenhouses, skus, batches))
+    handler = QuarantineRouter(clean, quarantine, gh_keys, sku_keys, batch_keys)
     return (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
