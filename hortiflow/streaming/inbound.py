@@ -16,7 +16,10 @@ Three jobs read a landing folder of weighing files as a stream:
   and dropped once entry time passes its deadline, and later entries are
   counted as dropped.
 
-Progress lives in the checkpoint folder given to each job.
+Progress lives in the checkpoint folder given to each job. A stateful stream
+fixes its number of state partitions from ``spark.sql.shuffle.partitions``
+when it first starts; size that to the open state (greenhouses x open days,
+or distinct entries within the replay horizon) before the first run.
 """
 
 from __future__ import annotations
