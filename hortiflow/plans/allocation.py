@@ -99,7 +99,7 @@ AREA_COLUMNS = ("gh_long_name", "phase_breakdown", "area_sqm", "no_of_gables", "
 def variety_area(rollup: DataFrame, greenhouses: DataFrame) -> DataFrame:
     """Share each greenhouse's area over its open batches by planted population."""
     g = greenhouses.select(F.col("gh_code").alias("__g_code"), *AREA_COLUMNS)
-    rows = rollup.join(bounded_broadcast(g), F.col("gh_name") == F.col("__g_code"), "left").drop("__g_code")
+    rows = rollup.join(bounded_broadcast(g, bound=greenhouses), F.col("gh_name") == F.col("__g_code"), "left").drop("__g_code")
     total = F.sum(F.coalesce(F.col("original_population"), F.lit(0))).over(Window.partitionBy("gh_name"))
     rows = rows.withColumn("total_population", total.cast("long"))
     share = F.when(F.col("total_population") != 0,
@@ -114,7 +114,7 @@ def crop_age(rows: DataFrame, curve: DataFrame, as_of: _dt.date = DEFAULT_AS_OF)
         "remaining_days": F.lit(CYCLE_DAYS) - F.datediff(F.lit(as_of), F.col("transplant_date")),
     })
     c = curve.select(F.col("days_from_transplant").alias("__c_day"), F.col("cumulative_yield"))
-    out = aged.join(bounded_broadcast(c), F.col("hst") == F.col("__c_day"), "left")
+    out = aged.join(bounded_broadcast(c, bound=curve), F.col("hst") == F.col("__c_day"), "left")
     return out.withColumn("days_from_transplant", F.coalesce(F.col("__c_day"), F.lit(0)).cast("long")).drop("__c_day")
 
 
@@ -155,7 +155,7 @@ def occupied_capacity(rows: DataFrame) -> DataFrame:
 def assign_crew(rows: DataFrame, crews: DataFrame) -> DataFrame:
     """Attach every current crew of the greenhouse; 'N/A' when there is none."""
     c = crews.select(F.col("gh_name").alias("__c_gh"), "farmer_name", "agronomist", "block_leader")
-    out = rows.join(bounded_broadcast(c), F.col("gh_name") == F.col("__c_gh"), "left").drop("__c_gh")
+    out = rows.join(bounded_broadcast(c, bound=crews), F.col("gh_name") == F.col("__c_gh"), "left").drop("__c_gh")
     return out.withColumn("pic", fill_text(F.col("farmer_name"), "N/A", ("nan",))).drop("farmer_name")
 
 

@@ -38,7 +38,7 @@ def greenhouse_daily_yield(harvest: DataFrame, greenhouses: DataFrame) -> DataFr
     """Kilograms and distinct batches per (greenhouse, day), with area and kilograms per square metre."""
     daily = harvest.groupBy("gh_name", "date").agg(F.sum("bruto_kg").alias("bruto_kg"),
                                                    F.countDistinct("batch_id").alias("batches"))
-    area = bounded_broadcast(unique_area(greenhouses))
+    area = bounded_broadcast(unique_area(greenhouses), bound=greenhouses)
     out = daily.join(area, F.col("gh_name") == F.col("__area_code"), "left")
     return out.select("gh_name", "date", "bruto_kg", "batches", "area_sqm",
                       safe_ratio("bruto_kg", "area_sqm").alias("kg_per_sqm"))
@@ -57,9 +57,9 @@ def top_greenhouse_yield_per_sqm(daily_yield: DataFrame, n: int = 5) -> DataFram
 
 def monthly_harvest_by_variety(harvest: DataFrame, skus: DataFrame, varieties: DataFrame) -> DataFrame:
     """Checked kilograms per month and vegetable subcategory, with distinct batches and greenhouses."""
-    variety = bounded_broadcast(first_by_seq(skus, "sku_variant_name", "vegetable_variant", "variety"))
+    variety = bounded_broadcast(first_by_seq(skus, "sku_variant_name", "vegetable_variant", "variety"), bound=skus)
     subcat = bounded_broadcast(first_by_seq(varieties, "vegetable_variant", "vegetable_subcategory",
-                                            "vegetable_subcategory"))
+                                            "vegetable_subcategory"), bound=varieties)
     rows = (harvest.join(variety, F.col("harvest_variant_name") == F.col("__variety_key"), "left")
                    .join(subcat, F.col("variety") == F.col("__vegetable_subcategory_key"), "left"))
     return (rows.groupBy(month_text("date").alias("month"), "vegetable_subcategory")
@@ -90,7 +90,7 @@ def batch_growth(batches: DataFrame, harvest: DataFrame, curve: DataFrame) -> Da
     b = batches.filter(F.col("transplant_date").isNotNull() & (F.col("original_population") > 0)).select(
         F.col("batch_id").alias("__b_id"), "transplant_date", "original_population", "vegetable_variety")
     daily = harvest.groupBy("batch_id", "date").agg(F.sum("bruto_kg").alias("__kg"))
-    rows = daily.join(bounded_broadcast(b), F.col("batch_id") == F.col("__b_id")).filter(
+    rows = daily.join(bounded_broadcast(b, bound=batches), F.col("batch_id") == F.col("__b_id")).filter(
         F.col("date") >= F.col("transplant_date"))
     w = Window.partitionBy("batch_id").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumns({
@@ -98,7 +98,7 @@ def batch_growth(batches: DataFrame, harvest: DataFrame, curve: DataFrame) -> Da
         "cum_kg_per_plant": F.sum("__kg").over(w) / F.col("original_population"),
     })
     ideal = bounded_broadcast(curve.groupBy("days_from_transplant").agg(
-        F.min("cumulative_yield").alias("ideal_cum_kg_per_plant")))
+        F.min("cumulative_yield").alias("ideal_cum_kg_per_plant")), bound=curve)
     rows = rows.join(ideal, F.col("hst") == F.col("days_from_transplant"), "left")
     return rows.select("batch_id", "date", "hst", "cum_kg_per_plant", "ideal_cum_kg_per_plant",
                        (F.col("cum_kg_per_plant") - F.col("ideal_cum_kg_per_plant")).alias("gap"),
@@ -108,7 +108,7 @@ def batch_growth(batches: DataFrame, harvest: DataFrame, curve: DataFrame) -> Da
 def empirical_yield_curve(growth: DataFrame, varieties: DataFrame, max_day: int = 359) -> DataFrame:
     """Median observed cumulative yield per plant by subcategory and crop age, beside the ideal."""
     subcat = bounded_broadcast(first_by_seq(varieties, "vegetable_variant", "vegetable_subcategory",
-                                            "vegetable_subcategory"))
+                                            "vegetable_subcategory"), bound=varieties)
     rows = (growth.filter(F.col("hst").between(0, max_day))
                   .join(subcat, F.col("vegetable_variety") == F.col("__vegetable_subcategory_key"), "left"))
     stats = rows.groupBy("vegetable_subcategory", "hst").agg(
@@ -125,7 +125,8 @@ def days_to_first_harvest(batches: DataFrame, harvest: DataFrame, varieties: Dat
     """Days from transplant to first checked harvest per batch, against the variety's expectation."""
     b = batches.filter(F.col("transplant_date").isNotNull())
     first = harvest.groupBy(F.col("batch_id").alias("__h_id")).agg(F.min("date").alias("first_harvest"))
-    expected = bounded_broadcast(first_by_seq(varieties, "vegetable_variant", "days_to_panen", "expected_days"))
+    expected = bounded_broadcast(first_by_seq(varieties, "vegetable_variant", "days_to_panen", "expected_days"),
+                                 bound=varieties)
     out = (b.join(first, F.col("batch_id") == F.col("__h_id"), "left")
             .join(expected, F.col("vegetable_variety") == F.col("__expected_days_key"), "left"))
     days = F.datediff("first_harvest", "transplant_date")

@@ -93,8 +93,8 @@ def inbound_code_repair_candidates(inbound: DataFrame, greenhouses: DataFrame) -
     """For weighing greenhouse names matching no code exactly: codes equal after trimming and case folding."""
     codes = greenhouses.select("gh_code").filter(F.col("gh_code").isNotNull()).distinct()
     by_norm = bounded_broadcast(codes.groupBy(normal_code("gh_code").alias("__norm")).agg(
-        F.count(F.lit(1)).alias("candidates"), F.min("gh_code").alias("__one")))
-    exact = bounded_broadcast(codes.select(F.col("gh_code").alias("__exact")))
+        F.count(F.lit(1)).alias("candidates"), F.min("gh_code").alias("__one")), bound=greenhouses)
+    exact = bounded_broadcast(codes.select(F.col("gh_code").alias("__exact")), bound=greenhouses)
     names = (inbound.filter(F.col("gh_name").isNotNull()).groupBy("gh_name")
                     .agg(F.count(F.lit(1)).alias("rows")))
     unmatched = names.join(exact, F.col("gh_name") == F.col("__exact"), "left_anti")

@@ -89,7 +89,7 @@ def quantity_converted(usage: DataFrame, units: DataFrame) -> DataFrame:
                   .groupBy(F.col("unit_id").alias("__unit"))
                   .agg(F.count(F.lit(1)).alias("__pairs"), F.min("unit_name_conv").alias("__conv"),
                        F.min("rate_conv").alias("__rate")))
-    out = usage.join(bounded_broadcast(pairs), F.col("units") == F.col("__unit"), "left")
+    out = usage.join(bounded_broadcast(pairs, bound=units), F.col("units") == F.col("__unit"), "left")
     n = F.coalesce(F.col("__pairs"), F.lit(0))
     ok = n == 1
     return out.select(
@@ -104,7 +104,8 @@ def cost_per_kg(summary: DataFrame, harvest: DataFrame, greenhouses: DataFrame)
     cost = summary.groupBy(F.col("month").alias("c_month"), F.col("site").alias("c_site")).agg(
         F.sum("final_usage_idr").alias("cost_idr"), F.lit(True).alias("c_seen"))
     sites = bounded_broadcast(greenhouses.filter(F.col("gh_code").isNotNull())
-                                         .select(F.col("gh_code").alias("__code"), F.col("site").alias("__site")))
+                                         .select(F.col("gh_code").alias("__code"), F.col("site").alias("__site")),
+                              bound=greenhouses)
     kg = (harvest.join(sites, F.col("gh_name") == F.col("__code"))
                  .groupBy(month_text("date").alias("h_month"), F.col("__site").alias("h_site"))
                  .agg(F.sum("bruto_kg").alias("harvest_kg"), F.lit(True).alias("h_seen")))

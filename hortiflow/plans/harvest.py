@@ -217,7 +217,7 @@ def attributed_totals(inbound: DataFrame, skus: DataFrame, batches: DataFrame, y
     if year is not None:
         w = w.filter(F.year("date") == year)
     variety = skus.select(F.col("sku_variant_name").alias("__sku"), F.col("vegetable_variant").alias("variety"))
-    w = w.join(bounded_broadcast(variety), F.col("sku_name") == F.col("__sku"), "left").drop("__sku")
+    w = w.join(bounded_broadcast(variety, bound=skus), F.col("sku_name") == F.col("__sku"), "left").drop("__sku")
     spans = batch_dates(batches).select(
         F.col("batch_id"), F.col("gh_name").alias("__b_gh"), F.col("vegetable_variety").alias("__b_variety"),
         F.col("batch_start_date").alias("__b_start"), F.col("batch_end_date").alias("__b_end"))
@@ -310,9 +310,11 @@ def enriched_split(inbound: DataFrame, greenhouses: DataFrame, skus: DataFrame,
         return (df.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias(f"__{alias}_key"))
                   .agg(F.min(value).alias(alias)).withColumn(found, F.lit(True)))
 
-    gh = bounded_broadcast(lookup(greenhouses, "gh_code", F.col("nama_gh"), "gh_long_name", "__gh"))
-    sku = bounded_broadcast(lookup(skus, "sku_variant_name", F.col("vegetable_variant"), "vegetable_variety", "__sku"))
-    bt = bounded_broadcast(lookup(batches, "batch_id", iso_date("transplant_date"), "transplant_date", "__bt"))
+    gh = bounded_broadcast(lookup(greenhouses, "gh_code", F.col("nama_gh"), "gh_long_name", "__gh"), bound=greenhouses)
+    sku = bounded_broadcast(lookup(skus, "sku_variant_name", F.col("vegetable_variant"), "vegetable_variety", "__sku"),
+                            bound=skus)
+    bt = bounded_broadcast(lookup(batches, "batch_id", iso_date("transplant_date"), "transplant_date", "__bt"),
+                           bound=batches)
     out = (kept.join(gh, F.col("gh_name") == F.col("__gh_long_name_key"), "left")
                .join(sku, F.col("harvest_variant_name") == F.col("__vegetable_variety_key"), "left")
                .join(bt, F.col("batch_id") == F.col("__transplant_date_key"), "left"))

@@ -12,7 +12,7 @@ from hortiflow.functions.dates import stamp
 from hortiflow.functions.numbers import safe_ratio
 from hortiflow.operators import quality as Q
 from hortiflow.operators.merge import merge_update_insert
-from hortiflow.operators.relational import bounded_broadcast, count_over, with_key_presence
+from hortiflow.operators.relational import count_over, with_key_presence
 from hortiflow.plans.common import DEFAULT_LOAD_TIME
 
 REQUIRED = ("tanggal_proses", "tanggal_panen", "gh_actual", "bruto_kg")
@@ -32,10 +32,11 @@ def packing_load(stg: DataFrame, skus: DataFrame, greenhouses: DataFrame,
     """
     df = stg.withColumn("duplicate_flag", (count_over(list(REPEAT_KEY)) > 1).cast("int"))
     # Harvest dates per processing day: a pre-aggregated, one-row-per-day lookup joined back,
-    # so a busy day never gathers its rows into one task.
-    per_day = bounded_broadcast(stg.filter(F.col("tanggal_proses").isNotNull())
-                                   .groupBy(F.col("tanggal_proses").alias("__day"))
-                                   .agg(F.count("tanggal_panen").alias("harvest_name_count")))
+    # so a busy day never gathers its rows into one task. Its size is only known once it is
+    # computed, so the join strategy is left to adaptive execution (broadcast when small).
+    per_day = (stg.filter(F.col("tanggal_proses").isNotNull())
+                  .groupBy(F.col("tanggal_proses").alias("__day"))
+                  .agg(F.count("tanggal_panen").alias("harvest_name_count")))
     df = df.join(per_day, F.col("tanggal_proses") == F.col("__day"), "left").drop("__day")
     df = with_key_presence(df, skus, "harvest_name_final", "harvest_name", "__sku_ok", null_matches=True)
     df = with_key_presence(df, greenhouses, "gh_actual", "gh_code", "__gh_ok", null_matches=True)
