@@ -279,10 +279,15 @@ def surrogate_check(inbound: DataFrame, batches: DataFrame, greenhouses: DataFra
     df = with_key_presence(df, batches, "batch_number", "batch_id", "batch_ok")
     df = with_key_presence(df, greenhouses, "gh_name", "nama_gh", "gh_ok")
     df = with_key_presence(df, skus, "sku_name", "sku_variant_name", "sku_ok")
-    shared = (df.filter(F.col("surrogate_key").isNotNull()).groupBy("surrogate_key")
-                .agg(F.count(F.lit(1)).alias("__holders")).filter("__holders > 1")
-                .select(F.col("surrogate_key").alias("__shared_key"), F.lit(True).alias("__shared")))
-    df = df.join(shared, F.col("surrogate_key") == F.col("__shared_key"), "left")
+    keyed = df.filter(F.col("surrogate_key").isNotNull())
+    shared = (keyed.groupBy("surrogate_key")
+                   .agg(F.count(F.lit(1)).alias("__holders")).filter("__holders > 1")
+                   .select(F.col("surrogate_key").alias("__shared_key"), F.lit(True).alias("__shared")))
+    # Rows without a key are errors anyway and skip the join, so a large null group never
+    # lands in a single shuffle partition.
+    df = (keyed.join(shared, F.col("surrogate_key") == F.col("__shared_key"), "left").drop("__shared_key")
+               .unionByName(df.filter(F.col("surrogate_key").isNull()).withColumn("__shared", F.lit(None)
+                                                                                 .cast("boolean"))))
     key_bad = F.col("surrogate_key").isNull() | F.coalesce(F.col("__shared"), F.lit(False))
     check_bad = ~(F.col("batch_ok") & F.col("gh_ok") & F.col("sku_ok"))
     tags = F.array_compact(F.array(
