@@ -58,3 +58,15 @@ def finite_or_default(c: Column | str, default: int = 0) -> Column:
     c = _col(c).cast("double")
     bad = c.isNull() | F.isnan(c) | (F.abs(c) == float("inf"))
     return F.when(bad, F.lit(default)).otherwise(c).cast("long")
+
+
+def lenient_double(c: Column | str, default: float = 0.0) -> Column:
+    """Text read as a number; null, blank, unparseable or non-finite gives ``default``."""
+    parsed = F.trim(_col(c).cast("string")).try_cast("double")
+    parsed = F.when(F.isnan(parsed) | (F.abs(parsed) == float("inf")), None).otherwise(parsed)
+    return F.coalesce(parsed, F.lit(float(default)))
+
+
+def flag(condition: Column) -> Column:
+    """1 when the condition holds, else 0 (null counts as not holding)."""
+    return F.coalesce(condition, F.lit(False)).cast("int")

@@ -105,3 +105,10 @@ def first_match_rate(category: Column | str, measure: Column | str,
     for needle, rate in reversed(list(rates)):
         expr = F.when(category.contains(needle), measure * F.lit(float(rate))).otherwise(expr)
     return F.when(category.isNull(), F.lit(0.0)).otherwise(expr)
+
+
+def string_match(c: Column | str, kind: str, pattern: str) -> Column:
+    """Case-sensitive test: 'contains', 'prefix', 'suffix' or 'regex'; null text never matches."""
+    c = _col(c)
+    tests = {"contains": c.contains, "prefix": c.startswith, "suffix": c.endswith, "regex": c.rlike}
+    return F.coalesce(tests[kind](pattern), F.lit(False))

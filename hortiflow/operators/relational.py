@@ -121,3 +121,34 @@ def top_n_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= n)
+
+
+def drop_columns(df: DataFrame, names: Sequence[str] = (), containing: str | None = None) -> DataFrame:
+    """Drop the named columns that exist, and every column whose name contains ``containing``."""
+    doomed = [c for c in df.columns if c in set(names) or (containing is not None and containing in c)]
+    return df.drop(*doomed)
+
+
+def add_missing_columns(df: DataFrame, defaults: dict[str, Column]) -> DataFrame:
+    """Add each column of ``defaults`` that ``df`` lacks; existing columns are kept as they are."""
+    return df.withColumns({name: value for name, value in defaults.items() if name not in df.columns})
+
+
+def preview(df: DataFrame, order: Sequence[Column], n: int = 5) -> DataFrame:
+    """The first ``n`` rows in an explicit order (a top-n, planned as a per-task limit and merge)."""
+    return df.orderBy(*order).limit(n)
+
+
+def union_distinct(*dfs: DataFrame) -> DataFrame:
+    """Stack frames by column name and remove identical rows."""
+    return union_all_by_name(*dfs).distinct()
+
+
+def except_rows(df: DataFrame, rejected: DataFrame, row_id: Sequence[str]) -> DataFrame:
+    """Rows of ``df`` whose identity (``row_id`` columns, nulls equal) is not among ``rejected``."""
+    ids = rejected.select(*[F.col(c).alias(f"__x_{c}") for c in row_id]).distinct()
+    cond = None
+    for c in row_id:
+        part = F.col(c).eqNullSafe(F.col(f"__x_{c}"))
+        cond = part if cond is None else cond & part
+    return df.join(ids, cond, "left_anti")

@@ -46,3 +46,20 @@ class Staging:
 
     def table(self, name: str, columns: list[str] | None = None) -> DataFrame:
         return read_table(self.spark, self.base, name, columns)
+
+
+def register_views(spark: SparkSession, base: str, names) -> None:
+    """Register staging tables as temporary views named after them, for SQL jobs."""
+    for name in names:
+        read_table(spark, base, name).createOrReplaceTempView(name)
+
+
+def scan_sql(spark: SparkSession, base: str, query: str, names) -> DataFrame:
+    """Run a SQL query (CTEs, derived tables) over the named staging tables."""
+    register_views(spark, base, names)
+    return spark.sql(query)
+
+
+def inline_table(spark: SparkSession, rows, schema) -> DataFrame:
+    """A small table from literal records under a declared schema (parameters, test inputs)."""
+    return spark.createDataFrame(rows, schema)

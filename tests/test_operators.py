@@ -181,3 +181,27 @@ def test_broadcast_only_within_bound(spark):
     assert "broadcast" in joined_small._jdf.queryExecution().analyzed().toString().lower()
     assert "broadcast" not in joined_big._jdf.queryExecution().analyzed().toString().lower()
     assert math.isclose(joined_big.count(), 5)
+
+
+def test_small_helpers(spark):
+    from hortiflow.functions.numbers import flag, lenient_double
+    from hortiflow.functions.text import string_match
+    from hortiflow.operators.relational import (add_missing_columns, drop_columns, except_rows, preview,
+                                                union_distinct)
+    df = spark.createDataFrame([(1, "Red Big Chili", None, "x"), (2, None, 3.0, "y"), (3, "Tomato", 1.0, "z")],
+                               "id int, sub string, w double, tmp_flag string")
+    assert drop_columns(df, ["w", "nope"], containing="flag").columns == ["id", "sub"]
+    assert add_missing_columns(df, {"w": F.lit(9.0), "pic": F.lit("N/A")}).select("w", "pic").first() == (None, "N/A")
+    assert [r.id for r in preview(df, [F.col("id").desc()], 2).collect()] == [3, 2]
+    assert union_distinct(df, df).count() == 3
+    assert sorted(r.id for r in except_rows(df, df.filter("id = 2"), ["id"]).collect()) == [1, 3]
+    got = df.select(string_match("sub", "contains", "Chili").alias("a"), string_match("sub", "prefix", "Tom").alias("b"),
+                    flag(F.col("w") > 2).alias("f"), lenient_double(F.lit(" 2.5 ")).alias("d")).collect()
+    assert [(r.a, r.b, r.f, r.d) for r in got] == [(True, False, 0, 2.5), (False, False, 1, 2.5), (False, True, 0, 2.5)]
+
+
+def test_scan_sql_over_staging_views(spark, sf001):
+    from hortiflow.sources.tables import scan_sql
+    out = scan_sql(spark, sf001, "WITH g AS (SELECT gh_code FROM gh_construction WHERE gh_code IS NOT NULL) "
+                                 "SELECT count(*) AS n FROM (SELECT DISTINCT gh_code FROM g) d", ["gh_construction"])
+    assert out.first().n > 0
