@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from hortiflow.functions.dates import OPEN_END
 from hortiflow.functions.numbers import ratio_zero_on_zero, safe_ratio
 from hortiflow.functions.text import fill_text, first_match_rate, regex_normalize
-from hortiflow.operators.relational import bounded_broadcast, first_value
+from hortiflow.operators.relational import bounded_broadcast, dedupe_keep_first, first_value
 from hortiflow.plans.common import DEFAULT_AS_OF
 
 # Yield rates in kilograms per square metre by crop type, in the order they are tried.
@@ -67,15 +67,21 @@ ROLLUP_FIRST = ("actual_population", "vegetable_subcategory", "status", "batch_s
                 "original_population", "vegetable_variety", "transplant_date", "batch_end_date")
 
 
-def open_batch_rollup(statuses: DataFrame, totals: DataFrame, open_end: _dt.date = OPEN_END) -> DataFrame:
+def open_batch_rollup(statuses: DataFrame, totals: DataFrame, open_end: _dt.date = OPEN_END,
+                      latest_only: bool = False) -> DataFrame:
     """One row per open (greenhouse, batch): summed harvest and the newest non-null attributes.
 
     ``statuses`` are checked status rows; every open one joins its batch's
-    harvest rows (null matching null on batch, greenhouse and variety).
+    harvest rows (null matching null on batch, greenhouse and variety), so two
+    open statuses of one batch count its harvest twice. ``latest_only`` keeps
+    only the newest open status per (greenhouse, batch) instead.
     """
     open_rows = statuses.filter(F.col("end_date") == F.lit(open_end)).select(
         "batch_id", "gh_name", "vegetable_variety", "status", "start_date", "end_date", "actual_population",
         "ingest_seq")
+    if latest_only:
+        open_rows = dedupe_keep_first(open_rows, ["gh_name", "batch_id"],
+                                      [F.col("start_date").desc_nulls_last(), F.col("ingest_seq").desc()])
     t = totals.select(*[F.col(c).alias(f"__t_{c}") for c in ("batch_id", "gh_name", "vegetable_variety")],
                       "batch_start_date", "transplant_date", "batch_end_date", "original_population",
                       "vegetable_subcategory", "bruto_kg")

@@ -34,13 +34,17 @@ def build_session(master: str | None = None, app_name: str = "hortiflow",
 def work_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session has none (a local run or a test), a fresh folder is made
-    and registered as the checkpoint directory, so later calls agree.
+    When a local session has none (a test, a laptop run), a fresh folder is made
+    and registered as the checkpoint directory, so later calls agree. A cluster
+    session without one is refused: a machine-local folder would not survive the
+    loss of that machine, nor be visible to the other executors.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         configured = tempfile.mkdtemp(prefix="hortiflow-")
         spark.sparkContext.setCheckpointDir(configured)
         configured = spark.sparkContext.getCheckpointDir() or configured

@@ -57,3 +57,15 @@ def test_mart_has_37_columns_and_crew_fan_out(spark, sf001):
     curve_rows = age.groupBy("gh_name", "batch_id").count().withColumnRenamed("count", "m")
     expected = crews.join(curve_rows, ["gh_name", "batch_id"]).agg(F.sum("m")).first()[0]
     assert mart.count() == expected
+
+
+def test_rollup_latest_only_never_doubles_harvest(spark, sf01):
+    from hortiflow.plans import status
+    st = Staging(spark, sf01)
+    statuses = status.status_load(st.gh_status, st.batch_stage).filter(F.col("outcome") == "passed")
+    totals = jobs._batch_totals(st)
+    every = {(r.gh_name, r.batch_id): r.bruto_kg for r in allocation.open_batch_rollup(statuses, totals).collect()}
+    latest = {(r.gh_name, r.batch_id): r.bruto_kg
+              for r in allocation.open_batch_rollup(statuses, totals, latest_only=True).collect()}
+    assert every.keys() == latest.keys()
+    assert all(latest[k] <= every[k] + 1e-9 for k in every)
