@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # Load time stamped on rows when a caller gives none; fixed so reruns compare equal.
 DEFAULT_LOAD_TIME = _dt.datetime(2025, 12, 31, 18, 0, 0)
-# Reference day for ages and open/closed tests when a caller gives none.
+# Day at which ages are measured and batches count as closed when a caller gives none.
 DEFAULT_AS_OF = _dt.date(2025, 12, 31)
 
 
