@@ -223,6 +223,9 @@ def attributed_totals(inbound: DataFrame, skus: DataFrame, batches: DataFrame, y
         F.col("batch_start_date").alias("__b_start"), F.col("batch_end_date").alias("__b_end"))
     joined = point_in_interval_join(w, spans, [("gh_name", "__b_gh"), ("variety", "__b_variety")],
                                     "date", "__b_start", "__b_end")
+    # Every later grouping (per weighing, per SKU total, per total weight) contains
+    # (date, batch_id, gh_name): one hash partitioning on those keys serves them all.
+    joined = joined.repartition("date", "batch_id", "gh_name")
     one_each = (joined.groupBy("date", "batch_id", "gh_name", "sku_name", "bruto_kg")
                       .agg(F.min("variety").alias("variety")))
     return (one_each.groupBy("date", "gh_name", "sku_name", "batch_id", "variety")
