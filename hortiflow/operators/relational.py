@@ -49,8 +49,23 @@ def dedupe_keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column
 
 def dedupe_drop_all(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Remove every row whose key (null keys equal) occurs on more than one row."""
-    w = Window.partitionBy(*keys)
-    return df.withColumn("__n", F.count(F.lit(1)).over(w)).filter("__n = 1").drop("__n")
+    return with_group_count(df, keys, "__n").filter("__n = 1").drop("__n")
+
+
+def with_group_count(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Add ``name``: the number of rows sharing the key (null keys equal), on every row.
+
+    Unlike a window count, the counts are aggregated before the shuffle (a huge
+    group of identical copies collapses to one row per task), and the join back
+    is an equi-join whose skewed partitions adaptive execution can split.
+    """
+    aliases = [f"__g{i}" for i in range(len(keys))]
+    counts = df.groupBy(*[F.col(k).alias(a) for k, a in zip(keys, aliases)]).agg(F.count(F.lit(1)).alias(name))
+    cond = None
+    for k, a in zip(keys, aliases):
+        part = F.col(k).eqNullSafe(F.col(a))
+        cond = part if cond is None else cond & part
+    return df.join(counts, cond, "left").drop(*aliases)
 
 
 def count_over(keys: Sequence[str]) -> Column:

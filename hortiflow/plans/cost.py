@@ -12,7 +12,7 @@ from hortiflow.functions.dates import month_text, stamp
 from hortiflow.functions.text import blank_to_null
 from hortiflow.operators import quality as Q
 from hortiflow.operators.merge import merge_upsert
-from hortiflow.operators.relational import bounded_broadcast, count_over, top_n_per_group
+from hortiflow.operators.relational import bounded_broadcast, top_n_per_group, with_group_count
 from hortiflow.plans.common import DEFAULT_LOAD_TIME
 from hortiflow.sources.schemas import COGS_USAGE
 
@@ -26,7 +26,8 @@ def usage_load(stg: DataFrame, load_time: _dt.datetime = DEFAULT_LOAD_TIME) -> D
     missing = F.col("usage_id").isNull() | F.col("quantity_used").isNull()
     df = df.withColumns({"loading_datetime": stamp(load_time), "__missing": missing})
     # Passed rows only share (id, quantity) with other passed rows: both parts non-null.
-    dup = F.when(~F.col("__missing"), (count_over(["usage_id", "quantity_used"]) > 1).cast("int"))
+    df = with_group_count(df, ["usage_id", "quantity_used"], "__copies")
+    dup = F.when(~F.col("__missing"), (F.col("__copies") > 1).cast("int"))
     return df.select(
         F.when(F.col("__missing"), F.lit("error")).otherwise(F.lit("passed")).alias("outcome"),
         *USAGE_COLUMNS, "loading_datetime",

@@ -12,7 +12,7 @@ from hortiflow.functions.dates import stamp
 from hortiflow.functions.numbers import safe_ratio
 from hortiflow.operators import quality as Q
 from hortiflow.operators.merge import merge_update_insert
-from hortiflow.operators.relational import count_over, with_key_presence
+from hortiflow.operators.relational import with_group_count, with_key_presence
 from hortiflow.plans.common import DEFAULT_LOAD_TIME
 
 REQUIRED = ("tanggal_proses", "tanggal_panen", "gh_actual", "bruto_kg")
@@ -30,7 +30,8 @@ def packing_load(stg: DataFrame, skus: DataFrame, greenhouses: DataFrame,
     ``skus`` and ``greenhouses`` are the checked (passed) master rows; a null
     key fails its check unless the master itself holds a null.
     """
-    df = stg.withColumn("duplicate_flag", (count_over(list(REPEAT_KEY)) > 1).cast("int"))
+    df = with_group_count(stg, list(REPEAT_KEY), "__copies")
+    df = df.withColumn("duplicate_flag", (F.col("__copies") > 1).cast("int")).drop("__copies")
     # Harvest dates per processing day: a pre-aggregated, one-row-per-day lookup joined back,
     # so a busy day never gathers its rows into one task. Its size is only known once it is
     # computed, so the join strategy is left to adaptive execution (broadcast when small).
