@@ -356,3 +356,13 @@ def merge_into_table(spark, target_path: str, totals: DataFrame) -> str:
 
     return sinks.merge_to_new_copy(spark, target_path, totals, list(TOTAL_KEYS),
                                    ["bruto_kg", "harvest_variant_name", "loading_datetime"], "harvest")
+
+
+def merge_into_months(spark, target_path: str, totals: DataFrame) -> list:
+    """Merge checked daily totals into a harvest table partitioned by ``month`` (first day of the
+    date's month), rewriting only the months the totals touch. Returns those months."""
+    from hortiflow.sources import sinks
+
+    return sinks.merge_touched_partitions(spark, target_path, totals.withColumn("month", F.trunc("date", "month")),
+                                          list(TOTAL_KEYS), ["bruto_kg", "harvest_variant_name", "loading_datetime"],
+                                          "month")

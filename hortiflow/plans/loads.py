@@ -23,8 +23,10 @@ from hortiflow.sources import sinks
 @dataclass(frozen=True)
 class LoadModes:
     """How a load writes: ``passed`` and ``error`` are one of 'truncate' (keep the table's
-    schema), 'overwrite', 'append', 'merge', 'skip_empty_truncate' or 'skip_empty_overwrite'
-    (an empty result leaves the table untouched), or None for no table."""
+    schema), 'overwrite', 'append', 'merge' (merged table written as a new copy),
+    'merge_months' (only the months the new rows touch are rewritten; the key must hold the
+    date), 'skip_empty_truncate' or 'skip_empty_overwrite' (an empty result leaves the table
+    untouched), or None for no table."""
 
     passed: str | None
     error: str | None
@@ -47,12 +49,13 @@ MODES = {
     "crew_history_load": LoadModes("truncate", "append", "crew_history"),
     "status_load": LoadModes("overwrite", "append", "gh_status"),
     "farmer_group_load": LoadModes("append", "overwrite"),
-    "harvest_daily_upsert": LoadModes("merge", "append", "daily_inbound", harvest.TOTAL_KEYS, HARVEST_UPDATE,
-                                      "harvest"),
+    "harvest_daily_upsert": LoadModes("merge_months", "append", "daily_inbound", harvest.TOTAL_KEYS,
+                                      HARVEST_UPDATE, "harvest"),
     "harvest_backfill_drop_all": LoadModes("append", "append"),
     "harvest_backfill_keep_first": LoadModes("append", "append"),
     "harvest_rebuild": LoadModes("overwrite", "append", None, (), None, "harvest"),
-    "harvest_attributed": LoadModes("merge", "append", None, harvest.TOTAL_KEYS, HARVEST_UPDATE, "harvest"),
+    "harvest_attributed": LoadModes("merge_months", "append", None, harvest.TOTAL_KEYS, HARVEST_UPDATE,
+                                    "harvest"),
     "harvest_attributed_append": LoadModes("append", "append"),
     "inbound_surrogate_check": LoadModes("overwrite", "append"),
     "packing_house_load": LoadModes("skip_empty_overwrite", "overwrite"),
@@ -72,6 +75,13 @@ def _write(spark: SparkSession, df: DataFrame, path: str, mode: str, modes: Load
             sinks.truncate_load(spark, df, path)
     elif mode == "skip_empty_overwrite":
         sinks.skip_empty(df, path, "overwrite")
+    elif mode == "merge_months":
+        from hortiflow.sources.sinks import merge_touched_partitions
+
+        months = df.withColumn("month", F.trunc("date", "month"))
+        merge_touched_partitions(spark, path, months, list(modes.merge_keys),
+                                 None if modes.merge_update is None else list(modes.merge_update), "month")
+        return path
     elif mode == "merge":
         try:
             spark.read.parquet(path).schema

@@ -66,19 +66,18 @@ def test_publish_truncate_keeps_schema_and_skip_empty_leaves_table(spark):
 def test_harvest_merge_publish_is_rerunnable(spark):
     t = dt.datetime(2024, 5, 2, 8, 0)
     rows = [(1, "2024-05-01", "B1", "GH1", "Tomato A", "made-up harvester", 10.0, t),
-            (2, "2024-05-02", "B2", "GH2", "Chili B", "made-up harvester", 4.0, t)]
+            (2, "2024-06-02", "B2", "GH2", "Chili B", "made-up harvester", 4.0, t)]
     flagged = harvest.harvest_daily(_weighings(spark, rows), *_dims(spark), load_time=T0)
     target, errors = fresh_path(spark, "harvest"), fresh_path(spark, "harvest-errors")
-    first = loads.publish(spark, "harvest_daily_upsert", flagged, target, errors, T0)
+    loads.publish(spark, "harvest_daily_upsert", flagged, target, errors, T0)
     later = rows + [(3, "2024-05-01", "B1", "GH1", "Tomato A", "made-up harvester", 2.0, t)]
     flagged2 = harvest.harvest_daily(_weighings(spark, later), *_dims(spark), load_time=T0)
-    second = loads.publish(spark, "harvest_daily_upsert", flagged2, first["passed"], errors, T0)
-    third = loads.publish(spark, "harvest_daily_upsert", flagged2, second["passed"], errors, T0)
-    a = sorted(tuple(r) for r in spark.read.parquet(second["passed"]).collect())
-    b = sorted(tuple(r) for r in spark.read.parquet(third["passed"]).collect())
+    loads.publish(spark, "harvest_daily_upsert", flagged2, target, errors, T0)
+    a = sorted(tuple(r) for r in spark.read.parquet(target).collect())
+    loads.publish(spark, "harvest_daily_upsert", flagged2, target, errors, T0)
+    b = sorted(tuple(r) for r in spark.read.parquet(target).collect())
     assert a == b and len(a) == 2
-    assert {r.bruto_kg for r in spark.read.parquet(second["passed"]).collect()} == {12.0, 4.0}
-    assert spark.read.parquet(first["passed"]).count() == 2  # the earlier copy is untouched
+    assert {r.bruto_kg for r in spark.read.parquet(target).collect()} == {12.0, 4.0}
 
 
 def test_cost_merge_raises_when_corrections_collide(spark):
@@ -155,3 +154,26 @@ def test_partitioned_export_replaces_only_written_months(spark):
                             ["year", "month"])
     back = sorted((r.date, r.v) for r in spark.read.schema(schema).parquet(path).collect())
     assert back == [(dt.date(2024, 1, 5), 1.0), (dt.date(2024, 2, 6), 3.0)]
+
+
+def test_month_merge_equals_full_merge_and_keeps_other_months(spark):
+    from hortiflow.operators.merge import merge_upsert
+    schema = "date DATE, batch_id STRING, gh_name STRING, bruto_kg DOUBLE, harvest_variant_name STRING, " \
+             "loading_datetime TIMESTAMP_NTZ"
+    t1, t2 = dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 2)
+    target = spark.createDataFrame([(dt.date(2024, 1, 3), "B1", "GH1", 1.0, "A", t1),
+                                    (dt.date(2024, 2, 3), "B1", "GH1", 2.0, "A", t1),
+                                    (dt.date(2024, 3, 3), "B2", "GH2", 3.0, "C", t1)], schema)
+    source = spark.createDataFrame([(dt.date(2024, 2, 3), "B1", "GH1", 5.0, "B", t2),
+                                    (dt.date(2024, 2, 4), "B1", "GH1", 6.0, "B", t2)], schema)
+    path = fresh_path(spark, "harvest-months")
+    assert harvest.merge_into_months(spark, path, target) != []
+    march_files = sorted(os.listdir(os.path.join(local_path(path), "month=2024-03-01")))
+    touched = harvest.merge_into_months(spark, path, source)
+    assert touched == [dt.date(2024, 2, 1)]
+    harvest.merge_into_months(spark, path, source)  # a rerun changes nothing
+    got = sorted(tuple(r) for r in spark.read.parquet(path).drop("month").collect())
+    want = sorted(tuple(r) for r in merge_upsert(target, source, list(harvest.TOTAL_KEYS),
+                                                 ["bruto_kg", "harvest_variant_name", "loading_datetime"]).collect())
+    assert got == want
+    assert sorted(os.listdir(os.path.join(local_path(path), "month=2024-03-01"))) == march_files
