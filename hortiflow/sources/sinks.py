@@ -51,9 +51,16 @@ def skip_empty(df: DataFrame, path: str, mode: str = "overwrite") -> bool:
     return True
 
 
-def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
-    """Replace only the partitions present in ``df``; other partitions keep their files."""
-    (df.repartition(*partition_cols).write.mode("overwrite")
+def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], files_per_partition: int = 1) -> None:
+    """Replace only the partitions present in ``df``; other partitions keep their files.
+
+    Each partition is written by ``files_per_partition`` tasks, chosen by a hash
+    of the row, so a large partition is not written by one task and a replayed
+    write produces the same files.
+    """
+    spread = [F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))] \
+        if files_per_partition > 1 else []
+    (df.repartition(*partition_cols, *spread).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_cols).parquet(path))
 

@@ -48,7 +48,7 @@ from hortiflow.functions.numbers import is_missing
 from hortiflow.plans.audit import weighing_key_flags, weighing_key_sets, weighing_rules
 from hortiflow.plans import harvest
 from hortiflow.plans.common import DEFAULT_LOAD_TIME
-from hortiflow.sources import schemas
+from hortiflow.sources import schemas, sinks
 
 LEDGER_SCHEMA = ("date DATE, batch_id STRING, gh_name STRING, bruto_kg DOUBLE, "
                  "first STRUCT<ingest_seq: BIGINT, harvest_variant_name: STRING>, part DATE")
@@ -87,10 +87,13 @@ def _read_partitions(spark: SparkSession, path: str, schema: str, parts: list) -
     return existing.filter(F.col("part").isin(parts))
 
 
+# Tasks (and files) per replaced partition: a month of a large ledger is written in parallel.
+FILES_PER_PARTITION = 4
+
+
 def _replace_partitions(df: DataFrame, path: str) -> None:
-    """Replace exactly the partitions present in ``df``, one file per partition."""
-    (df.repartition("part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("part").parquet(path))
+    """Replace exactly the partitions present in ``df``."""
+    sinks.write_partitioned(df, path, ["part"], FILES_PER_PARTITION)
 
 
 class HarvestUpsert:
