@@ -482,3 +482,10 @@ def batch_yield_forecast(spark: SparkSession, base: str) -> DataFrame:
     """Next-30-day harvest forecast for each open batch."""
     st = Staging(spark, base)
     return forecast.yield_forecast(_rollup(st), _harvest(st), st.yield_curve)
+
+
+def monthly_harvest_by_current_sku(spark: SparkSession, base: str) -> DataFrame:
+    """Checked kilograms per month under each SKU's current code (replacement chains followed)."""
+    st = Staging(spark, base)
+    return analytics.monthly_harvest_by_current_sku(_harvest(st), st.sku_master,
+                                                    masters.sku_code_resolution(st.sku_master))

@@ -210,3 +210,22 @@ def overlapping_batch_groups(spans: DataFrame, pairs: DataFrame) -> DataFrame:
     cond = (F.col("gh_name").eqNullSafe(F.col("s_gh")) & F.col("vegetable_variety").eqNullSafe(F.col("s_variety"))
             & (F.col("group_id") == F.col("s_group")))
     return labels.join(sizes, cond).select("gh_name", "vegetable_variety", "batch_id", "group_id", "group_size")
+
+
+def monthly_harvest_by_current_sku(harvest: DataFrame, skus: DataFrame, resolution: DataFrame) -> DataFrame:
+    """Checked kilograms per month under each SKU's current code.
+
+    A total's code is the ``sku_code`` of the lowest-``ingest_seq`` SKU row with
+    its variant name; the replacement chains then map it to its final code.
+    Codes caught in a replacement cycle stay under their own code; totals with
+    no SKU row fall under a null code.
+    """
+    code = bounded_broadcast(first_by_seq(skus, "sku_variant_name", "sku_code", "sku_code"), bound=skus)
+    final = bounded_broadcast(resolution.select(F.col("sku_code").alias("__r_code"), "final_code", "in_cycle"),
+                              bound=skus)
+    rows = (harvest.join(code, F.col("harvest_variant_name") == F.col("__sku_code_key"), "left")
+                   .join(final, F.col("sku_code") == F.col("__r_code"), "left"))
+    current = F.when(F.col("in_cycle"), F.col("sku_code")).otherwise(F.coalesce("final_code", "sku_code"))
+    return (rows.groupBy(month_text("date").alias("month"), current.alias("current_sku_code"))
+                .agg(F.sum("bruto_kg").alias("bruto_kg"), F.count(F.lit(1)).alias("totals"),
+                     F.countDistinct("sku_code").alias("codes_merged")))
