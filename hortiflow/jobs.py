@@ -489,3 +489,10 @@ def monthly_harvest_by_current_sku(spark: SparkSession, base: str) -> DataFrame:
     st = Staging(spark, base)
     return analytics.monthly_harvest_by_current_sku(_harvest(st), st.sku_master,
                                                     masters.sku_code_resolution(st.sku_master))
+
+
+def harvest_by_growth_stage(spark: SparkSession, base: str) -> DataFrame:
+    """Checked kilograms per month credited to the batch's growth stage on the harvest day."""
+    st = Staging(spark, base)
+    statuses = status.status_load(st.gh_status, st.batch_stage).filter(F.col("outcome") == "passed")
+    return analytics.harvest_by_growth_stage(_harvest(st), statuses)

@@ -229,3 +229,17 @@ def monthly_harvest_by_current_sku(harvest: DataFrame, skus: DataFrame, resoluti
     return (rows.groupBy(month_text("date").alias("month"), current.alias("current_sku_code"))
                 .agg(F.sum("bruto_kg").alias("bruto_kg"), F.count(F.lit(1)).alias("totals"),
                      F.countDistinct("sku_code").alias("codes_merged")))
+
+
+def harvest_by_growth_stage(harvest: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Checked kilograms per month and growth stage: each total is credited to every status period
+    of its batch and greenhouse (start to end date, inclusive) that holds its day; totals outside
+    every period fall under a null stage."""
+    periods = statuses.filter(F.col("start_date").isNotNull()).select(
+        F.col("batch_id").alias("__s_batch"), F.col("gh_name").alias("__s_gh"), F.col("status").alias("stage"),
+        F.col("start_date").alias("__s_from"), F.col("end_date").alias("__s_to"))
+    credited = point_in_interval_join(harvest, periods, [("batch_id", "__s_batch"), ("gh_name", "__s_gh")],
+                                      "date", "__s_from", "__s_to")
+    return (credited.groupBy(month_text("date").alias("month"), "stage")
+                    .agg(F.sum("bruto_kg").alias("bruto_kg"), F.count(F.lit(1)).alias("totals"),
+                         F.countDistinct("batch_id").alias("batches")))
