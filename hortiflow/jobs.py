@@ -496,3 +496,9 @@ def harvest_by_growth_stage(spark: SparkSession, base: str) -> DataFrame:
     st = Staging(spark, base)
     statuses = status.status_load(st.gh_status, st.batch_stage).filter(F.col("outcome") == "passed")
     return analytics.harvest_by_growth_stage(_harvest(st), statuses)
+
+
+def water_tank_monthly_harvest(spark: SparkSession, base: str) -> DataFrame:
+    """Checked kilograms per month and water tank, for irrigation planning."""
+    st = Staging(spark, base)
+    return analytics.water_tank_monthly_harvest(_harvest(st), _checked_greenhouses(st))

@@ -243,3 +243,23 @@ def harvest_by_growth_stage(harvest: DataFrame, statuses: DataFrame) -> DataFram
     return (credited.groupBy(month_text("date").alias("month"), "stage")
                     .agg(F.sum("bruto_kg").alias("bruto_kg"), F.count(F.lit(1)).alias("totals"),
                          F.countDistinct("batch_id").alias("batches")))
+
+
+def water_tank_monthly_harvest(harvest: DataFrame, greenhouses: DataFrame) -> DataFrame:
+    """Checked kilograms per month and water tank, with the tank's greenhouses and floor area.
+
+    Greenhouses are the checked rows with a code; a tank's area and greenhouse
+    count cover all its greenhouses, harvesting or not. Totals of greenhouses
+    without a tank fall under a null tank.
+    """
+    gh = greenhouses.filter(F.col("gh_code").isNotNull()).select(
+        F.col("gh_code").alias("__t_code"), F.col("tandon_name").alias("tank"), "area_sqm")
+    per_tank = gh.groupBy(F.col("tank").alias("__t_tank")).agg(
+        F.count(F.lit(1)).alias("greenhouses"), F.sum("area_sqm").alias("tank_area_sqm"))
+    kg = (harvest.join(bounded_broadcast(gh.drop("area_sqm"), bound=greenhouses),
+                       F.col("gh_name") == F.col("__t_code"))
+                 .groupBy(month_text("date").alias("month"), "tank")
+                 .agg(F.sum("bruto_kg").alias("bruto_kg"), F.countDistinct("gh_name").alias("harvesting_greenhouses")))
+    out = kg.join(bounded_broadcast(per_tank, bound=greenhouses), F.col("tank").eqNullSafe(F.col("__t_tank")), "left")
+    return out.select("month", "tank", "bruto_kg", "harvesting_greenhouses", "greenhouses", "tank_area_sqm",
+                      safe_ratio("bruto_kg", "tank_area_sqm").alias("kg_per_sqm"))
