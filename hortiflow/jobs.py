@@ -8,14 +8,11 @@ is reproducible; callers that schedule real loads call the plan functions in
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hortiflow.plans import (allocation, analytics, audit, cost, forecast, harvest, masters, packing, refresh, status,
                              weighings)
-from hortiflow.plans.common import DEFAULT_LOAD_TIME
 from hortiflow.session import fresh_path
 from hortiflow.sources import files, schemas, sinks
 from hortiflow.sources.tables import Staging
