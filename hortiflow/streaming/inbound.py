@@ -219,6 +219,17 @@ DAILY_STATE = StructType([
 ])
 
 
+def _day_row(gh_name, day, weighings: int, kg: float | None, late: int) -> pd.DataFrame:
+    """One output row with fixed dtypes (a missing weight is NaN, which arrives in Spark as null)."""
+    return pd.DataFrame({
+        "gh_name": pd.Series([gh_name], dtype=object),
+        "date": pd.Series([day], dtype=object),
+        "weighings": pd.Series([weighings], dtype="int64"),
+        "bruto_kg": pd.Series([float("nan") if kg is None else kg], dtype="float64"),
+        "dropped_late": pd.Series([late], dtype="int64"),
+    })
+
+
 def _day_totals(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Per (greenhouse, day): accumulate on-time weighings until the deadline passes, then emit once.
 
@@ -229,8 +240,7 @@ def _day_totals(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
     if state.hasTimedOut:
         weighings, kg, has_kg, late = state.get
         state.remove()
-        yield pd.DataFrame([{"gh_name": gh_name, "date": day, "weighings": weighings,
-                             "bruto_kg": kg if has_kg else None, "dropped_late": late}])
+        yield _day_row(gh_name, day, weighings, kg if has_kg else None, late)
         return
     weighings, kg, has_kg, late = state.get if state.exists else (0, 0.0, False, 0)
     deadline_ms = None
@@ -244,16 +254,14 @@ def _day_totals(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
         deadline_ms = int(pdf["deadline_ms"].iloc[0])
     if not state.exists and weighings == 0:
         # Only late entries for a day that is already closed (or never opened): a correction row.
-        yield pd.DataFrame([{"gh_name": gh_name, "date": day, "weighings": 0, "bruto_kg": None,
-                             "dropped_late": late}])
+        yield _day_row(gh_name, day, 0, None, late)
         return
     state.update((weighings, kg, has_kg, late))
     if deadline_ms is not None and deadline_ms > state.getCurrentWatermarkMs():
         state.setTimeoutTimestamp(deadline_ms)
     else:
         state.remove()
-        yield pd.DataFrame([{"gh_name": gh_name, "date": day, "weighings": weighings,
-                             "bruto_kg": kg if has_kg else None, "dropped_late": late}])
+        yield _day_row(gh_name, day, weighings, kg if has_kg else None, late)
 
 
 def start_daily_totals(spark: SparkSession, landing: str, out: str, checkpoint: str, lateness_days: int = 3,
