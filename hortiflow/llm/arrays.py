@@ -16,8 +16,13 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 import zstandard
 from pyarrow import fs
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hortiflow.session import fresh_path
 
 HELD = 4_000_000
 
@@ -159,3 +164,30 @@ class RowTable:
             if len(at) and file:
                 out[at] = map_array(file).reshape(-1, self.columns)[rows[at] - k * self.width]
         return out
+
+
+def store_keys(frame: DataFrame, column: str, parts: int) -> SortedTable:
+    """Write the distinct values of a 64-bit integer column as a table that tasks can look keys up in."""
+    folder = fresh_path(frame.sparkSession, "keys")
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = KeyCounts()
+        for batch in batches:
+            for counted in held.add(batch.column(0).to_numpy().view(np.uint64)):
+                yield _block_rows(by_range(counted[0], parts))
+        for counted in held.rest():
+            yield _block_rows(by_range(counted[0], parts))
+
+    def store(group: pa.Table) -> pa.Table:
+        keys, _ = count_sorted(np.concatenate([unpack(b)[0] for b in group["block"].to_pylist()]))
+        return pa.table({"part": pa.array([group["part"][0].as_py()], pa.int32()), "n": [len(keys)], "file": [write_array(folder, keys)]})
+
+    files = {r["part"]: r for r in frame.select(F.col(column).cast("bigint")).dropna().mapInArrow(blocks, "part int, block binary")
+             .groupBy("part").applyInArrow(store, "part int, n bigint, file string").collect()}
+    firsts = np.cumsum([0, *(files[k]["n"] if k in files else 0 for k in range(parts))]).tolist()
+    return SortedTable([files[k]["file"] if k in files else None for k in range(parts)], firsts=firsts)
+
+
+def _block_rows(blocks: Iterator[tuple[int, bytes]]) -> pa.RecordBatch:
+    part, block = zip(*blocks)
+    return pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), pa.array(block, pa.binary())], ["part", "block"])

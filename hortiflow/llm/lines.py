@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hortiflow.llm.frames import pieces, with_text_columns, without
-from hortiflow.llm.tokens import WHITE_SPACE, hash_spans, ngrams, separators, slices, text_buffers, word_spans
+from hortiflow.llm.tokens import WHITE_SPACE, byte_values, hash_spans, ngrams, separators, slices, text_buffers, word_spans
 
 BREAK = separators((0x0A, 0x0A))
 MARKS = "array<struct<mark:bigint,runs:array<struct<at:int,n:int,run:bigint>>>>"
@@ -31,7 +31,7 @@ def fingerprints(texts: pa.Array, run: int, long_line: int) -> list[list[dict]]:
         bounds = offsets[row:last + 1]
         own = data[bounds[0]:bounds[-1]]
         starts, stops, first = filled_lines(data, bounds)
-        lines = hash_spans(own, starts, stops)
+        lines = hash_spans(byte_values(own), starts, stops)
         words, _, _ = word_spans(data, bounds, WHITE_SPACE)
         doc = np.repeat(np.arange(row, last), np.diff(first))
         long = np.flatnonzero(np.searchsorted(words, stops) - np.searchsorted(words, starts) >= long_line)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hortiflow.llm import archive, contamination, language_model, lines, quality, sharding
+from hortiflow.llm import archive, contamination, language_model, licenses, lines, near_duplicates, pieces, quality, search, sharding
 from hortiflow.session import fresh_path
 
 
@@ -56,3 +58,28 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     n_hit = F.aggregate("hits", F.lit(0).cast("bigint"), lambda n, x: n + x["last"] - x["first"] + 1)
     return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("items") > 0).alias("contaminated"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least four fifths of their four-word shingles."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return near_duplicates.group_documents(docs, keep_text=False).select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def sentence_pieces(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """Piece ids of each document and whether they decode to its text; ``model`` defaults to the merge model in TOKENIZER_DIR."""
+    table = pieces.read_model(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoded = pieces.encode(_table(spark, folder, "documents").select("doc_id", "text"), table)
+    same = F.col("decoded") == F.coalesce("text", F.lit(""))
+    return pieces.decode(encoded, table).select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), same.alias("round_trip"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents most like each fiftieth one."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return search.similar_documents(docs, docs.where("doc_id % 50 = 0"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices in each document."""
+    return licenses.find_licenses(_table(spark, folder, "documents").select("doc_id", "text")).drop("text")

@@ -106,14 +106,19 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, separator: np.ndarray) ->
 def hash_words(data: np.ndarray, offsets: np.ndarray, separator: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and for each text the index of its first word (one more at the end)."""
     starts, stops, first = word_spans(data, offsets, separator)
-    return hash_spans(data[offsets[0]:offsets[-1]], starts, stops), first
+    return hash_spans(byte_values(data[offsets[0]:offsets[-1]]), starts, stops), first
 
 
-def hash_spans(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """Hashes of the stretches of ``data`` from ``starts`` up to ``stops``."""
-    powers, inverses = _powers(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_VALUES[data] * powers[:len(data)], out=sums[1:])
+def byte_values(data: np.ndarray) -> np.ndarray:
+    """A 64-bit value for each byte, the same for A to Z as for a to z."""
+    return _VALUES[data]
+
+
+def hash_spans(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Hashes of the stretches of 64-bit ``values`` from ``starts`` up to ``stops``."""
+    powers, inverses = _powers(len(values) + 1)
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers[:len(values)], out=sums[1:])
     return mix((sums[stops] - sums[starts]) * inverses[starts])
 
 
