@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
-PIECE_BYTES = 16 << 20
+PIECE_BYTES = 4 << 20
 
 
 def without(frame: DataFrame, names: list[str]) -> DataFrame:

@@ -5,12 +5,14 @@ function; symbols of two sets agree with the probability of their similarity. Si
 that differ in fewer than ``2 * CHUNKS`` symbols have a chunk with at most one difference.
 Leaving out each symbol of each chunk in turn enumerates these differences, so all such
 pairs share a key. Beyond that distance pairs are still found by chance: of pairs with a
-similarity of 0.8, all but one in ten million meet.
-
-Equal sets count as one. In a group that shares a key, every set is compared with the
-group's first set; then only sets that are still apart are compared with each other. So
-large groups of copies take a number of comparisons in proportion to their size. All
-comparisons use the full sets.
+similarity of 0.8, all but one in ten million meet. Pairs that meet are compared unless
+more than ``MOST_DIFFERING`` symbols differ in their low bits, which is as rare for them.
+
+Equal sets count as one. In a group that shares a key, every set is compared with a pivot,
+a few times over; then only sets that are still apart are compared with each other, and of
+those only pairs whose distances to each pivot differ by less than the allowed distance
+(the triangle inequality rules out the others). So large groups of copies take a number of
+comparisons in proportion to their size. All comparisons use the full sets.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hortiflow.llm.arrays import run_starts, store_keys
@@ -29,6 +31,8 @@ from hortiflow.operators.graph import min_label_components
 from hortiflow.session import fresh_path
 
 CHUNKS, WIDTH = 12, 5
+PIVOTS = 3
+MOST_DIFFERING = 30
 _FACTORS = (mix(np.arange(CHUNKS * WIDTH, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _PLACES = mix(np.arange(1, CHUNKS * WIDTH + 1, dtype=np.uint64) << np.uint64(32))
 
@@ -61,6 +65,12 @@ def chunk_keys(signatures: np.ndarray) -> np.ndarray:
     return mix(symbols.sum(axis=2, dtype=np.uint64)[:, :, None] - symbols).reshape(len(signatures), -1)
 
 
+def low_bits(signatures: np.ndarray) -> np.ndarray:
+    """Four numbers per signature that hold the lowest four bits of 15 symbols each."""
+    symbols = (signatures & np.uint32(15)).astype(np.uint64).reshape(len(signatures), 4, -1)
+    return (symbols << np.arange(0, 60, 4, dtype=np.uint64)).sum(axis=2, dtype=np.uint64)
+
+
 def sign(docs: DataFrame, size: int = 4, text: str = "text") -> DataFrame:
     """Add ``n_shingles`` and ``set_hash`` (null for texts without words) to ``docs``."""
     def work(texts: pa.Array) -> list:
@@ -74,7 +84,7 @@ def sign(docs: DataFrame, size: int = 4, text: str = "text") -> DataFrame:
 
 
 def _chunks(docs: DataFrame, size: int) -> DataFrame:
-    """(set_hash, n, keys) of each set, at least once in each task."""
+    """(set_hash, n, low, keys) of each set, at least once in each task: its hash, size, low signature bits and chunk keys."""
     def run(batches):
         seen: set[int] = set()
         for whole in batches:
@@ -89,12 +99,11 @@ def _chunks(docs: DataFrame, size: int) -> DataFrame:
                 if len(seen) > 1_000_000:
                     seen.clear()
                 if names:
-                    keys = pa.array(chunk_keys(np.stack(signatures)).reshape(-1).view(np.int64))
-                    offsets = pa.array(np.arange(len(names) + 1, dtype=np.int32) * len(_FACTORS))
-                    yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(counts, pa.int64()), pa.ListArray.from_arrays(offsets, keys)],
-                                                     ["set_hash", "n", "keys"])
+                    own = np.stack(signatures)
+                    rows = (pa.FixedSizeListArray.from_arrays(pa.array(x.reshape(-1).view(np.int64)), x.shape[1]).cast(pa.list_(pa.int64())) for x in (low_bits(own), chunk_keys(own)))
+                    yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(counts, pa.int64()), *rows], ["set_hash", "n", "low", "keys"])
 
-    return docs.mapInArrow(run, "set_hash bigint, n bigint, keys array<bigint>")
+    return docs.mapInArrow(run, "set_hash bigint, n bigint, low array<bigint>, keys array<bigint>")
 
 
 def _full_sets(docs: DataFrame, wanted, size: int) -> DataFrame:
@@ -118,21 +127,48 @@ def _full_sets(docs: DataFrame, wanted, size: int) -> DataFrame:
     return docs.mapInArrow(run, "node bigint, shingles binary").groupBy("node").agg(F.first("shingles").alias("shingles"))
 
 
-def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (src, dst) whose full sets are similar enough."""
+def _distances(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Compare the full sets of pairs (src, dst): whether they are linked, and their Jaccard distance."""
     def run(batches):
         for whole in batches:
             for batch in pieces(whole):
-                linked = []
-                for a, b in zip(batch.column("a"), batch.column("b")):
+                common, total = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
+                for k, (a, b) in enumerate(zip(batch.column("a"), batch.column("b"))):
                     both = np.sort(np.concatenate([np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)]))
-                    common = int(np.count_nonzero(both[1:] == both[:-1]))
-                    linked.append(100 * common >= percent * (len(both) - common))
-                yield batch.select(["src", "dst"]).filter(pa.array(linked, pa.bool_()))
+                    common[k] = np.count_nonzero(both[1:] == both[:-1])
+                    total[k] = len(both) - common[k]
+                yield pa.RecordBatch.from_arrays([batch.column("src"), batch.column("dst"), pa.array(100 * common >= percent * total), pa.array(1 - common / total)],
+                                                 ["src", "dst", "linked", "distance"])
 
     joined = (pairs.join(sets.select(F.col("node").alias("src"), F.col("shingles").alias("a")), "src")
               .join(sets.select(F.col("node").alias("dst"), F.col("shingles").alias("b")), "dst"))
-    return joined.select("src", "dst", "a", "b").mapInArrow(run, "src bigint, dst bigint")
+    return joined.select("src", "dst", "a", "b").mapInArrow(run, "src bigint, dst bigint, linked boolean, distance double")
+
+
+def _may_link(one: str, other: str, percent: int) -> Column:
+    """Whether two sets may be linked, by their sizes and by how many symbols of their signatures differ in the lowest four bits."""
+    n, m = F.col(f"{one}n"), F.col(f"{other}n")
+    differing = F.lit(0)
+    for k in range(4):
+        bits = F.col(f"{one}low_{k}").bitwiseXOR(F.col(f"{other}low_{k}"))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
+        differing += F.bit_count(bits.bitwiseAND(0x1111111111111111))
+    return (n * 100 >= m * percent) & (m * 100 >= n * percent) & (differing <= MOST_DIFFERING)
+
+
+def _merge(labels: DataFrame | None, links: DataFrame) -> DataFrame:
+    """(node, label) once ``links`` connect what ``labels`` keeps apart; nodes without a label are their own."""
+    if labels is not None:
+        for end in ("src", "dst"):
+            links = links.join(labels.select(F.col("node").alias(end), "label"), end, "left").withColumn(end, F.coalesce("label", end)).drop("label")
+        links = links.where("src != dst").distinct()
+    nodes = links.select(F.col("src").alias("node")).union(links.select("dst"))
+    joined = min_label_components(nodes, links, [], "node").withColumnRenamed("group_id", "label")
+    if labels is None:
+        return joined
+    moved = labels.join(joined.select(F.col("node").alias("label"), F.col("label").alias("to")), "label", "left").select("node", F.coalesce("to", "label").alias("label"))
+    return moved.union(joined.join(labels, "node", "left_anti").select("node", "label"))
 
 
 def link_sets(texts: DataFrame, size: int = 4, percent: int = 80) -> DataFrame:
@@ -148,33 +184,38 @@ def link_sets(texts: DataFrame, size: int = 4, percent: int = 80) -> DataFrame:
         frame.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    keys = (_chunks(texts, size).groupBy("set_hash").agg(F.first("n").alias("n"), F.first("keys").alias("keys"))
-            .select(F.col("set_hash").alias("node"), "n", F.explode("keys").alias("key")))
-    shared = keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last").select("key", "first")
-    buckets = stored(keys.join(shared, "key"), "buckets")
+    signed = stored(_chunks(texts, size).groupBy("set_hash").agg(*[F.first(c).alias(c) for c in ("n", "low", "keys")]).withColumnRenamed("set_hash", "node"), "signatures")
+    keys = signed.select("node", F.explode("keys").alias("key"))
+    shared = keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last").select("key")
+    buckets = stored(keys.join(shared, "key").join(signed.select("node", "n", *[F.col("low")[k].alias(f"low_{k}") for k in range(4)]), "node"), "buckets")
     sets = stored(_full_sets(texts, store_keys(buckets, "node", int(spark.conf.get("spark.sql.shuffle.partitions"))), size), "sets")
 
-    starts = buckets.where("node != first").select(F.col("node").alias("src"), F.col("first").alias("dst")).distinct()
-    links = stored(_confirm(starts, sets, percent), "links")
-    labels = _components(links)
-    apart = buckets.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    mixed = apart.groupBy("key").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a < b").select("key")
-    apart = apart.join(mixed, "key", "left_semi")
+    labels, apart = None, buckets.withColumn("label", F.col("node"))
+    facts = ["n", *(f"low_{k}" for k in range(4))]
+    for number in range(PIVOTS):
+        pivots = apart.groupBy("key").agg(F.min(F.struct(F.xxhash64("node", F.lit(number)).alias("order"), "node", *facts)).alias("p"))
+        pivots = pivots.select("key", F.col("p.node").alias("pivot"), *(F.col(f"p.{c}").alias(f"pivot_{c}") for c in facts))
+        met = apart.join(pivots, "key").where("node != pivot")
+        close = met.where(_may_link("", "pivot_", percent)).select(F.col("node").alias("src"), F.col("pivot").alias("dst")).distinct()
+        seen = stored(_distances(close, sets, percent), f"distances-{number}")
+        labels = stored(_merge(labels, seen.where("linked").select("src", "dst")), f"labels-{number}")
+        left = (met.drop("label", *(f"pivot_{c}" for c in facts))
+                .join(seen.select(F.col("src").alias("node"), F.col("dst").alias("pivot"), F.col("distance").alias(f"far_{number}")), ["node", "pivot"], "left")
+                .drop("pivot").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
+        left = stored(left, f"left-{number}")
+        mixed = left.groupBy("key").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a < b").select("key")
+        apart = left.join(mixed, "key", "left_semi")
     x, y = apart.alias("x"), apart.alias("y")
-    near = (F.col("x.n") * 100 >= F.col("y.n") * percent) & (F.col("y.n") * 100 >= F.col("x.n") * percent)
-    untried = (F.col("x.node") != F.col("x.first")) & (F.col("y.node") != F.col("x.first"))
-    rest = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.label") < F.col("y.label")) & near & untried)
-    more = stored(_confirm(rest.select(F.col("x.node").alias("src"), F.col("y.node").alias("dst")).distinct(), sets, percent), "more")
+    near = _may_link("x.", "y.", percent)
+    for number in range(PIVOTS):
+        near &= F.coalesce(F.abs(F.col(f"x.far_{number}") - F.col(f"y.far_{number}")) <= 1 - percent / 100 + 1e-9, F.lit(True))
+    rest = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.label") < F.col("y.label")) & near)
+    more = stored(_distances(rest.select(F.col("x.node").alias("src"), F.col("y.node").alias("dst")).distinct(), sets, percent), "rest").where("linked")
     if not more.isEmpty():
-        labels = _components(links.union(more))
+        labels = _merge(labels, more.select("src", "dst"))
     return labels.select(F.col("node").alias("set_hash"), F.col("label").alias("group"))
 
 
-def _components(links: DataFrame) -> DataFrame:
-    nodes = links.select(F.col("src").alias("node")).union(links.select("dst"))
-    return min_label_components(nodes, links, [], "node").withColumnRenamed("group_id", "label")
-
-
 def group_documents(docs: DataFrame, size: int = 4, percent: int = 80, text: str = "text", row_id: str = "doc_id", keep_text: bool = True) -> DataFrame:
     """Add ``n_shingles``, ``component_id`` and ``kept`` to ``docs``.
 

@@ -27,6 +27,8 @@ from hortiflow.session import fresh_path
 
 SPACE = "▁"
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
+HELD = 150_000  # parts that a task remembers, so as not to send them again
+SHORT = 62  # characters of a part whose cuts fit the bits of one number
 
 
 @dataclass
@@ -114,7 +116,7 @@ def different_parts(docs: DataFrame, model: PieceModel) -> DataFrame:
                     seen.update(hashes[new].tolist())
                     text, bounds = chars.tobytes().decode("utf-32-le"), starts.tolist()
                     yield pa.RecordBatch.from_arrays([pa.array(hashes[new].view(np.int64)), pa.array([text[bounds[k]:bounds[k + 1]] for k in new], pa.string())], ["hash", "part"])
-                    if len(seen) > 1_000_000:
+                    if len(seen) > HELD:
                         seen.clear()
 
     return docs.mapInArrow(run, "hash bigint, part string").groupBy("hash").agg(F.first("part").alias("part"))
@@ -123,29 +125,49 @@ def different_parts(docs: DataFrame, model: PieceModel) -> DataFrame:
 def encode_parts(parts: DataFrame, model: PieceModel) -> DataFrame:
     """(hash, ids) of each row of ``parts`` (hash, part)."""
     spark = parts.sparkSession
-    rows = [(p, i, -s) for i, (p, s, k) in enumerate(zip(model.pieces, model.scores, model.kinds)) if k == NORMAL]
-    table = F.broadcast(spark.createDataFrame(rows, "piece string, id int, cost double"))  # the model's vocabulary
+    ranks = {s: k for k, s in enumerate(sorted({s for s, k in zip(model.scores, model.kinds) if k == NORMAL}, reverse=True))}
+    rows = [(p, i, -s, ranks[s]) for i, (p, s, k) in enumerate(zip(model.pieces, model.scores, model.kinds)) if k == NORMAL]
+    table = F.broadcast(spark.createDataFrame(rows, "piece string, id int, cost double, rank bigint"))  # the model's vocabulary
     longest = max((len(p) for p, *_ in rows), default=1)
-    spans = (parts.withColumn("n", F.char_length("part")).withColumn("start", F.explode(F.expr("sequence(0, n - 1)")))
-             .withColumn("size", F.explode(F.expr(f"sequence(1, least({longest}, n - start))"))))
+    parts = parts.withColumn("n", F.char_length("part"))
+    spans = parts.withColumn("start", F.explode(F.expr("sequence(0, n - 1)"))).withColumn("size", F.explode(F.expr(f"sequence(1, least({longest}, n - start))")))
     found = spans.join(table, F.expr("substring(part, start + 1, size)") == F.col("piece"), "left").where("id is not null or size = 1")
-    # A character without a piece keeps its edge, without an id, and is spelt in bytes.
-    edge = F.struct(F.coalesce("cost", F.lit(1e9)).alias("cost"), "start", (F.col("start") + F.col("size")).alias("end"), "id")
-    edges = found.groupBy("hash").agg(F.first("part").alias("part"), F.first("n").alias("n"), F.sort_array(F.collect_list(edge)).alias("edges"))
+    # A character without a piece keeps its edge, without an id, and is spelt in bytes. Only such edges take the text along.
+    found = found.select("hash", "n", "start", "size", "id", "cost", "rank", F.when(F.col("id").isNull(), F.col("part")).alias("part"))
     bytes_of = f"array({','.join(map(str, model.byte_ids()))})"
-    spell = (f"transform(regexp_extract_all(hex(encode(substring(part, e.start + 1, 1), 'UTF-8')), '(..)', 1), h -> {bytes_of}[int(conv(h, 16, 10))])")
-    if model.merges:
-        cuts = """aggregate(filter(edges, e -> e.end - e.start > 1), sequence(0, n), (cuts, e) ->
+    spell = lambda at: f"transform(regexp_extract_all(hex(encode(substring(part, {at} + 1, 1), 'UTF-8')), '(..)', 1), h -> {bytes_of}[int(conv(h, 16, 10))])"
+    if not model.merges:
+        return _fold(found, f"""aggregate(sequence(1, n), array(struct(double(0) as cost, array(int(0)) as cuts)), (best, at) -> concat(best, array(array_min(
+            transform(filter(edges, e -> e.end = at), e -> struct(best[e.start].cost + e.cost as cost, concat(best[e.start].cuts, array(at)) as cuts))))))[n].cuts""", spell)
+    long = _fold(found.where(f"n > {SHORT}"), """aggregate(filter(edges, e -> e.end - e.start > 1), sequence(0, n), (cuts, e) ->
             if(array_position(cuts, e.start) > 0 and array_position(cuts, e.end) - array_position(cuts, e.start) = 2,
-               array_remove(cuts, element_at(cuts, int(array_position(cuts, e.start)) + 1)), cuts))"""
-        path = edges.withColumn("cuts", F.expr(cuts)).withColumn("path", F.expr(
-            "transform(sequence(1, size(cuts) - 1), k -> filter(edges, e -> e.start = cuts[k - 1] and e.end = cuts[k])[0])"))
-    else:
-        best = """aggregate(sequence(1, n), array(struct(double(0) as cost, array(int(0)) as cuts)), (best, at) -> concat(best, array(array_min(
-            transform(filter(edges, e -> e.end = at), e -> struct(best[e.start].cost + e.cost as cost, concat(best[e.start].cuts, array(at)) as cuts))))))"""
-        path = edges.withColumn("cuts", F.expr(f"{best}[n].cuts")).withColumn("path", F.expr(
-            "transform(sequence(1, size(cuts) - 1), k -> filter(edges, e -> e.start = cuts[k - 1] and e.end = cuts[k])[0])"))
-    return path.select("hash", F.expr(f"flatten(transform(path, e -> if(e.id is null, {spell}, array(e.id))))").alias("ids"))
+               array_remove(cuts, element_at(cuts, int(array_position(cuts, e.start)) + 1)), cuts))""", spell)
+    return _fold_bits(found.where(f"n <= {SHORT}"), spell).union(long)
+
+
+def _fold(found: DataFrame, cuts: str, spell) -> DataFrame:
+    """Group edges by part, cheapest first, find the cuts with the expression ``cuts``, and list the ids between them."""
+    edge = F.struct(F.coalesce("cost", F.lit(1e9)).alias("cost"), "start", (F.col("start") + F.col("size")).alias("end"), "id")
+    edges = found.groupBy("hash").agg(F.max("part").alias("part"), F.max("n").alias("n"), F.sort_array(F.collect_list(edge)).alias("edges"))
+    path = edges.withColumn("cuts", F.expr(cuts)).withColumn("path", F.expr(
+        "transform(sequence(1, size(cuts) - 1), k -> filter(edges, e -> e.start = cuts[k - 1] and e.end = cuts[k])[0])"))
+    return path.select("hash", F.expr(f"flatten(transform(path, e -> if(e.id is null, {spell('e.start')}, array(e.id))))").alias("ids"))
+
+
+def _fold_bits(found: DataFrame, spell) -> DataFrame:
+    """The merges of short parts. Cuts are the bits of one number, and so is each edge: rank, start, size and id, from the high bits down."""
+    edge = F.expr("shiftleft(coalesce(rank, 1048575), 43) | shiftleft(bigint(start), 37) | shiftleft(bigint(size), 31) | coalesce(id, 2147483647)")
+    edges = found.groupBy("hash").agg(F.max("part").alias("part"), F.max("n").alias("n"), F.sort_array(F.collect_list(edge)).alias("edges"))
+    start, size = "int(shiftright(e, 37) & 63)", "int(shiftright(e, 31) & 63)"
+    between = f"shiftleft(shiftleft(1L, {size} - 1) - 1, {start} + 1)"
+    ends = f"(shiftleft(1L, {start}) | shiftleft(1L, {start} + {size}))"
+    cuts = f"""aggregate(edges, shiftleft(1L, n + 1) - 1, (cuts, e) ->
+        if(cuts & {ends} = {ends} and bit_count(cuts & {between}) = 1, cuts & ~{between}, cuts))"""
+    chosen = f"filter(edges, e -> cuts & {ends} = {ends} and cuts & {between} = 0)"
+    path = edges.withColumn("cuts", F.expr(cuts)).withColumn("path", F.expr(f"array_sort(transform({chosen}, e -> struct({start} as start, int(e & 2147483647) as id)))"))
+    plain = F.expr("transform(path, e -> e.id)")
+    return path.select("hash", F.when(F.array_contains(plain, 2147483647), F.expr(f"flatten(transform(path, e -> if(e.id = 2147483647, {spell('e.start')}, array(e.id))))"))
+                       .otherwise(plain).alias("ids"))
 
 
 @dataclass
@@ -208,7 +230,9 @@ def store_parts(encoded: DataFrame, parts: int) -> Encoded:
 
 def encode(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
     """Add ``piece_ids`` to ``docs``: the ids of each whole text, an empty list for null and empty ones; it replaces such a column."""
-    table = store_parts(encode_parts(different_parts(docs.select(text), model), model), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    folder = fresh_path(docs.sparkSession, "parts")
+    different_parts(docs.select(text), model).write.parquet(folder)
+    table = store_parts(encode_parts(docs.sparkSession.read.parquet(folder), model), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def start():
         cutter = Cutter(model)
