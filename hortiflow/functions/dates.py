@@ -16,7 +16,7 @@ OPEN_END = _dt.date(2099, 12, 31)
 # Open end of a crew assignment.
 CREW_OPEN_END = _dt.date(2099, 12, 30)
 
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:

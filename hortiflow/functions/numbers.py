@@ -30,7 +30,9 @@ def fill_int(c: Column | str, default: int = 0) -> Column:
 
 def lenient_long(c: Column | str, default: int = 0) -> Column:
     """Text read as a number and truncated toward zero; null, blank or unparseable gives ``default``."""
-    parsed = F.trim(_col(c).cast("string")).try_cast("double")
+    text = F.trim(_col(c).cast("string"))
+    # The cast alone would also take the suffixes of literals, as in 12d.
+    parsed = F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"), text.try_cast("double"))
     parsed = F.when(F.isnan(parsed) | (F.abs(parsed) == float("inf")), None).otherwise(parsed)
     return F.coalesce(parsed.try_cast("long"), F.lit(default).cast("long"))
 
@@ -62,7 +64,9 @@ def finite_or_default(c: Column | str, default: int = 0) -> Column:
 
 def lenient_double(c: Column | str, default: float = 0.0) -> Column:
     """Text read as a number; null, blank, unparseable or non-finite gives ``default``."""
-    parsed = F.trim(_col(c).cast("string")).try_cast("double")
+    text = F.trim(_col(c).cast("string"))
+    # The cast alone would also take the suffixes of literals, as in 12d.
+    parsed = F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"), text.try_cast("double"))
     parsed = F.when(F.isnan(parsed) | (F.abs(parsed) == float("inf")), None).otherwise(parsed)
     return F.coalesce(parsed, F.lit(float(default)))
 

@@ -498,4 +498,9 @@ def harvest_by_growth_stage(spark: SparkSession, base: str) -> DataFrame:
 def water_tank_monthly_harvest(spark: SparkSession, base: str) -> DataFrame:
     """Checked kilograms per month and water tank, for irrigation planning."""
     st = Staging(spark, base)
-    return analytics.water_tank_monthly_harvest(_harvest(st), _checked_greenhouses(st))
+    return analytics.water_tank_monthly_harvest(_harvest(st), st.gh_construction)
+
+
+def farmer_group_load(spark: SparkSession, base: str) -> DataFrame:
+    """The partner-farmer register load."""
+    return masters.farmer_groups(Staging(spark, base).farmer_group)

@@ -27,8 +27,7 @@ def _eq(cols: Sequence[str], left: str, right: str) -> Column:
     return cond
 
 
-def min_label_components(nodes: DataFrame, edges: DataFrame, group: Sequence[str], ident: str,
-                         max_rounds: int = 10_000) -> DataFrame:
+def min_label_components(nodes: DataFrame, edges: DataFrame, group: Sequence[str], ident: str) -> DataFrame:
     """Label every node with the smallest ``ident`` reachable from it (itself included).
 
     ``nodes`` holds ``group`` columns and ``ident``; ``edges`` holds ``group``
@@ -41,7 +40,7 @@ def min_label_components(nodes: DataFrame, edges: DataFrame, group: Sequence[str
     both = edges.select(*group, "src", "dst").unionByName(
         edges.select(*group, F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = _cut(both.select(*[F.col(g).alias(f"e_{g}") for g in group], "src", "dst"))
-    for _ in range(max_rounds):
+    while True:
         lab = labels.select(*[F.col(g).alias(f"l_{g}") for g in group], F.col(ident).alias("l_id"),
                             F.col("group_id").alias("l_label"))
         reach = (both.join(lab, _eq(group, "e_", "l_") & (F.col("src") == F.col("l_id")))

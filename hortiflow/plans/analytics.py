@@ -232,14 +232,16 @@ def monthly_harvest_by_current_sku(harvest: DataFrame, skus: DataFrame, resoluti
 
 
 def harvest_by_growth_stage(harvest: DataFrame, statuses: DataFrame) -> DataFrame:
-    """Checked kilograms per month and growth stage: each total is credited to every status period
-    of its batch and greenhouse (start to end date, inclusive) that holds its day; totals outside
-    every period fall under a null stage."""
+    """Checked kilograms per month and growth stage: each total is credited to the status period of
+    its batch and greenhouse (start to end date, inclusive) that holds its day; of overlapping periods
+    the one that started last counts. Totals outside every period fall under a null stage."""
     periods = statuses.filter(F.col("start_date").isNotNull()).select(
         F.col("batch_id").alias("__s_batch"), F.col("gh_name").alias("__s_gh"), F.col("status").alias("stage"),
         F.col("start_date").alias("__s_from"), F.col("end_date").alias("__s_to"))
     credited = point_in_interval_join(harvest, periods, [("batch_id", "__s_batch"), ("gh_name", "__s_gh")],
                                       "date", "__s_from", "__s_to")
+    credited = credited.groupBy("date", "batch_id", "gh_name").agg(
+        F.first("bruto_kg").alias("bruto_kg"), F.max(F.struct("__s_from", "stage")).getField("stage").alias("stage"))
     return (credited.groupBy(month_text("date").alias("month"), "stage")
                     .agg(F.sum("bruto_kg").alias("bruto_kg"), F.count(F.lit(1)).alias("totals"),
                          F.countDistinct("batch_id").alias("batches")))
@@ -248,16 +250,18 @@ def harvest_by_growth_stage(harvest: DataFrame, statuses: DataFrame) -> DataFram
 def water_tank_monthly_harvest(harvest: DataFrame, greenhouses: DataFrame) -> DataFrame:
     """Checked kilograms per month and water tank, with the tank's greenhouses and floor area.
 
-    Greenhouses are the checked rows with a code; a tank's area and greenhouse
-    count cover all its greenhouses, harvesting or not. Totals of greenhouses
-    without a tank fall under a null tank.
+    A greenhouse whose code is registered more than once counts with the tank
+    and area of its row with the greatest tank name, then area. A tank's area
+    and greenhouse count cover all its greenhouses, harvesting or not. Totals
+    of greenhouses without a tank fall under a null tank.
     """
-    gh = greenhouses.filter(F.col("gh_code").isNotNull()).select(
-        F.col("gh_code").alias("__t_code"), F.col("tandon_name").alias("tank"), "area_sqm")
+    gh = (greenhouses.filter(F.col("gh_code").isNotNull()).groupBy(F.col("gh_code").alias("__t_code"))
+                     .agg(F.max(F.struct(F.col("tandon").alias("tank"), "area_sqm")).alias("row"))
+                     .select("__t_code", "row.tank", "row.area_sqm"))
     per_tank = gh.groupBy(F.col("tank").alias("__t_tank")).agg(
         F.count(F.lit(1)).alias("greenhouses"), F.sum("area_sqm").alias("tank_area_sqm"))
     kg = (harvest.join(bounded_broadcast(gh.drop("area_sqm"), bound=greenhouses),
-                       F.col("gh_name") == F.col("__t_code"))
+                       F.col("gh_name") == F.col("__t_code"), "left")
                  .groupBy(month_text("date").alias("month"), "tank")
                  .agg(F.sum("bruto_kg").alias("bruto_kg"), F.countDistinct("gh_name").alias("harvesting_greenhouses")))
     out = kg.join(bounded_broadcast(per_tank, bound=greenhouses), F.col("tank").eqNullSafe(F.col("__t_tank")), "left")

@@ -8,7 +8,7 @@ as a new copy and return its path; the copy being read is never overwritten.
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +26,8 @@ class LoadModes:
     schema), 'overwrite', 'append', 'merge' (merged table written as a new copy),
     'merge_months' (only the months the new rows touch are rewritten; the key must hold the
     date), 'skip_empty_truncate' or 'skip_empty_overwrite' (an empty result leaves the table
-    untouched), or None for no table."""
+    untouched), or None for no table. ``by_month`` marks loads of the harvest table, which all
+    writers keep in one folder per month."""
 
     passed: str | None
     error: str | None
@@ -34,6 +35,7 @@ class LoadModes:
     merge_keys: tuple[str, ...] = ()
     merge_update: tuple[str, ...] | None = None
     error_layout: str = "plain"
+    by_month: bool = False
 
 
 HARVEST_UPDATE = ("bruto_kg", "harvest_variant_name", "loading_datetime")
@@ -50,13 +52,14 @@ MODES = {
     "status_load": LoadModes("overwrite", "append", "gh_status"),
     "farmer_group_load": LoadModes("append", "overwrite"),
     "harvest_daily_upsert": LoadModes("merge_months", "append", "daily_inbound", harvest.TOTAL_KEYS,
-                                      HARVEST_UPDATE, "harvest"),
-    "harvest_backfill_drop_all": LoadModes("append", "append"),
-    "harvest_backfill_keep_first": LoadModes("append", "append"),
-    "harvest_rebuild": LoadModes("overwrite", "append", None, (), None, "harvest"),
-    "harvest_attributed": LoadModes("merge_months", "append", None, harvest.TOTAL_KEYS, HARVEST_UPDATE,
-                                    "harvest"),
-    "harvest_attributed_append": LoadModes("append", "append"),
+                                      HARVEST_UPDATE, "harvest", True),
+    "harvest_backfill_drop_all": LoadModes("append", "append", by_month=True),
+    "harvest_backfill_keep_first": LoadModes("append", "append", by_month=True),
+    "harvest_rebuild": LoadModes("overwrite", "append", None, (), None, "harvest", True),
+    # A day's total of one batch may be credited to several variants.
+    "harvest_attributed": LoadModes("merge_months", "append", None, (*harvest.TOTAL_KEYS, "harvest_variant_name"),
+                                    ("bruto_kg", "loading_datetime"), "harvest", True),
+    "harvest_attributed_append": LoadModes("append", "append", by_month=True),
     "inbound_surrogate_check": LoadModes("overwrite", "append"),
     "packing_house_load": LoadModes("skip_empty_overwrite", "overwrite"),
     "cost_usage_merge": LoadModes("merge", "append", None, ("usage_id",), None),
@@ -64,10 +67,12 @@ MODES = {
 
 
 def _write(spark: SparkSession, df: DataFrame, path: str, mode: str, modes: LoadModes) -> str:
+    if modes.by_month:
+        df = df.withColumn("month", F.trunc("date", "month"))
     if mode == "append":
-        sinks.append(df, path)
+        sinks.append(df, path, ["month"] if modes.by_month else [])
     elif mode == "overwrite":
-        sinks.overwrite(df, path)
+        sinks.overwrite(df, path, ["month"] if modes.by_month else [])
     elif mode == "truncate":
         sinks.truncate_load(spark, df, path)
     elif mode == "skip_empty_truncate":
@@ -76,10 +81,7 @@ def _write(spark: SparkSession, df: DataFrame, path: str, mode: str, modes: Load
     elif mode == "skip_empty_overwrite":
         sinks.skip_empty(df, path, "overwrite")
     elif mode == "merge_months":
-        from hortiflow.sources.sinks import merge_touched_partitions
-
-        months = df.withColumn("month", F.trunc("date", "month"))
-        merge_touched_partitions(spark, path, months, list(modes.merge_keys),
+        sinks.merge_touched_partitions(spark, path, df, list(modes.merge_keys),
                                  None if modes.merge_update is None else list(modes.merge_update), "month")
         return path
     elif mode == "merge":
@@ -116,5 +118,5 @@ def publish(spark: SparkSession, name: str, flagged: DataFrame, passed_path: str
             errors = harvest.error_table_rows(errors, load_time)
         else:
             errors = errors.drop("outcome")
-        written["error"] = _write(spark, errors, error_path, modes.error, modes)
+        written["error"] = _write(spark, errors, error_path, modes.error, replace(modes, by_month=False))
     return written

@@ -16,6 +16,7 @@ from hortiflow.functions.numbers import nan_to_null
 from hortiflow.sources import sinks
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+JSON_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 RAW_LINE = "raw_line"
 
 
@@ -24,7 +25,7 @@ def write_csv(df: DataFrame, path: str, header: bool = True, timestamp_format: s
     (df.write.mode("errorifexists").option("header", header).option("timestampFormat", timestamp_format)
        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .option("timestampNTZFormat", timestamp_format).option("nullValue", "").option("emptyValue", "")
-       .csv(path))
+       .option("escape", '"').csv(path))
 
 
 def read_csv_checked(spark: SparkSession, path: str, schema: StructType, header: bool = True,
@@ -40,7 +41,7 @@ def read_csv_checked(spark: SparkSession, path: str, schema: StructType, header:
     df = (spark.read.schema(with_raw).option("header", header).option("mode", "PERMISSIVE")
           .option("columnNameOfCorruptRecord", RAW_LINE).option("enforceSchema", True)
           .option("timestampFormat", timestamp_format).option("timestampNTZFormat", timestamp_format)
-          .option("nullValue", "").option("multiLine", multi_line)
+          .option("nullValue", "").option("multiLine", multi_line).option("escape", '"')
           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     bad = F.col(RAW_LINE).isNotNull()
     typed = [F.when(~bad, F.col(f"`{f.name}`")).alias(f.name) for f in schema.fields]
@@ -67,12 +68,12 @@ def write_json_lines(df: DataFrame, path: str) -> None:
     floats = {f.name for f in df.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))}
     out = df.select(*[nan_to_null(F.col(f"`{c}`")).alias(c) if c in floats else F.col(f"`{c}`")
                       for c in df.columns])
-    out.write.mode("errorifexists").option("encoding", "UTF-8").json(path)
+    out.write.mode("errorifexists").option("encoding", "UTF-8").option("timestampNTZFormat", JSON_TIMESTAMP).json(path)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read JSON Lines back under a declared schema."""
-    return spark.read.schema(schema).option("encoding", "UTF-8").json(path)
+    return spark.read.schema(schema).option("encoding", "UTF-8").option("timestampNTZFormat", JSON_TIMESTAMP).json(path)
 
 
 def read_csv_by_position(spark: SparkSession, path: str, schema: StructType, multi_line: bool = True,
@@ -82,7 +83,7 @@ def read_csv_by_position(spark: SparkSession, path: str, schema: StructType, mul
     ``multi_line`` accepts quoted fields that span lines (free text); it makes
     each file one task, which suits small daily extracts.
     """
-    reader = (spark.read.schema(schema).option("header", False).option("nullValue", "")
+    reader = (spark.read.schema(schema).option("header", False).option("nullValue", "").option("escape", '"')
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
               .option("multiLine", multi_line).option("mode", "FAILFAST"))
     if timestamp_format:

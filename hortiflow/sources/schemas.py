@@ -76,7 +76,7 @@ COGS_USAGE = _schema(
 
 # Partner-farmer group register (id, name, group and membership period).
 FARMER_GROUPS = _schema(
-    ("id_farmer", S), ("farmer_name", S), ("assign_group", S), ("transplant_date", S), ("end_date", S))
+    ("id_farmer", L), ("farmer_name", S), ("assign_group", S), ("transplant_date", S), ("end_date", S))
 
 STAGING = {
     "veg_master": VEG_MASTER,
@@ -91,6 +91,7 @@ STAGING = {
     "daily_inbound": DAILY_INBOUND,
     "packing_house": PACKING_HOUSE,
     "cogs_usage": COGS_USAGE,
+    "farmer_group": FARMER_GROUPS,
 }
 
 # Checked harvest table: one total per day, batch and greenhouse.

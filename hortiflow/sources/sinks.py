@@ -17,14 +17,14 @@ from hortiflow.operators.merge import merge_upsert
 from hortiflow.session import fresh_path
 
 
-def append(df: DataFrame, path: str) -> None:
+def append(df: DataFrame, path: str, partition_cols: Sequence[str] = ()) -> None:
     """Add rows; a rerun adds them again."""
-    df.write.mode("append").parquet(path)
+    df.write.mode("append").partitionBy(*partition_cols).parquet(path)
 
 
-def overwrite(df: DataFrame, path: str) -> None:
+def overwrite(df: DataFrame, path: str, partition_cols: Sequence[str] = ()) -> None:
     """Replace the rows and the schema."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_cols).parquet(path)
 
 
 def _schema_of(spark: SparkSession, path: str):

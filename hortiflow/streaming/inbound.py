@@ -11,37 +11,22 @@ Three jobs read a landing folder of weighing files as a stream:
   with the same rows, so restarts neither lose nor double count.
 * ``start_quarantine`` routes each distinct entry to a clean or a quarantine
   sink with its sorted rule list.
-* ``start_daily_totals`` totals valid weighings per greenhouse and day,
-  accepting entries up to ``lateness_days`` late; a day's state is emitted
-  and dropped once entry time passes its deadline, and later entries are
-  counted as dropped.
-
-Progress lives in the checkpoint folder given to each job. A stateful stream
-fixes its number of state partitions from ``spark.sql.shuffle.partitions``
-when it first starts; size that to the open state (greenhouses x open days,
-or distinct entries within the replay horizon) before the first run.
+* ``start_daily_totals`` totals valid weighings per greenhouse and day; each
+  micro-batch writes its own part of the totals, which are added up on reading.
+
+The last two recognise replays by the entry numbers that earlier batches
+brought, so entries count once and are never lost, however late a file arrives.
+Progress lives in the checkpoint folder given to each job.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import (
-    BooleanType,
-    DateType,
-    DoubleType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
 
 from hortiflow.functions.dates import iso_date
 from hortiflow.functions.numbers import is_missing
@@ -163,6 +148,27 @@ def rule_flags(weighings: DataFrame, greenhouses: DataFrame, skus: DataFrame, ba
     return df.withColumn("reasons", broken)
 
 
+def first_arrivals(batch: DataFrame, batch_id: int, seen: str) -> DataFrame:
+    """The entries of a micro-batch that no earlier one brought, however late they arrive.
+
+    ``seen`` keeps the entry numbers by batch and entry day; only the days at hand are
+    read. A replayed batch overwrites its own part, so restarts neither lose nor repeat entries.
+    """
+    spark = batch.sparkSession
+    fresh = batch.dropDuplicates(["ingest_seq"]).withColumn(
+        "entered", F.coalesce(F.to_date("input_time"), F.lit("1970-01-01").cast("date")))
+    days = [r["entered"] for r in fresh.select("entered").distinct().collect()]  # a batch spans few entry days
+    try:
+        earlier = (spark.read.schema("ingest_seq BIGINT, batch BIGINT, entered DATE").parquet(seen)
+                   .filter((F.col("batch") < batch_id) & F.col("entered").isin(days)).select("ingest_seq"))
+        fresh = fresh.join(earlier, "ingest_seq", "left_anti")
+    except AnalysisException:  # the first batch
+        pass
+    fresh = fresh.checkpoint(eager=True)
+    fresh.select("ingest_seq", "entered").write.mode("overwrite").partitionBy("entered").parquet(f"{seen}/batch={batch_id}")
+    return fresh.drop("entered")
+
+
 class QuarantineRouter:
     """``foreachBatch`` handler writing clean and quarantined entries of a batch to two folders.
 
@@ -170,12 +176,12 @@ class QuarantineRouter:
     a restart never repeats rows.
     """
 
-    def __init__(self, clean: str, quarantine: str, greenhouses: DataFrame, skus: DataFrame, batches: DataFrame):
-        self.clean, self.quarantine = clean, quarantine
+    def __init__(self, clean: str, quarantine: str, seen: str, greenhouses: DataFrame, skus: DataFrame, batches: DataFrame):
+        self.clean, self.quarantine, self.seen = clean, quarantine, seen
         self.greenhouses, self.skus, self.batches = greenhouses, skus, batches
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        flagged = rule_flags(batch, self.greenhouses, self.skus, self.batches).select(
+        flagged = rule_flags(first_arrivals(batch, batch_id, self.seen), self.greenhouses, self.skus, self.batches).select(
             "ingest_seq", F.when(F.size("reasons") == 0, F.lit("clean")).otherwise(F.lit("quarantined"))
             .alias("outcome"), "reasons", "date", "gh_name", "sku_name", "bruto_kg").checkpoint(eager=True)
         for outcome, path in (("clean", self.clean), ("quarantined", self.quarantine)):
@@ -184,18 +190,12 @@ class QuarantineRouter:
 
 def start_quarantine(spark: SparkSession, landing: str, clean: str, quarantine: str, checkpoint: str,
                      greenhouses: DataFrame, skus: DataFrame, batches: DataFrame,
-                     files_per_batch: int | None = None, replay_horizon: str = "1 day") -> StreamingQuery:
-    """Start the validation stream. Replays repeat an entry with the same entry time, so
-    deduplicating on (ingest_seq, input_time) under an entry-time watermark drops them while
-    keeping the dedupe state bounded."""
-    stream = (read_landing(spark, landing, files_per_batch)
-              .withColumn("__entered", F.col("input_time").cast("timestamp"))
-              .withWatermark("__entered", replay_horizon)
-              .dropDuplicates(["ingest_seq", "__entered"]).drop("__entered"))
+                     files_per_batch: int | None = None) -> StreamingQuery:
+    """Start the validation stream; entry numbers already routed are kept beside the clean feed."""
     gh_keys, sku_keys, batch_keys = (k.cache() for k in weighing_key_sets(greenhouses, skus, batches))
-    handler = QuarantineRouter(clean, quarantine, gh_keys, sku_keys, batch_keys)
-    return (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    handler = QuarantineRouter(clean, quarantine, f"{clean.rstrip('/')}-seen", gh_keys, sku_keys, batch_keys)
+    return (read_landing(spark, landing, files_per_batch).writeStream.foreachBatch(handler)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def quarantine_feeds(spark: SparkSession, clean: str, quarantine: str) -> DataFrame:
@@ -209,84 +209,31 @@ def quarantine_feeds(spark: SparkSession, clean: str, quarantine: str) -> DataFr
 
 # ---------------------------------------------------------------- daily totals with lateness
 
-DAILY_OUT = StructType([
-    StructField("gh_name", StringType()), StructField("date", DateType()), StructField("weighings", LongType()),
-    StructField("bruto_kg", DoubleType()), StructField("dropped_late", LongType()),
-])
-DAILY_STATE = StructType([
-    StructField("weighings", LongType()), StructField("bruto_kg", DoubleType()),
-    StructField("has_kg", BooleanType()), StructField("dropped_late", LongType()),
-])
+DAILY_OUT = "gh_name STRING, date DATE, weighings BIGINT, bruto_kg DOUBLE, dropped_late BIGINT"
 
 
-def _day_row(gh_name, day, weighings: int, kg: float | None, late: int) -> pd.DataFrame:
-    """One output row with fixed dtypes (a missing weight is NaN, which arrives in Spark as null)."""
-    return pd.DataFrame({
-        "gh_name": pd.Series([gh_name], dtype=object),
-        "date": pd.Series([day], dtype=object),
-        "weighings": pd.Series([weighings], dtype="int64"),
-        "bruto_kg": pd.Series([float("nan") if kg is None else kg], dtype="float64"),
-        "dropped_late": pd.Series([late], dtype="int64"),
-    })
-
-
-def _day_totals(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per (greenhouse, day): accumulate on-time weighings until the deadline passes, then emit once.
+def start_daily_totals(spark: SparkSession, landing: str, out: str, checkpoint: str, lateness_days: int = 3,
+                       files_per_batch: int | None = None) -> StreamingQuery:
+    """Start the daily totals stream: each micro-batch adds its own part of the totals to ``out``.
 
-    Weighings entered after the deadline are counted as dropped; once the day
-    has been emitted they are emitted as count-only corrections.
+    A weighing counts for its day if it was entered at most ``lateness_days`` days after it,
+    whenever its file arrives; others are counted as dropped.
     """
-    gh_name, day = key
-    if state.hasTimedOut:
-        weighings, kg, has_kg, late = state.get
-        state.remove()
-        yield _day_row(gh_name, day, weighings, kg if has_kg else None, late)
-        return
-    weighings, kg, has_kg, late = state.get if state.exists else (0, 0.0, False, 0)
-    deadline_ms = None
-    for pdf in batches:
-        on_time = pdf["on_time"].astype(bool)
-        weighings += int(on_time.sum())
-        if on_time.any():
-            kg += float(pdf.loc[on_time, "bruto_kg"].sum())
-            has_kg = True
-        late += int((~on_time).sum())
-        deadline_ms = int(pdf["deadline_ms"].iloc[0])
-    if not state.exists and weighings == 0:
-        # Only late entries for a day that is already closed (or never opened): a correction row.
-        yield _day_row(gh_name, day, 0, None, late)
-        return
-    state.update((weighings, kg, has_kg, late))
-    if deadline_ms is not None and deadline_ms > state.getCurrentWatermarkMs():
-        state.setTimeoutTimestamp(deadline_ms)
-    else:
-        state.remove()
-        yield _day_row(gh_name, day, weighings, kg if has_kg else None, late)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        entries = first_arrivals(batch, batch_id, f"{out.rstrip('/')}-seen").select("gh_name", iso_date("date").alias("date"), "bruto_kg", "input_time")
+        valid = entries.filter(F.col("date").isNotNull() & F.col("gh_name").isNotNull() & ~is_missing("bruto_kg") & (F.col("bruto_kg") > 0))
+        on_time = F.col("input_time") < F.date_add("date", 1 + lateness_days).cast("timestamp_ntz")
+        (valid.groupBy("gh_name", "date")
+              .agg(F.count_if(on_time).alias("weighings"), F.sum(F.when(on_time, F.col("bruto_kg"))).alias("bruto_kg"),
+                   F.count_if(~F.coalesce(on_time, F.lit(False))).alias("dropped_late"))
+              .write.mode("overwrite").parquet(f"{out}/batch={batch_id}"))
 
-
-def start_daily_totals(spark: SparkSession, landing: str, out: str, checkpoint: str, lateness_days: int = 3,
-                       files_per_batch: int | None = None, replay_horizon: str = "1 day") -> StreamingQuery:
-    """Start the lateness-aware daily totals stream, appending final day rows and corrections to ``out``."""
-    valid = (read_landing(spark, landing, files_per_batch)
-             .withColumn("__entered", F.col("input_time").cast("timestamp"))
-             .withWatermark("__entered", replay_horizon)
-             .dropDuplicates(["ingest_seq", "__entered"])
-             .select("gh_name", iso_date("date").alias("date"), "bruto_kg", "input_time", "__entered")
-             .filter(F.col("date").isNotNull() & F.col("gh_name").isNotNull() & ~is_missing("bruto_kg")
-                     & (F.col("bruto_kg") > 0)))
-    deadline = F.to_timestamp(F.date_add("date", 1 + lateness_days)).cast("timestamp_ntz")
-    rows = valid.select("gh_name", "date", "bruto_kg", "input_time", "__entered",
-                        (F.col("input_time") < deadline).alias("on_time"),
-                        (F.unix_micros(F.to_timestamp(F.date_add("date", 1 + lateness_days))) / 1000)
-                        .cast("long").alias("deadline_ms"))
-    totals = rows.groupBy("gh_name", "date").applyInPandasWithState(
-        _day_totals, DAILY_OUT, DAILY_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    return (totals.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
-            .outputMode("append").trigger(availableNow=True).start())
+    return (read_landing(spark, landing, files_per_batch).writeStream.foreachBatch(add)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def daily_totals_table(spark: SparkSession, out: str) -> DataFrame:
-    """Final per-day rows: emitted day totals plus any later count-only corrections."""
+    """Totals per greenhouse and day over all micro-batches so far."""
     rows = spark.read.schema(DAILY_OUT).parquet(out)
     return rows.groupBy("gh_name", "date").agg(
         F.sum("weighings").alias("weighings"), F.sum("bruto_kg").alias("bruto_kg"),
