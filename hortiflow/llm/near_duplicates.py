@@ -6,7 +6,10 @@ that differ in fewer than ``2 * CHUNKS`` symbols have a chunk with at most one d
 Leaving out each symbol of each chunk in turn enumerates these differences, so all such
 pairs share a key. Beyond that distance pairs are still found by chance: of pairs with a
 similarity of 0.8, all but one in ten million meet. Pairs that meet are compared unless
-more than ``MOST_DIFFERING`` symbols differ in their low bits, which is as rare for them.
+more than ``MOST_DIFFERING`` symbols differ in their low bits, which is as rare for them,
+or unless their parities prove them too different: of the shingles in each of ``CELLS``
+cells only an odd or even number is kept, and each cell in which two sets disagree holds a
+shingle that only one of them has. No link is lost by that.
 
 Equal sets count as one. In a group that shares a key, every set is compared with a pivot,
 a few times over; then only sets that are still apart are compared with each other, and of
@@ -32,6 +35,7 @@ from hortiflow.session import fresh_path
 
 CHUNKS, WIDTH = 12, 5
 PIVOTS = 3
+CELLS = 512
 MOST_DIFFERING = 30
 _FACTORS = (mix(np.arange(CHUNKS * WIDTH, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _PLACES = mix(np.arange(1, CHUNKS * WIDTH + 1, dtype=np.uint64) << np.uint64(32))
@@ -71,6 +75,12 @@ def low_bits(signatures: np.ndarray) -> np.ndarray:
     return (symbols << np.arange(0, 60, 4, dtype=np.uint64)).sum(axis=2, dtype=np.uint64)
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """Whether each cell holds an odd number of the set's shingles, as the bits of ``CELLS / 64`` numbers."""
+    odd = np.bincount((shingles >> np.uint64(32)).astype(np.int64) % CELLS, minlength=CELLS) & 1
+    return np.packbits(odd.astype(bool)).view(np.uint64)
+
+
 def sign(docs: DataFrame, size: int = 4, text: str = "text") -> DataFrame:
     """Add ``n_shingles`` and ``set_hash`` (null for texts without words) to ``docs``."""
     def work(texts: pa.Array) -> list:
@@ -84,26 +94,27 @@ def sign(docs: DataFrame, size: int = 4, text: str = "text") -> DataFrame:
 
 
 def _chunks(docs: DataFrame, size: int) -> DataFrame:
-    """(set_hash, n, low, keys) of each set, at least once in each task: its hash, size, low signature bits and chunk keys."""
+    """(set_hash, n, low, odd, keys) of each set, at least once in each task: its hash, size, low signature bits, parities and chunk keys."""
     def run(batches):
         seen: set[int] = set()
         for whole in batches:
             for batch in pieces(whole):
-                names, counts, signatures = [], [], []
+                names, counts, signatures, odd = [], [], [], []
                 for _, shingles in shingle_sets(batch.column(0), size):
                     if len(shingles) and (name := set_hash(shingles)) not in seen:
                         seen.add(name)
                         names.append(name)
                         counts.append(len(shingles))
                         signatures.append(signature(shingles))
+                        odd.append(parities(shingles))
                 if len(seen) > 1_000_000:
                     seen.clear()
                 if names:
                     own = np.stack(signatures)
-                    rows = (pa.FixedSizeListArray.from_arrays(pa.array(x.reshape(-1).view(np.int64)), x.shape[1]).cast(pa.list_(pa.int64())) for x in (low_bits(own), chunk_keys(own)))
-                    yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(counts, pa.int64()), *rows], ["set_hash", "n", "low", "keys"])
+                    rows = (pa.FixedSizeListArray.from_arrays(pa.array(x.reshape(-1).view(np.int64)), x.shape[1]).cast(pa.list_(pa.int64())) for x in (low_bits(own), np.stack(odd), chunk_keys(own)))
+                    yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(counts, pa.int64()), *rows], ["set_hash", "n", "low", "odd", "keys"])
 
-    return docs.mapInArrow(run, "set_hash bigint, n bigint, low array<bigint>, keys array<bigint>")
+    return docs.mapInArrow(run, "set_hash bigint, n bigint, low array<bigint>, odd array<bigint>, keys array<bigint>")
 
 
 def _full_sets(docs: DataFrame, wanted, size: int) -> DataFrame:
@@ -146,7 +157,7 @@ def _distances(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _may_link(one: str, other: str, percent: int) -> Column:
-    """Whether two sets may be linked, by their sizes and by how many symbols of their signatures differ in the lowest four bits."""
+    """Whether two sets may be linked, by their sizes, their parities, and how many symbols of their signatures differ in the lowest four bits."""
     n, m = F.col(f"{one}n"), F.col(f"{other}n")
     differing = F.lit(0)
     for k in range(4):
@@ -154,7 +165,9 @@ def _may_link(one: str, other: str, percent: int) -> Column:
         bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
         bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
         differing += F.bit_count(bits.bitwiseAND(0x1111111111111111))
-    return (n * 100 >= m * percent) & (m * 100 >= n * percent) & (differing <= MOST_DIFFERING)
+    only_one = sum((F.bit_count(F.col(f"{one}odd_{k}").bitwiseXOR(F.col(f"{other}odd_{k}"))) for k in range(CELLS // 64)), F.lit(0))
+    return ((n * 100 >= m * percent) & (m * 100 >= n * percent) & (differing <= MOST_DIFFERING)
+            & (only_one * (100 + percent) <= (n + m) * (100 - percent)))
 
 
 def _merge(labels: DataFrame | None, links: DataFrame) -> DataFrame:
@@ -184,14 +197,15 @@ def link_sets(texts: DataFrame, size: int = 4, percent: int = 80) -> DataFrame:
         frame.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    signed = stored(_chunks(texts, size).groupBy("set_hash").agg(*[F.first(c).alias(c) for c in ("n", "low", "keys")]).withColumnRenamed("set_hash", "node"), "signatures")
+    signed = stored(_chunks(texts, size).groupBy("set_hash").agg(*[F.first(c).alias(c) for c in ("n", "low", "odd", "keys")]).withColumnRenamed("set_hash", "node"), "signatures")
+    facts = [F.col("n"), *(F.col("low")[k].alias(f"low_{k}") for k in range(4)), *(F.col("odd")[k].alias(f"odd_{k}") for k in range(CELLS // 64))]
     keys = signed.select("node", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last").select("key")
-    buckets = stored(keys.join(shared, "key").join(signed.select("node", "n", *[F.col("low")[k].alias(f"low_{k}") for k in range(4)]), "node"), "buckets")
+    buckets = stored(keys.join(shared, "key").join(signed.select("node", *facts), "node"), "buckets")
     sets = stored(_full_sets(texts, store_keys(buckets, "node", int(spark.conf.get("spark.sql.shuffle.partitions"))), size), "sets")
 
     labels, apart = None, buckets.withColumn("label", F.col("node"))
-    facts = ["n", *(f"low_{k}" for k in range(4))]
+    facts = [c for c in buckets.columns if c not in ("node", "key")]
     for number in range(PIVOTS):
         pivots = apart.groupBy("key").agg(F.min(F.struct(F.xxhash64("node", F.lit(number)).alias("order"), "node", *facts)).alias("p"))
         pivots = pivots.select("key", F.col("p.node").alias("pivot"), *(F.col(f"p.{c}").alias(f"pivot_{c}") for c in facts))
