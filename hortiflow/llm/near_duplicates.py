@@ -14,8 +14,9 @@ shingle that only one of them has. No link is lost by that.
 Equal sets count as one. In a group that shares a key, every set is compared with a pivot,
 a few times over; then only sets that are still apart are compared with each other, and of
 those only pairs whose distances to each pivot differ by less than the allowed distance
-(the triangle inequality rules out the others). So large groups of copies take a number of
-comparisons in proportion to their size. All comparisons use the full sets.
+(the triangle inequality rules out the others). This is done in ``PASSES``, over a single
+key first and over all keys at last: sets that one pass has joined don't meet in the next,
+so most pairs of a large group are never listed. All comparisons use the full sets.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ from hortiflow.session import fresh_path
 CHUNKS, WIDTH = 12, 5
 PIVOTS = 3
 CELLS = 512
+PASSES = ([0], [WIDTH, 2 * WIDTH, 3 * WIDTH], list(range(CHUNKS * WIDTH)))  # places of the keys over which the remaining pairs meet
 MOST_DIFFERING = 30
 _FACTORS = (mix(np.arange(CHUNKS * WIDTH, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _PLACES = mix(np.arange(1, CHUNKS * WIDTH + 1, dtype=np.uint64) << np.uint64(32))
@@ -199,13 +201,13 @@ def link_sets(texts: DataFrame, size: int = 4, percent: int = 80) -> DataFrame:
 
     signed = stored(_chunks(texts, size).groupBy("set_hash").agg(*[F.first(c).alias(c) for c in ("n", "low", "odd", "keys")]).withColumnRenamed("set_hash", "node"), "signatures")
     facts = [F.col("n"), *(F.col("low")[k].alias(f"low_{k}") for k in range(4)), *(F.col("odd")[k].alias(f"odd_{k}") for k in range(CELLS // 64))]
-    keys = signed.select("node", F.explode("keys").alias("key"))
+    keys = signed.select("node", F.posexplode("keys").alias("place", "key"))
     shared = keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last").select("key")
     buckets = stored(keys.join(shared, "key").join(signed.select("node", *facts), "node"), "buckets")
     sets = stored(_full_sets(texts, store_keys(buckets, "node", int(spark.conf.get("spark.sql.shuffle.partitions"))), size), "sets")
 
     labels, apart = None, buckets.withColumn("label", F.col("node"))
-    facts = [c for c in buckets.columns if c not in ("node", "key")]
+    facts = [c for c in buckets.columns if c not in ("node", "place", "key")]
     for number in range(PIVOTS):
         pivots = apart.groupBy("key").agg(F.min(F.struct(F.xxhash64("node", F.lit(number)).alias("order"), "node", *facts)).alias("p"))
         pivots = pivots.select("key", F.col("p.node").alias("pivot"), *(F.col(f"p.{c}").alias(f"pivot_{c}") for c in facts))
@@ -219,14 +221,17 @@ def link_sets(texts: DataFrame, size: int = 4, percent: int = 80) -> DataFrame:
         left = stored(left, f"left-{number}")
         mixed = left.groupBy("key").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a < b").select("key")
         apart = left.join(mixed, "key", "left_semi")
-    x, y = apart.alias("x"), apart.alias("y")
     near = _may_link("x.", "y.", percent)
     for number in range(PIVOTS):
         near &= F.coalesce(F.abs(F.col(f"x.far_{number}") - F.col(f"y.far_{number}")) <= 1 - percent / 100 + 1e-9, F.lit(True))
-    rest = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.label") < F.col("y.label")) & near)
-    more = stored(_distances(rest.select(F.col("x.node").alias("src"), F.col("y.node").alias("dst")).distinct(), sets, percent), "rest").where("linked")
-    if not more.isEmpty():
-        labels = _merge(labels, more.select("src", "dst"))
+    apart = apart.drop("label")
+    for number, places in enumerate(PASSES):
+        own = apart.where(F.col("place").isin(places)).join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+        x, y = own.alias("x"), own.alias("y")
+        rest = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.label") < F.col("y.label")) & near)
+        more = stored(_distances(rest.select(F.col("x.node").alias("src"), F.col("y.node").alias("dst")).distinct(), sets, percent), f"rest-{number}").where("linked")
+        if not more.isEmpty():
+            labels = stored(_merge(labels, more.select("src", "dst")), f"joined-{number}")
     return labels.select(F.col("node").alias("set_hash"), F.col("label").alias("group"))
 
 
