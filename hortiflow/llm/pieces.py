@@ -157,13 +157,15 @@ def _fold(found: DataFrame, cuts: str, spell) -> DataFrame:
 def _fold_bits(found: DataFrame, spell) -> DataFrame:
     """The merges of short parts. Cuts are the bits of one number, and so is each edge: rank, start, size and id, from the high bits down."""
     edge = F.expr("shiftleft(coalesce(rank, 1048575), 43) | shiftleft(bigint(start), 37) | shiftleft(bigint(size), 31) | coalesce(id, 2147483647)")
-    edges = found.groupBy("hash").agg(F.max("part").alias("part"), F.max("n").alias("n"), F.sort_array(F.collect_list(edge)).alias("edges"))
+    rows = found.select("hash", edge.alias("edge"), "part")  # what is sorted by part stays narrow; the last single character tells the length
+    edges = rows.groupBy("hash").agg(F.max("part").alias("part"), F.sort_array(F.collect_list("edge")).alias("edges"))
     start, size = "int(shiftright(e, 37) & 63)", "int(shiftright(e, 31) & 63)"
     between = f"shiftleft(shiftleft(1L, {size} - 1) - 1, {start} + 1)"
     ends = f"(shiftleft(1L, {start}) | shiftleft(1L, {start} + {size}))"
     cuts = f"""aggregate(edges, shiftleft(1L, n + 1) - 1, (cuts, e) ->
         if(cuts & {ends} = {ends} and bit_count(cuts & {between}) = 1, cuts & ~{between}, cuts))"""
     chosen = f"filter(edges, e -> cuts & {ends} = {ends} and cuts & {between} = 0)"
+    edges = edges.withColumn("n", F.expr(f"array_max(transform(edges, e -> {start} + {size}))"))
     path = edges.withColumn("cuts", F.expr(cuts)).withColumn("path", F.expr(f"array_sort(transform({chosen}, e -> struct({start} as start, int(e & 2147483647) as id)))"))
     plain = F.expr("transform(path, e -> e.id)")
     return path.select("hash", F.when(F.array_contains(plain, 2147483647), F.expr(f"flatten(transform(path, e -> if(e.id = 2147483647, {spell('e.start')}, array(e.id))))"))
