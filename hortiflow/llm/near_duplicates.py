@@ -5,18 +5,18 @@ function; symbols of two sets agree with the probability of their similarity. Si
 that differ in fewer than ``2 * CHUNKS`` symbols have a chunk with at most one difference.
 Leaving out each symbol of each chunk in turn enumerates these differences, so all such
 pairs share a key. Beyond that distance pairs are still found by chance: of pairs with a
-similarity of 0.8, all but one in ten million meet. Pairs that meet are compared unless
-more than ``MOST_DIFFERING`` symbols differ in their low bits, which is as rare for them,
-or unless their parities prove them too different: of the shingles in each of ``CELLS``
-cells only an odd or even number is kept, and each cell in which two sets disagree holds a
-shingle that only one of them has. No link is lost by that.
-
-Equal sets count as one. In a group that shares a key, every set is compared with a pivot,
-a few times over; then only sets that are still apart are compared with each other, and of
-those only pairs whose distances to each pivot differ by less than the allowed distance
-(the triangle inequality rules out the others). This is done in ``PASSES``, over a single
-key first and over all keys at last: sets that one pass has joined don't meet in the next,
-so most pairs of a large group are never listed. All comparisons use the full sets.
+similarity of 0.8, all but one in ten million meet.
+
+Pairs that meet are compared unless their sketches prove them too different: each of
+``CELLS`` bits tells whether a cell holds an odd number of the set's shingles, so the bits
+in which two sets disagree count the shingles that only one of them has. Of sets with more
+than ``SKETCHED`` shingles every second, fourth, ... shingle counts. The limit on these bits
+lies ``SIGMAS`` standard deviations above what the least similar linked pair has.
+
+Equal sets count as one. In a group that shares a key, every set is first compared with the
+pivot, the set that meets most others over all keys; in a group of copies that is the text
+they come from. Afterwards only sets that are still apart are compared with each other, so
+the pairs of a large group are never listed. All comparisons use the full sets.
 """
 
 from __future__ import annotations
@@ -35,10 +35,7 @@ from hortiflow.operators.graph import min_label_components
 from hortiflow.session import fresh_path
 
 CHUNKS, WIDTH = 12, 5
-PIVOTS = 3
-CELLS = 512
-PASSES = ([0], [WIDTH, 2 * WIDTH, 3 * WIDTH], list(range(CHUNKS * WIDTH)))  # places of the keys over which the remaining pairs meet
-MOST_DIFFERING = 30
+CELLS, SKETCHED, SIGMAS = 1024, 2000, 6
 _FACTORS = (mix(np.arange(CHUNKS * WIDTH, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _PLACES = mix(np.arange(1, CHUNKS * WIDTH + 1, dtype=np.uint64) << np.uint64(32))
 
@@ -71,16 +68,12 @@ def chunk_keys(signatures: np.ndarray) -> np.ndarray:
     return mix(symbols.sum(axis=2, dtype=np.uint64)[:, :, None] - symbols).reshape(len(signatures), -1)
 
 
-def low_bits(signatures: np.ndarray) -> np.ndarray:
-    """Four numbers per signature that hold the lowest four bits of 15 symbols each."""
-    symbols = (signatures & np.uint32(15)).astype(np.uint64).reshape(len(signatures), 4, -1)
-    return (symbols << np.arange(0, 60, 4, dtype=np.uint64)).sum(axis=2, dtype=np.uint64)
-
-
-def parities(shingles: np.ndarray) -> np.ndarray:
-    """Whether each cell holds an odd number of the set's shingles, as the bits of ``CELLS / 64`` numbers."""
-    odd = np.bincount((shingles >> np.uint64(32)).astype(np.int64) % CELLS, minlength=CELLS) & 1
-    return np.packbits(odd.astype(bool)).view(np.uint64)
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """How often the set was halved before its shingles were counted, then the parities of all cells as the bits of ``CELLS / 64`` numbers."""
+    halved = max(0, int(np.ceil(np.log2(len(shingles) / SKETCHED))))
+    cells = (shingles >> np.uint64(32)).astype(np.int64)
+    odd = np.bincount(cells[(cells // CELLS) % (1 << halved) == 0] % CELLS, minlength=CELLS) & 1
+    return np.concatenate([np.array([halved], np.uint64), np.packbits(odd.astype(bool)).view(np.uint64)])
 
 
 def sign(docs: DataFrame, size: int = 4, text: str = "text") -> DataFrame:
@@ -96,27 +89,27 @@ def sign(docs: DataFrame, size: int = 4, text: str = "text") -> DataFrame:
 
 
 def _chunks(docs: DataFrame, size: int) -> DataFrame:
-    """(set_hash, n, low, odd, keys) of each set, at least once in each task: its hash, size, low signature bits, parities and chunk keys."""
+    """(set_hash, n, sketch, keys) of each set, at least once in each task: its hash, size, sketch and chunk keys."""
     def run(batches):
         seen: set[int] = set()
         for whole in batches:
             for batch in pieces(whole):
-                names, counts, signatures, odd = [], [], [], []
+                names, counts, signatures, sketches = [], [], [], []
                 for _, shingles in shingle_sets(batch.column(0), size):
                     if len(shingles) and (name := set_hash(shingles)) not in seen:
                         seen.add(name)
                         names.append(name)
                         counts.append(len(shingles))
                         signatures.append(signature(shingles))
-                        odd.append(parities(shingles))
+                        sketches.append(sketch(shingles))
                 if len(seen) > 1_000_000:
                     seen.clear()
                 if names:
-                    own = np.stack(signatures)
-                    rows = (pa.FixedSizeListArray.from_arrays(pa.array(x.reshape(-1).view(np.int64)), x.shape[1]).cast(pa.list_(pa.int64())) for x in (low_bits(own), np.stack(odd), chunk_keys(own)))
-                    yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(counts, pa.int64()), *rows], ["set_hash", "n", "low", "odd", "keys"])
+                    rows = (pa.FixedSizeListArray.from_arrays(pa.array(x.reshape(-1).view(np.int64)), x.shape[1]).cast(pa.list_(pa.int64()))
+                            for x in (np.stack(sketches), chunk_keys(np.stack(signatures))))
+                    yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(counts, pa.int64()), *rows], ["set_hash", "n", "sketch", "keys"])
 
-    return docs.mapInArrow(run, "set_hash bigint, n bigint, low array<bigint>, odd array<bigint>, keys array<bigint>")
+    return docs.mapInArrow(run, "set_hash bigint, n bigint, sketch array<bigint>, keys array<bigint>")
 
 
 def _full_sets(docs: DataFrame, wanted, size: int) -> DataFrame:
@@ -140,50 +133,38 @@ def _full_sets(docs: DataFrame, wanted, size: int) -> DataFrame:
     return docs.mapInArrow(run, "node bigint, shingles binary").groupBy("node").agg(F.first("shingles").alias("shingles"))
 
 
-def _distances(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Compare the full sets of pairs (src, dst): whether they are linked, and their Jaccard distance."""
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs (src, dst) whose full sets are similar enough."""
     def run(batches):
         for whole in batches:
             for batch in pieces(whole):
-                common, total = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
+                linked = np.zeros(len(batch), bool)
                 for k, (a, b) in enumerate(zip(batch.column("a"), batch.column("b"))):
                     both = np.sort(np.concatenate([np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)]))
-                    common[k] = np.count_nonzero(both[1:] == both[:-1])
-                    total[k] = len(both) - common[k]
-                yield pa.RecordBatch.from_arrays([batch.column("src"), batch.column("dst"), pa.array(100 * common >= percent * total), pa.array(1 - common / total)],
-                                                 ["src", "dst", "linked", "distance"])
+                    common = np.count_nonzero(both[1:] == both[:-1])
+                    linked[k] = 100 * common >= percent * (len(both) - common)
+                yield batch.select(["src", "dst"]).filter(pa.array(linked))
 
     joined = (pairs.join(sets.select(F.col("node").alias("src"), F.col("shingles").alias("a")), "src")
               .join(sets.select(F.col("node").alias("dst"), F.col("shingles").alias("b")), "dst"))
-    return joined.select("src", "dst", "a", "b").mapInArrow(run, "src bigint, dst bigint, linked boolean, distance double")
+    return joined.select("src", "dst", "a", "b").mapInArrow(run, "src bigint, dst bigint")
 
 
 def _may_link(one: str, other: str, percent: int) -> Column:
-    """Whether two sets may be linked, by their sizes, their parities, and how many symbols of their signatures differ in the lowest four bits."""
-    n, m = F.col(f"{one}n"), F.col(f"{other}n")
-    differing = F.lit(0)
-    for k in range(4):
-        bits = F.col(f"{one}low_{k}").bitwiseXOR(F.col(f"{other}low_{k}"))
-        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
-        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
-        differing += F.bit_count(bits.bitwiseAND(0x1111111111111111))
-    only_one = sum((F.bit_count(F.col(f"{one}odd_{k}").bitwiseXOR(F.col(f"{other}odd_{k}"))) for k in range(CELLS // 64)), F.lit(0))
-    return ((n * 100 >= m * percent) & (m * 100 >= n * percent) & (differing <= MOST_DIFFERING)
-            & (only_one * (100 + percent) <= (n + m) * (100 - percent)))
-
-
-def _merge(labels: DataFrame | None, links: DataFrame) -> DataFrame:
-    """(node, label) once ``links`` connect what ``labels`` keeps apart; nodes without a label are their own."""
-    if labels is not None:
-        for end in ("src", "dst"):
-            links = links.join(labels.select(F.col("node").alias(end), "label"), end, "left").withColumn(end, F.coalesce("label", end)).drop("label")
-        links = links.where("src != dst").distinct()
+    """Whether two sets may be linked, by their sizes and sketches."""
+    n, m, halved = F.col(f"{one}n"), F.col(f"{other}n"), F.col(f"{one}sketch_0")
+    differing = sum((F.bit_count(F.col(f"{one}sketch_{k}").bitwiseXOR(F.col(f"{other}sketch_{k}"))) for k in range(1, CELLS // 64 + 1)), F.lit(0))
+    most = (n + m) * (100 - percent) / (100 + percent)  # shingles that only one of two linked sets has
+    odd = (1 - F.exp(most * (-2 / CELLS) * F.pow(F.lit(0.5), halved))) / 2
+    likely = CELLS * odd + SIGMAS * F.sqrt(CELLS * odd * (1 - odd)) + SIGMAS
+    return ((n * 100 >= m * percent) & (m * 100 >= n * percent)
+            & ((halved != F.col(f"{other}sketch_0")) | (differing <= F.least(most, likely))))
+
+
+def _components(links: DataFrame) -> DataFrame:
+    """(node, label) of all ends of links; the label is the same for all nodes that links connect."""
     nodes = links.select(F.col("src").alias("node")).union(links.select("dst"))
-    joined = min_label_components(nodes, links, [], "node").withColumnRenamed("group_id", "label")
-    if labels is None:
-        return joined
-    moved = labels.join(joined.select(F.col("node").alias("label"), F.col("label").alias("to")), "label", "left").select("node", F.coalesce("to", "label").alias("label"))
-    return moved.union(joined.join(labels, "node", "left_anti").select("node", "label"))
+    return min_label_components(nodes, links, [], "node").withColumnRenamed("group_id", "label")
 
 
 def link_sets(texts: DataFrame, size: int = 4, percent: int = 80) -> DataFrame:
@@ -199,40 +180,32 @@ def link_sets(texts: DataFrame, size: int = 4, percent: int = 80) -> DataFrame:
         frame.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    signed = stored(_chunks(texts, size).groupBy("set_hash").agg(*[F.first(c).alias(c) for c in ("n", "low", "odd", "keys")]).withColumnRenamed("set_hash", "node"), "signatures")
-    facts = [F.col("n"), *(F.col("low")[k].alias(f"low_{k}") for k in range(4)), *(F.col("odd")[k].alias(f"odd_{k}") for k in range(CELLS // 64))]
-    keys = signed.select("node", F.posexplode("keys").alias("place", "key"))
-    shared = keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last").select("key")
-    buckets = stored(keys.join(shared, "key").join(signed.select("node", *facts), "node"), "buckets")
+    signed = stored(_chunks(texts, size).groupBy("set_hash").agg(*[F.first(c).alias(c) for c in ("n", "sketch", "keys")]).withColumnRenamed("set_hash", "node"), "signatures")
+    keys = signed.select("node", F.explode("keys").alias("key"))
+    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("met")).where("met > 1")
+    meeting = keys.join(shared, "key").groupBy("node").agg(F.sum("met").alias("weight"), F.collect_list("key").alias("keys"))
+    facts = ["node", "n", *(f"sketch_{k}" for k in range(CELLS // 64 + 1))]
+    buckets = stored(meeting.join(signed.drop("keys"), "node").select(
+        F.explode("keys").alias("key"), "weight", "node", "n", *(F.col("sketch")[k].alias(f"sketch_{k}") for k in range(CELLS // 64 + 1))), "buckets")
     sets = stored(_full_sets(texts, store_keys(buckets, "node", int(spark.conf.get("spark.sql.shuffle.partitions"))), size), "sets")
 
-    labels, apart = None, buckets.withColumn("label", F.col("node"))
-    facts = [c for c in buckets.columns if c not in ("node", "place", "key")]
-    for number in range(PIVOTS):
-        pivots = apart.groupBy("key").agg(F.min(F.struct(F.xxhash64("node", F.lit(number)).alias("order"), "node", *facts)).alias("p"))
-        pivots = pivots.select("key", F.col("p.node").alias("pivot"), *(F.col(f"p.{c}").alias(f"pivot_{c}") for c in facts))
-        met = apart.join(pivots, "key").where("node != pivot")
-        close = met.where(_may_link("", "pivot_", percent)).select(F.col("node").alias("src"), F.col("pivot").alias("dst")).distinct()
-        seen = stored(_distances(close, sets, percent), f"distances-{number}")
-        labels = stored(_merge(labels, seen.where("linked").select("src", "dst")), f"labels-{number}")
-        left = (met.drop("label", *(f"pivot_{c}" for c in facts))
-                .join(seen.select(F.col("src").alias("node"), F.col("dst").alias("pivot"), F.col("distance").alias(f"far_{number}")), ["node", "pivot"], "left")
-                .drop("pivot").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
-        left = stored(left, f"left-{number}")
-        mixed = left.groupBy("key").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a < b").select("key")
-        apart = left.join(mixed, "key", "left_semi")
-    near = _may_link("x.", "y.", percent)
-    for number in range(PIVOTS):
-        near &= F.coalesce(F.abs(F.col(f"x.far_{number}") - F.col(f"y.far_{number}")) <= 1 - percent / 100 + 1e-9, F.lit(True))
-    apart = apart.drop("label")
-    for number, places in enumerate(PASSES):
-        own = apart.where(F.col("place").isin(places)).join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-        x, y = own.alias("x"), own.alias("y")
-        rest = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.label") < F.col("y.label")) & near)
-        more = stored(_distances(rest.select(F.col("x.node").alias("src"), F.col("y.node").alias("dst")).distinct(), sets, percent), f"rest-{number}").where("linked")
-        if not more.isEmpty():
-            labels = stored(_merge(labels, more.select("src", "dst")), f"joined-{number}")
-    return labels.select(F.col("node").alias("set_hash"), F.col("label").alias("group"))
+    pivots = buckets.groupBy("key").agg(F.max(F.struct("weight", *facts)).alias("p")).select("key", *(F.col(f"p.{c}").alias(f"pivot_{c}") for c in facts))
+    near = buckets.join(pivots, "key").where((F.col("node") != F.col("pivot_node")) & _may_link("", "pivot_", percent))
+    links = stored(_linked(near.select(F.col("node").alias("src"), F.col("pivot_node").alias("dst")).distinct(), sets, percent), "links")
+    labels = stored(_components(links), "labels")
+
+    own = buckets.drop("weight").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    mixed = own.groupBy("key").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a < b").select("key")
+    apart = stored(own.join(mixed, "key", "left_semi"), "apart")
+    x, y = apart.alias("x"), apart.alias("y")
+    rest = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.label") < F.col("y.label")) & _may_link("x.", "y.", percent))
+    more = stored(_linked(rest.select(F.col("x.node").alias("src"), F.col("y.node").alias("dst")).distinct(), sets, percent), "more")
+    bridges = more
+    for end in ("src", "dst"):
+        bridges = bridges.join(labels.select(F.col("node").alias(end), "label"), end, "left").withColumn(end, F.coalesce("label", end)).drop("label")
+    joined = _components(bridges.distinct()).select(F.col("node").alias("label"), F.col("label").alias("group"))
+    nodes = labels.union(more.select("src", "src").union(more.select("dst", "dst")).distinct().join(labels, F.col("src") == labels["node"], "left_anti"))
+    return nodes.join(joined, "label", "left").select(F.col("node").alias("set_hash"), F.coalesce("group", "label").alias("group"))
 
 
 def group_documents(docs: DataFrame, size: int = 4, percent: int = 80, text: str = "text", row_id: str = "doc_id", keep_text: bool = True) -> DataFrame:
