@@ -130,7 +130,8 @@ def encode_parts(parts: DataFrame, model: PieceModel) -> DataFrame:
     table = F.broadcast(spark.createDataFrame(rows, "piece string, id int, cost double, rank bigint"))  # the model's vocabulary
     longest = max((len(p) for p, *_ in rows), default=1)
     # Parts are dealt out before their lattices are made, so that edges already lie beside those of the same part.
-    parts = parts.repartition("hash").withColumn("n", F.char_length("part"))
+    # The number of tasks is set, as adaptive execution would go by the size of the parts, not by that of their lattices.
+    parts = parts.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "hash").withColumn("n", F.char_length("part"))
     spans = parts.withColumn("start", F.explode(F.expr("sequence(0, n - 1)"))).withColumn("size", F.explode(F.expr(f"sequence(1, least({longest}, n - start))")))
     found = spans.join(table, F.expr("substring(part, start + 1, size)") == F.col("piece"), "left").where("id is not null or size = 1")
     # A character without a piece keeps its edge, without an id, and is spelt in bytes. Only such edges take the text along.
