@@ -1,18 +1,18 @@
-"""Exact BM25 search of documents like given ones: block-max WAND in each shard of the corpus, merged by global statistics.
-
-A first pass counts in how many documents each word occurs. Queries are whole texts, each
-reduced to its ``query_words`` words of greatest weight that other documents have too. A
-second pass takes the corpus in shards of bounded size: each builds an inverted index whose
-postings lie in blocks with the greatest score in them, and answers all queries, skipping
-blocks that can't reach the best ``k`` so far. All shards use the same statistics, so the
-best of their answers are the best of the corpus.
+"""Exact BM25 search of documents like given ones: an inverted index for each shard of the corpus, merged by global statistics.
+
+A first pass counts in how many documents each word occurs. Queries are whole texts, with
+all their words that other documents have too. A second pass takes the corpus in shards of
+bounded size: each builds an inverted index and answers all queries. A query of hundreds of
+words meets nearly every document, and bounds on scores rule out few of them, so all
+postings of its words are added up. All shards use the same statistics, so the best of their
+answers are the best of the corpus.
 """
 
 from __future__ import annotations
 
-import heapq
-from bisect import bisect_left
+from collections.abc import Iterable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from hortiflow.llm.tokens import WHITE_SPACE, word_batches
 from hortiflow.session import fresh_path
 
 K1, B = 1.2, 0.75
-BLOCK = 64  # postings under one maximum
+COMMON = 10  # words that at least one of so many documents holds are added up one by one, as dense rows where that pays
 SHARD_WORDS = 4_000_000
 
 
@@ -80,8 +80,8 @@ def count_words(texts: DataFrame) -> Statistics:
                       documents, sum(r["words"] for r in files.values()) / max(documents, 1))
 
 
-def store_queries(queries: DataFrame, statistics: Statistics, query_words: int) -> list[list[str]]:
-    """Write the weighted words of (id, text) rows in blocks of three arrays: words in order, query ids, weights."""
+def store_queries(queries: DataFrame, statistics: Statistics, query_words: int | None = None) -> list[list[str]]:
+    """Write the weighted words of (id, text) rows, all or the ``query_words`` weightiest, in blocks of three arrays: words in order, query ids, weights."""
     folder = fresh_path(queries.sparkSession, "search-queries")
 
     def run(batches):
@@ -94,7 +94,7 @@ def store_queries(queries: DataFrame, statistics: Statistics, query_words: int)
                     weight = np.where(n > 1, rarity * counts, 0)
                     order = np.lexsort((words, -weight, doc))
                     place = np.arange(len(order)) - np.searchsorted(doc[order], doc[order])
-                    best = order[(place < query_words) & (weight[order] > 0)]
+                    best = order[(weight[order] > 0) & (query_words is None or place < query_words)]
                     found.append((words[best], ids[row + doc[best]], weight[best]))
                 words, owner, weight = (np.concatenate(x) for x in zip(*found))
                 order = np.argsort(words)
@@ -103,61 +103,26 @@ def store_queries(queries: DataFrame, statistics: Statistics, query_words: int)
     return [r["files"] for r in queries.mapInArrow(run, "files array<string>").collect()]
 
 
-class Postings:
-    """One word's postings in a shard, with a cursor."""
-
-    __slots__ = ("docs", "scores", "tops", "top", "at", "doc")
-
-    def __init__(self, docs: list[int], scores: list[float]) -> None:
-        self.docs, self.scores = docs, scores
-        self.tops = [max(scores[k:k + BLOCK]) for k in range(0, len(scores), BLOCK)]
-        self.top, self.at, self.doc = max(self.tops), 0, docs[0]
-
-    def seek(self, doc: int) -> None:
-        self.at = bisect_left(self.docs, doc, self.at)
-        self.doc = self.docs[self.at] if self.at < len(self.docs) else 1 << 62
-
-
-def best_matches(lists: list[Postings], k: int) -> list[tuple[float, int]]:
-    """The ``k`` documents of greatest score as (score, -number); of equal scores, those of least number."""
-    best: list[tuple[float, int]] = []
-    while True:
-        lists.sort(key=lambda p: p.doc)
-        least, bound, pivot = best[0][0] if len(best) == k else 0.0, 0.0, -1
-        for n, p in enumerate(lists):
-            if p.doc == 1 << 62:
-                break
-            bound += p.top
-            if bound > least:
-                pivot = n
-                break
-        if pivot < 0:
-            return best
-        doc = lists[pivot].doc
-        while pivot + 1 < len(lists) and lists[pivot + 1].doc == doc:
-            pivot += 1
-        near, bound, after = lists[:pivot + 1], 0.0, lists[pivot + 1].doc if pivot + 1 < len(lists) else 1 << 62
-        for p in near:  # only blocks that may hold the pivot count
-            at = bisect_left(p.docs, doc, p.at)
-            if at < len(p.docs):
-                block = at // BLOCK
-                bound += p.tops[block]
-                after = min(after, p.docs[min(block * BLOCK + BLOCK, len(p.docs)) - 1] + 1)
-        if bound <= least:
-            for p in near:
-                p.seek(max(after, doc + 1))
-        elif near[0].doc == doc:
-            score = sum(sorted(p.scores[p.at] for p in near))
-            if len(best) < k:
-                heapq.heappush(best, (score, -doc))
-            elif score > least:
-                heapq.heapreplace(best, (score, -doc))
-            for p in near:
-                p.seek(doc + 1)
-        else:
-            for p in near:
-                if p.doc < doc:
-                    p.seek(doc)
+class Postings(NamedTuple):
+    """Documents that hold words of a query, and what each occurrence adds to the score."""
+
+    docs: np.ndarray
+    scores: np.ndarray
+
+
+def best_matches(lists: list[Postings], k: int, common: Iterable[Postings] = ()) -> list[tuple[float, int]]:
+    """The ``k`` documents of greatest score as (score, -number); of equal scores, those of least number.
+
+    Each of the ``common`` lists has a document once at most, or all documents that ``lists``
+    may have, in order, if its ``docs`` are a full slice.
+    """
+    total = np.bincount(np.concatenate([p.docs for p in lists]), np.concatenate([p.scores for p in lists]))
+    for p in common:
+        total[p.docs] += p.scores
+    least = np.partition(total, -k)[-k] if len(total) > k else 0.0
+    best = np.flatnonzero((total >= least) & (total > 0))
+    best = best[np.argsort(-total[best], kind="stable")[:k]]
+    return list(zip(total[best].tolist(), (-best).tolist()))
 
 
 def answer(ids: np.ndarray, words: np.ndarray, first: np.ndarray, statistics: Statistics, queries: list[list[str]], k: int):
@@ -166,30 +131,41 @@ def answer(ids: np.ndarray, words: np.ndarray, first: np.ndarray, statistics: St
     number = np.empty(len(ids), np.int64)
     number[order] = np.arange(len(ids))
     terms, doc, counts = word_counts(words, first)
-    length = np.diff(first)[doc]
+    length, doc = np.diff(first)[doc], number[doc]
     parts = counts * (K1 + 1) / (counts + K1 * (1 - B + B * length / max(statistics.mean_length, 1e-9)))
     starts = np.append(run_starts(terms), len(terms))
-    own = terms[starts[:-1]]
+    own, sizes = terms[starts[:-1]], np.diff(starts)
+    common = statistics.found_in.find(own) * COMMON >= statistics.documents  # the same in all shards, so equal texts get equal sums
+    everyone, postings = Postings(np.arange(len(ids)), np.zeros(len(ids))), {}
+    for at in np.flatnonzero(common).tolist():
+        a, b = starts[at], starts[at + 1]
+        postings[at] = Postings(doc[a:b], parts[a:b])
+        if sizes[at] * COMMON >= len(ids):
+            postings[at] = Postings(slice(None), np.zeros(len(ids)))
+            postings[at].scores[doc[a:b]] = parts[a:b]
     for files in queries:
         wanted, owner, weight = map(map_array, files)
         place = np.minimum(np.searchsorted(own, wanted), len(own) - 1)
         there = np.flatnonzero(own[place] == wanted)
-        for run in np.split(there[o := np.argsort(owner[there], kind="stable")], run_starts(owner[there][o])[1:]) if len(there) else ():
-            lists = []
-            for at in run.tolist():
-                a, b = starts[place[at]], starts[place[at] + 1]
-                by_number = np.argsort(number[doc[a:b]])
-                lists.append(Postings(number[doc[a:b]][by_number].tolist(), (parts[a:b][by_number] * weight[at]).tolist()))
-            for score, n in best_matches(lists, k):
-                yield int(owner[run[0]]), int(ids[order[-n]]), score
-
-
-def similar_documents(docs: DataFrame, queries: DataFrame, k: int = 10, query_words: int = 24, text: str = "text", row_id: str = "doc_id",
+        there = there[np.argsort(owner[there], kind="stable")]
+        for run in np.split(there, run_starts(owner[there])[1:]) if len(there) else ():
+            often = common[place[run]]
+            rare, often = run[~often], run[often]
+            n = sizes[place[rare]]
+            at = np.arange(n.sum()) + np.repeat(starts[place[rare]] - np.cumsum(n) + n, n)
+            lists = [everyone, Postings(doc[at], parts[at] * np.repeat(weight[rare], n))]
+            more = (Postings(p.docs, p.scores * w) for p, w in zip(map(postings.get, place[often].tolist()), weight[often].tolist()))
+            for score, found in best_matches(lists, k, more):
+                yield int(owner[run[0]]), int(ids[order[-found]]), score
+
+
+def similar_documents(docs: DataFrame, queries: DataFrame, k: int = 10, query_words: int | None = None, text: str = "text", row_id: str = "doc_id",
                       shard_words: int = SHARD_WORDS) -> DataFrame:
     """(query_id, rank, doc_id, score): the ``k`` documents with the best BM25 scores for each row of ``queries``.
 
     Both tables have ``row_id``, a whole number, and ``text``; rows with null ids are left out.
-    A query is its own best match if it is among ``docs``. Equal scores rank by id; rows with
+    A query searches by all its words unless ``query_words`` bounds their number, and is its own
+    best match if it is among ``docs``. Equal scores rank by id; rows with
     equal query ids are one query. Queries without a word that two documents hold have no rows.
     """
     docs = docs.select(F.col(row_id).cast("bigint").alias("id"), F.col(text).alias("text")).dropna(subset=["id"])

@@ -39,6 +39,20 @@ def test_best_scores_equal_scoring_everything(spark, shard_words):
     assert all(got[q] == pytest.approx(expected[q]) for q in queries)
 
 
+def test_long_texts_search_by_all_their_words(spark):
+    rng = random.Random(4)
+    docs = [(k, " ".join(f"w{int(rng.paretovariate(0.5)) % 900}" for _ in range(rng.randint(100, 400)))) for k in range(150)]
+    docs += [(k + 500, t) for k, t in docs[:20]]
+    table = spark.createDataFrame(docs, "doc_id int, text string").coalesce(2)
+    expected, own = plain_search(docs, range(0, 150, 5), 10, None)
+    assert min(len(own[q]) for q in expected) > 24
+    got = {q: [] for q in expected}
+    for r in search.similar_documents(table, table.where("doc_id < 150 and doc_id % 5 = 0"), shard_words=9000).orderBy("query_id", "rank").collect():
+        got[r["query_id"]].append((r["score"], r["doc_id"]))
+    assert all([s for s, _ in got[q]] == pytest.approx(expected[q]) for q in expected)
+    assert all([d for _, d in got[q]][:2] == [q, q + 500] for q in range(0, 20, 5))
+
+
 def test_pruning_keeps_the_best_in_long_lists():
     rng = random.Random(2)
     for _ in range(60):
