@@ -1,7 +1,7 @@
 """Delete runs of lines that occurred earlier in the corpus, found by winnowing.
 
-A run is ``run`` consecutive lines that are not blank, or one line of ``long_line`` words.
-Each window of ``run`` lines selects the line with the least hash as its fingerprint, so
+A run is ``run`` consecutive lines that are not blank, or fewer that hold ``long_line`` words
+together. Each such window selects the line with the least hash as its fingerprint, so
 two equal runs always share one. Only windows around fingerprints that occur more than
 once are compared: such matches, extended to both sides of the shared line, are the runs
 that repeat. A run's first occurrence stays, by document id, then by position; the lines
@@ -34,13 +34,13 @@ def fingerprints(texts: pa.Array, run: int, long_line: int) -> list[list[dict]]:
         lines = hash_spans(byte_values(own), starts, stops)
         words, _, _ = word_spans(data, bounds, WHITE_SPACE)
         doc = np.repeat(np.arange(row, last), np.diff(first))
-        long = np.flatnonzero(np.searchsorted(words, stops) - np.searchsorted(words, starts) >= long_line)
-        found = [(doc[long], lines[long], long, np.ones_like(long), lines[long])]
-        if len(lines) >= run:
-            at = np.arange(len(lines) - run + 1)
-            at = at[doc[at] == doc[at + run - 1]]
-            least = np.min([lines[at + k] for k in range(run)], axis=0) if len(at) else lines[:0]
-            found.append((doc[at], least, at, np.full_like(at, run), ngrams(lines, run)[at]))
+        before, upto = np.searchsorted(words, starts), np.searchsorted(words, stops)
+        found = [(doc[:0], lines[:0], doc[:0], doc[:0], lines[:0])]
+        for size in range(1, min(run, len(lines)) + 1):
+            at = np.arange(len(lines) - size + 1)
+            at = at[(doc[at] == doc[at + size - 1]) & ((size == run) | (upto[at + size - 1] - before[at] >= long_line))]
+            least = np.min([lines[at + k] for k in range(size)], axis=0)
+            found.append((doc[at], least, at, np.full_like(at, size), ngrams(lines, size)[at]))
         docs, marks, at, n, runs = (np.concatenate(x) for x in zip(*found))
         selected: dict[tuple[int, int], list[dict]] = {}
         for d, mark, a, length, hashed in zip(docs.tolist(), marks.view(np.int64).tolist(), (at - first[docs - row]).tolist(), n.tolist(), runs.view(np.int64).tolist()):

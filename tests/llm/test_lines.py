@@ -11,9 +11,9 @@ def plain_cuts(docs, run, long_line):
         own = [x.lower() for x in (text or "").split("\n") if x.strip()]
         gone = set()
         for at in range(len(own)):
-            for n in (1, run):
+            for n in range(1, run + 1):
                 part = tuple(own[at:at + n])
-                if len(part) == n and (n == run or len(part[0].split()) >= long_line):
+                if len(part) == n and (n == run or len(" ".join(part).split()) >= long_line):
                     if part in seen:
                         gone.update(range(at, at + n))
                     seen.add(part)
@@ -34,6 +34,13 @@ def test_cuts_equal_plain_comparison(spark):
         assert r["text"] == (lines.without_lines(texts[r["doc_id"]], expected[r["doc_id"]]) if expected[r["doc_id"]] else texts[r["doc_id"]])
 
 
+def test_long_passage_on_two_lines(spark):
+    one, two = " ".join(f"a{k}" for k in range(41)), " ".join(f"b{k}" for k in range(43))
+    docs = spark.createDataFrame([(1, f"x\n{one}\n{two}\ny"), (2, f"z\n{one}\n\n{two}"), (3, f"{one}\nv\n{two}")], "doc_id int, text string")
+    got = {r["doc_id"]: (r["text"], r["lines_cut"]) for r in lines.drop_repeated_runs(docs).collect()}
+    assert got == {1: (f"x\n{one}\n{two}\ny", 0), 2: ("z\n", 2), 3: (f"{one}\nv\n{two}", 0)}
+
+
 def test_repeated_rows_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "a\nb\nc"), (1, "a\nb\nc"), (None, "x"), (2, "A\nb\n\nc\nd")], "doc_id int, text string")
     got = sorted((r["text"], r["lines_cut"]) for r in lines.drop_repeated_runs(docs).collect())
