@@ -34,9 +34,10 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the least id."""
-    grouped = near_duplicates.group_documents(docs).where("kept").dropDuplicates(["doc_id", "component_id"])
-    return grouped.select(docs.columns)
+    """Of each group of near duplicates, keep the document with the least id; documents without words all stay."""
+    kept = near_duplicates.group_documents(docs).where("kept")
+    wordless = F.when(F.col("component_hash").isNull(), F.monotonically_increasing_id())
+    return kept.withColumn("_wordless", wordless).dropDuplicates(["component_hash", "_wordless"]).select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

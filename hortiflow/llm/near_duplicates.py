@@ -209,21 +209,23 @@ def link_sets(texts: DataFrame, size: int = 4, percent: int = 80) -> DataFrame:
 
 
 def group_documents(docs: DataFrame, size: int = 4, percent: int = 80, text: str = "text", row_id: str = "doc_id", keep_text: bool = True) -> DataFrame:
-    """Add ``n_shingles``, ``component_id`` and ``kept`` to ``docs``.
+    """Add ``n_shingles``, ``component_id``, ``kept`` and ``component_hash`` to ``docs``.
 
     ``component_id`` is the least id among the documents that links connect, a document
     without words being alone; ``kept`` is true where it is the document's own id. Null ids
     are never kept if another document of the group has an id. Rows with equal ids fare
-    alike. Columns of ``docs`` with the new names are replaced.
+    alike. ``component_hash`` tells groups apart even if they share an id or have none; it is
+    null for texts without words. Columns of ``docs`` with the new names are replaced.
     """
-    signed = without(sign(docs, size, text), ["component_id", "kept", "group", *([] if keep_text else [text])])
+    signed = without(sign(docs, size, text), ["component_id", "kept", "component_hash", "group", *([] if keep_text else [text])])
     groups = link_sets(docs.select(text), size, percent)
     ids = (sign(docs.select(row_id, text), size, text).select(F.col(row_id).alias("_id"), "set_hash").dropna(subset=["set_hash"])
            .groupBy("set_hash").agg(F.min("_id").alias("_id"), F.count(F.lit(1)).alias("_n")).join(groups, "set_hash", "left"))
-    alone = ids.where("group is null and _n > 1").select("set_hash", F.col("_id").alias("component_id"))
+    alone = ids.where("group is null and _n > 1").select("set_hash", F.col("_id").alias("component_id"), F.col("set_hash").alias("group"))
     linked = ids.where("group is not null")
     least = linked.groupBy("group").agg(F.min("_id").alias("component_id"))
-    classes = alone.union(linked.join(least, "group").select("set_hash", "component_id"))
+    classes = alone.union(linked.join(least, "group").select("set_hash", "component_id", "group"))
     own = F.coalesce("component_id", row_id)
     return (signed.join(classes, "set_hash", "left").withColumn("component_id", own)
-            .withColumn("kept", F.col(row_id).eqNullSafe(F.col("component_id"))).drop("set_hash"))
+            .withColumn("kept", F.col(row_id).eqNullSafe(F.col("component_id")))
+            .withColumn("component_hash", F.coalesce("group", "set_hash")).drop("set_hash", "group"))
