@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
+from hortiflow.session import fresh_path
+
 PIECE_BYTES = 4 << 20
 
 
@@ -18,6 +20,13 @@ def without(frame: DataFrame, names: list[str]) -> DataFrame:
     return frame.select([frame[f"`{c.replace('`', '``')}`"] for c in frame.columns if c.lower() not in taken])
 
 
+def stored(frame: DataFrame, label: str) -> DataFrame:
+    """``frame`` written to the session's shared work folder and read back, so that it is computed once."""
+    path = fresh_path(frame.sparkSession, label)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def pieces(batch: pa.RecordBatch, limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each piece holds about ``limit`` bytes, one row at least."""
     rows = max(1, int(len(batch) * limit / max(batch.nbytes, 1)))

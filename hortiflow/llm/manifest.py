@@ -21,8 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hortiflow.llm.frames import without
-from hortiflow.session import fresh_path
+from hortiflow.llm.frames import stored, without
 
 WIDTH = 16
 BLOCK = WIDTH ** 3
@@ -104,19 +103,13 @@ def _block_root(key: tuple, nodes: pa.Table) -> pa.Table:
                     pa.schema([("tree", pa.string()), ("place", pa.int64()), ("total", pa.int64()), ("digest", pa.string())]))
 
 
-def _stored(frame: DataFrame, label: str) -> DataFrame:
-    path = fresh_path(frame.sparkSession, label)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
 def _numbered(nodes: DataFrame, order: list[str]) -> DataFrame:
     """``nodes`` with their ``place`` in the order of their tree, from 0, and the tree's ``total``.
 
     One exchange sorts all rows by tree and order over many tasks, so a large tree is numbered by many of them.
     """
     keys = ["tree", *order]
-    row = _stored(nodes.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    row = stored(nodes.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("_row", F.monotonically_increasing_id()), "numbered")
     row = row.withColumn("_part", F.shiftright("_row", 33))
     parts = row.groupBy("tree", "_part").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
     tree = Window.partitionBy("tree")
@@ -132,7 +125,7 @@ def _storeys(nodes: DataFrame) -> list[DataFrame]:
     while not storeys[-1].where("total > 1").isEmpty() or len(storeys) == 1:
         below = storeys[-1] if len(storeys) == 1 else storeys[-1].where("total > 1")
         roots = below.select("tree", F.expr(f"place div {BLOCK}").alias("block"), "place", "total", "digest")
-        storeys.append(_stored(roots.groupBy("tree", "block").applyInArrow(_block_root, "tree string, place bigint, total bigint, digest string"),
+        storeys.append(stored(roots.groupBy("tree", "block").applyInArrow(_block_root, "tree string, place bigint, total bigint, digest string"),
                                "storey"))
     return storeys
 
@@ -161,7 +154,7 @@ def _descend(storeys: list[DataFrame], tops: DataFrame) -> DataFrame:
         blocks = nodes.withColumn("block", F.expr(f"place div {BLOCK}"))
         above = blocks.groupBy("tree", "block").cogroup(above.groupBy("tree", "block")).applyInArrow(complete, schema)
         if number:
-            above = _stored(above, "witnesses")
+            above = stored(above, "witnesses")
     return above
 
 
@@ -176,7 +169,7 @@ def add_witnesses(leaves: DataFrame, group: str = "source", key: str = "doc_id",
     own = [F.col(f"`{c.replace('`', '``')}`") for c in leaves.columns]
     rows = leaves.select(F.struct(*own).alias("row"), field(F.col(group)).alias("tree"), F.col(group).alias("label"),
                          F.col(key).alias("key"), F.col(leaf).alias("digest"))
-    nodes = _numbered(_stored(rows, "leaves"), ["key", "digest"]).select("tree", "place", "total", "digest", "label", "row")
+    nodes = _numbered(stored(rows, "leaves"), ["key", "digest"]).select("tree", "place", "total", "digest", "label", "row")
     storeys = _storeys(nodes.select("tree", "place", "total", "digest", "row"))
     ends = [storey.where("total = 1").select("tree", "digest") for storey in storeys[1:]]
     subroots = ends[0]
@@ -187,5 +180,5 @@ def add_witnesses(leaves: DataFrame, group: str = "source", key: str = "doc_id",
     upper = _storeys(trees.select("tree", "place", "total", "digest", "row"))
     root = upper[-1].where("total = 1").select("tree", F.lit(None).cast("string").alias("subroot"), F.col("digest").alias("root"),
                                               F.array().cast(_STEPS).alias("witness"))
-    tops = _stored(_descend(upper, root).select(F.col("row").alias("tree"), F.col("digest").alias("subroot"), "root", "witness"), "subroots")
+    tops = stored(_descend(upper, root).select(F.col("row").alias("tree"), F.col("digest").alias("subroot"), "root", "witness"), "subroots")
     return _descend(storeys, tops).select("row.*", "subroot", "root", "witness")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hortiflow.llm import archive, contamination, language_model, licenses, lines, near_duplicates, pieces, quality, search, sharding
+from hortiflow.llm import archive, contamination, language_model, licenses, lines, near_duplicates, pieces, quality, search, sharding, toxicity
 from hortiflow.session import fresh_path
 
 
@@ -52,6 +52,13 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each document is toxic; a fifth of the labels is held out."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text").withColumn("held_out", F.coalesce(_fold() == 0, F.lit(False)))
+    tagged = toxicity.tag(docs, toxicity.train(docs, _table(spark, folder, "labels").where(_fold() != 0)))
+    return tagged.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document lies in passages of ten words that benchmark items hold too."""
     found = contamination.find_items(_table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "benchmark"))
