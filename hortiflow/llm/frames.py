@@ -45,12 +45,14 @@ def with_text_columns(docs: DataFrame, schema: str, start: Callable[[], Callable
     added: StructType = _parse_datatype_string(schema)
     docs = without(docs, added.names)
     arrow = to_arrow_schema(added)
+    column = docs.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
         for whole in batches:
             for batch in pieces(whole):
-                made = [pa.array(x, type=f.type) for x, f in zip(work(batch.column(text)), arrow)]
+                made = [pa.array(x, type=f.type) for x, f in zip(work(batch.column(column)), arrow)]
                 yield pa.RecordBatch.from_arrays([*batch.columns, *made], names=[*batch.schema.names, *arrow.names])
 
-    return docs.mapInArrow(run, StructType([*docs.schema.fields, *added.fields]))
+    # Columns go by number on the way, as names with dots in them can't be looked up.
+    return docs.toDF(*map(str, range(len(docs.columns)))).mapInArrow(run, StructType([*docs.schema.fields, *added.fields]))

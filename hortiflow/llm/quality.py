@@ -121,11 +121,10 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", most: int
     chosen = (labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).dropna().dropDuplicates(["key"])
               .orderBy(F.xxhash64("key"), "key").limit(most))
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(chosen), "key")  # ``most`` rows
-    rows = (with_text_columns(texts, "vector array<float>", lambda: lambda column: [list(text_vectors(column))])
-            .select("key", "label", "vector").dropDuplicates(["key"]).toPandas().sort_values("key"))
-    if rows.empty:
-        return fit(np.zeros((0, SIZE + 1)), np.zeros(0))
-    return fit(np.stack(rows["vector"]).astype(float), rows["label"].to_numpy())
+    rows = (with_text_columns(texts, "vector binary", lambda: lambda column: [[v.tobytes() for v in text_vectors(column)]])
+            .select("key", "label", "vector").dropDuplicates(["key"]).toArrow().sort_by("key"))
+    vectors = np.frombuffer(b"".join(rows["vector"].to_pylist()), np.float32)
+    return fit(vectors.reshape(-1, SIZE + 1), rows["label"].to_numpy())
 
 
 def score(docs: DataFrame, classifier: Classifier, text: str = "text") -> DataFrame:
