@@ -9,6 +9,7 @@ are left.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,31 +20,45 @@ from hortiflow.session import fresh_path
 LEAST_QUALITY = 0.3
 
 
+def _beside(docs: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``work``, which sees only ``doc_id`` and ``text``, and return the columns of ``docs`` for the rows it keeps.
+
+    The other columns travel in one, so that none can clash with those that an operator adds.
+    """
+    rest = [c for c in docs.columns if c not in ("doc_id", "text")]
+    packed = docs.select("doc_id", "text", F.struct([F.col(_quoted(c)).alias(f"c{k}") for k, c in enumerate(rest)] or [F.lit(0)]).alias("_rest"))
+    own = {c: F.col("_rest")[f"c{k}"].alias(c) for k, c in enumerate(rest)}
+    return work(packed).select([own.get(c, c) for c in docs.columns])
+
+
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that the quality classifier, trained on ``labels``, scores below ``LEAST_QUALITY``."""
     classifier = quality.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    scored = quality.score(docs.withColumnRenamed("score", "_score") if "score" in docs.columns else docs, classifier)
-    kept = scored.where(F.col("score") >= LEAST_QUALITY).drop("score")
-    return kept.withColumnRenamed("_score", "score") if "_score" in kept.columns else kept
+    return _beside(docs, lambda own: quality.score(own, classifier).where(F.col("score") >= LEAST_QUALITY))
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut runs of lines that earlier documents have; documents of which nothing else is left go."""
-    cut = lines.drop_repeated_runs(docs).where((F.col("lines_cut") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")).drop("lines_cut")
+    left = (F.col("lines_cut") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")
+    cut = _beside(docs, lambda own: lines.drop_repeated_runs(own).where(left))
     return cut.withColumn("n_chars", F.char_length("text").cast("bigint")) if "n_chars" in cut.columns else cut
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates, keep the document with the least id; documents without words all stay."""
-    kept = near_duplicates.group_documents(docs).where("kept")
     wordless = F.when(F.col("component_hash").isNull(), F.monotonically_increasing_id())
-    return kept.withColumn("_wordless", wordless).dropDuplicates(["component_hash", "_wordless"]).select(docs.columns)
+    return _beside(docs, lambda own: near_duplicates.group_documents(own).where("kept").withColumn("_wordless", wordless)
+                   .dropDuplicates(["component_hash", "_wordless"]))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents with passages of ``benchmark`` items."""
-    found = contamination.find_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return found.where(F.size("items") == 0).select(docs.columns)
+    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return _beside(docs, lambda own: contamination.find_items(own, items).where(F.size("items") == 0))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
