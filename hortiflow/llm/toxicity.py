@@ -136,15 +136,17 @@ def fit_field(features: np.ndarray, begins: np.ndarray, tags: np.ndarray, steps:
     """Weights and links that make the given tags likely, by gradient steps over batches of whole sequences."""
     weights = np.zeros(BUCKETS, np.float32)
     links = np.array([[0.0, -4.0], [0.0, -2.0]])
-    used, own = np.unique(features, return_inverse=True)
-    own = own.reshape(features.shape)
+    taken = np.zeros(BUCKETS, bool)
+    for a in range(0, len(features), batch):
+        taken[features[a:a + batch]] = True
+    used, own = np.flatnonzero(taken), np.cumsum(taken, dtype=np.int32) - 1
     tagger = Tagger(np.zeros(len(used)), np.exp(links), np.zeros(3))
     squares, link_squares = np.full(len(used), 1e-4), np.full((2, 2), 1e-4)
     heads = np.flatnonzero(begins)
     cuts = np.unique([*heads[np.searchsorted(heads, np.arange(0, len(tags), batch), "right") - 1], len(tags)]) if len(tags) else [0]
     for k in range(steps if len(tags) else 0):
         a, b = cuts[k % (len(cuts) - 1):][:2]
-        part, starts, truth = own[a:b], begins[a:b], tags[a:b]
+        part, starts, truth = own[features[a:b]], begins[a:b], tags[a:b]
         odds = tagger.own_odds(part)
         before, after = forward_backward(odds, starts, tagger.links)
         joint = odds * before * after
@@ -159,7 +161,7 @@ def fit_field(features: np.ndarray, begins: np.ndarray, tags: np.ndarray, steps:
         right = np.stack([np.ones(b - a - 1), (odds * after)[1:]], 1)[inner]
         pairs = left[:, :, None] * right[:, None, :] * tagger.links
         expected = (pairs / pairs.sum((1, 2), keepdims=True)).sum(0)
-        seen = np.bincount(truth[:-1][inner] * 2 + truth[1:][inner], minlength=4).reshape(2, 2)
+        seen = np.bincount(truth[:-1][inner] * np.uint8(2) + truth[1:][inner], minlength=4).reshape(2, 2)
         slope = expected - seen + 1e-3 * links
         link_squares += slope * slope
         links -= 0.1 * slope / np.sqrt(link_squares)
@@ -209,7 +211,7 @@ def _evidence(texts: DataFrame) -> np.ndarray:
 
 
 def _tagged_windows(texts: DataFrame, evidence: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Features, first words and tags of stretches of ``WINDOW`` words: all with evidence in them, and each sixteenth other one."""
+    """Features, first words and tags of stretches of ``WINDOW`` words: all with clear evidence in them, and each sixteenth other one."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -221,7 +223,7 @@ def _tagged_windows(texts: DataFrame, evidence: np.ndarray) -> tuple[np.ndarray,
                 begins = (np.arange(len(text)) - first[text]) % WINDOW == 0
                 window = np.cumsum(begins) - 1
                 sure = evidence[features[:, :_OWN]].max(1)
-                chosen = np.bincount(window, sure > 0) > 0
+                chosen = np.bincount(window, sure >= SURE) > 0
                 chosen |= mix(features[begins, 0].astype(np.uint64)) % np.uint64(16) == 0
                 keep = chosen[window]
                 tags = (sure >= SURE) & (labels[row + text] == 1)
@@ -229,8 +231,9 @@ def _tagged_windows(texts: DataFrame, evidence: np.ndarray) -> tuple[np.ndarray,
                                                   pa.array([tags[keep].tobytes()])], ["features", "begins", "tags"])
 
     found = texts.mapInArrow(cut, "features binary, begins binary, tags binary").toArrow()
-    whole = [b"".join(found[name].to_pylist()) for name in found.column_names]
-    return np.frombuffer(whole[0], np.int32).reshape(-1, _OWN + 2), np.frombuffer(whole[1], bool), np.frombuffer(whole[2], np.uint8).astype(np.int64)
+    features, begins, tags = (np.concatenate([np.zeros(0, kind), *(np.frombuffer(x.as_buffer(), kind) for x in found[name])])
+                              for name, kind in (("features", np.int32), ("begins", bool), ("tags", np.uint8)))
+    return features.reshape(-1, _OWN + 2), begins, tags
 
 
 def _least_shingle(texts: pa.Array) -> list[np.ndarray]:
