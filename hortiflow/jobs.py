@@ -1,7 +1,8 @@
 """Entry points: one function per job, each taking a session and the folder holding
 the staging tables, returning the job's result as a lazy DataFrame.
 
-Parameters such as the run's load time use the module defaults so that a run
+A load writes its passed and error tables to a fresh warehouse folder, in its own modes, and
+returns the rows it wrote with their outcome. Parameters such as the run's load time use the module defaults so that a run
 is reproducible; callers that schedule real loads call the plan functions in
 ``hortiflow.plans`` with their own values.
 """
@@ -11,20 +12,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hortiflow.plans import (allocation, analytics, audit, cost, forecast, harvest, masters, packing, refresh, status,
-                             weighings)
+from hortiflow.plans import (allocation, analytics, audit, cost, forecast, harvest, loads, masters, packing, refresh,
+                             reports, status, weighings)
 from hortiflow.session import fresh_path
 from hortiflow.sources import files, schemas, sinks
 from hortiflow.sources.tables import Staging
+from hortiflow.sources.versions import VersionedTable
 
 # Year loaded by the yearly backfills when none is given.
 BACKFILL_YEAR = 2024
 
 
+def _load(spark: SparkSession, name: str, flagged: DataFrame, staging: DataFrame) -> DataFrame:
+    """Write a load's tables and return its rows."""
+    folder = fresh_path(spark, name)
+    return loads.publish(spark, name, flagged, f"{folder}/passed", f"{folder}/error", staging=staging).flagged
+
+
 def harvest_daily_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Daily harvest load: passed and error totals with reasons."""
     st = Staging(spark, base)
-    return harvest.harvest_daily(st.daily_inbound, st.gh_construction, st.sku_master, st.batch_stage)
+    return _load(spark, "harvest_daily_upsert", _daily(st), st.daily_inbound)
 
 
 STAGING_TABLES = ("veg_master", "sku_master", "gh_construction", "batch_stage", "gh_status", "crew_history",
@@ -33,43 +41,50 @@ STAGING_TABLES = ("veg_master", "sku_master", "gh_construction", "batch_stage",
 
 def variety_master_load(spark: SparkSession, base: str) -> DataFrame:
     """Variety master load: tagged errors for missing variant or category."""
-    return masters.variety_master(Staging(spark, base).veg_master)
+    st = Staging(spark, base)
+    return _load(spark, "variety_master_load", masters.variety_master(st.veg_master), st.veg_master)
 
 
 def sku_master_load(spark: SparkSession, base: str) -> DataFrame:
     """SKU master load: first row per code and variant name; kept rows with nulls reported."""
-    return masters.sku_master(Staging(spark, base).sku_master)
+    st = Staging(spark, base)
+    return _load(spark, "sku_master_load", masters.sku_master(st.sku_master), st.sku_master)
 
 
 def greenhouse_master_load(spark: SparkSession, base: str) -> DataFrame:
     """Greenhouse master load: repeated codes rejected; null and blank-padded codes reported."""
-    return masters.greenhouse_master(Staging(spark, base).gh_construction)
+    st = Staging(spark, base)
+    return _load(spark, "greenhouse_master_load", masters.greenhouse_master(st.gh_construction), st.gh_construction)
 
 
 def batch_master_load(spark: SparkSession, base: str) -> DataFrame:
     """Batch master load: dates parsed, greenhouse then variety checked."""
     st = Staging(spark, base)
-    return masters.batch_master(st.batch_stage, st.gh_construction, st.veg_master)
+    return _load(spark, "batch_master_load", masters.batch_master(st.batch_stage, st.gh_construction, st.veg_master), st.batch_stage)
 
 
 def material_master_load(spark: SparkSession, base: str) -> DataFrame:
     """Material master load: tagged errors for missing id, name or unit."""
-    return masters.material_master(Staging(spark, base).material_master)
+    st = Staging(spark, base)
+    return _load(spark, "material_master_load", masters.material_master(st.material_master), st.material_master)
 
 
 def unit_master_load(spark: SparkSession, base: str) -> DataFrame:
     """Unit master load: null ids rejected, full-row repeats reported."""
-    return masters.unit_master(Staging(spark, base).unit_master)
+    st = Staging(spark, base)
+    return _load(spark, "unit_master_load", masters.unit_master(st.unit_master), st.unit_master)
 
 
 def yield_curve_load(spark: SparkSession, base: str) -> DataFrame:
     """Ideal yield curve copied with a load stamp."""
-    return masters.yield_curve(Staging(spark, base).yield_curve)
+    st = Staging(spark, base)
+    return _load(spark, "yield_curve_load", masters.yield_curve(st.yield_curve), st.yield_curve)
 
 
 def crew_history_load(spark: SparkSession, base: str) -> DataFrame:
     """Crew hand-over history load."""
-    return masters.crew_history(Staging(spark, base).crew_history)
+    st = Staging(spark, base)
+    return _load(spark, "crew_history_load", masters.crew_history(st.crew_history), st.crew_history)
 
 
 def current_crew(spark: SparkSession, base: str) -> DataFrame:
@@ -92,7 +107,7 @@ def staging_table_counts(spark: SparkSession, base: str) -> DataFrame:
 def status_load(spark: SparkSession, base: str) -> DataFrame:
     """Status load: repeated keys quarantined, unknown batches rejected."""
     st = Staging(spark, base)
-    return status.status_load(st.gh_status, st.batch_stage)
+    return _load(spark, "status_load", status.status_load(st.gh_status, st.batch_stage), st.gh_status)
 
 
 
@@ -112,17 +127,20 @@ def _daily(st: Staging, **kw) -> DataFrame:
 
 def harvest_backfill_drop_all(spark: SparkSession, base: str) -> DataFrame:
     """Yearly backfill removing every copy of a repeated weighing; no reasons."""
-    return _daily(Staging(spark, base), year=BACKFILL_YEAR, repeats="drop_all", reasons=False)
+    st = Staging(spark, base)
+    return _load(spark, "harvest_backfill_drop_all", _daily(st, year=BACKFILL_YEAR, repeats="drop_all", reasons=False), st.daily_inbound)
 
 
 def harvest_backfill_keep_first(spark: SparkSession, base: str) -> DataFrame:
     """Yearly backfill keeping the first of repeated weighings; no reasons."""
-    return _daily(Staging(spark, base), year=BACKFILL_YEAR, repeats="keep_first", reasons=False)
+    st = Staging(spark, base)
+    return _load(spark, "harvest_backfill_keep_first", _daily(st, year=BACKFILL_YEAR, repeats="keep_first", reasons=False), st.daily_inbound)
 
 
 def harvest_rebuild(spark: SparkSession, base: str) -> DataFrame:
     """Full rebuild: daily load with value rules added to the error reasons."""
-    return _daily(Staging(spark, base), value_rules=True)
+    st = Staging(spark, base)
+    return _load(spark, "harvest_rebuild", _daily(st, value_rules=True), st.daily_inbound)
 
 
 def harvest_stage_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -134,26 +152,32 @@ def harvest_stage_counts(spark: SparkSession, base: str) -> DataFrame:
 def harvest_attributed(spark: SparkSession, base: str) -> DataFrame:
     """Weighings attributed to batches by greenhouse, variety and date range, totalled and checked."""
     st = Staging(spark, base)
-    return harvest.harvest_attributed(st.daily_inbound, st.sku_master, st.batch_stage, st.gh_construction)
+    flagged = harvest.harvest_attributed(st.daily_inbound, st.sku_master, st.batch_stage, st.gh_construction)
+    return _load(spark, "harvest_attributed", flagged, st.daily_inbound)
 
 
 def harvest_attributed_append(spark: SparkSession, base: str) -> DataFrame:
     """Yearly attributed backfill keeping only clean, unrepeated totals."""
     st = Staging(spark, base)
-    return harvest.harvest_attributed_append(st.daily_inbound, st.sku_master, st.batch_stage, st.gh_construction,
-                                             BACKFILL_YEAR)
+    flagged = harvest.harvest_attributed_append(st.daily_inbound, st.sku_master, st.batch_stage, st.gh_construction,
+                                                BACKFILL_YEAR)
+    return _load(spark, "harvest_attributed_append", flagged, st.daily_inbound)
 
 
 def inbound_surrogate_check(spark: SparkSession, base: str) -> DataFrame:
     """Raw weighings checked against staging keys and a surrogate key."""
     st = Staging(spark, base)
-    return harvest.surrogate_check(st.daily_inbound, st.batch_stage, st.gh_construction, st.sku_master)
+    return _load(spark, "inbound_surrogate_check", harvest.surrogate_check(st.daily_inbound, st.batch_stage, st.gh_construction, st.sku_master), st.daily_inbound)
 
 
 def inbound_enriched_split(spark: SparkSession, base: str) -> DataFrame:
     """Cleaned weighings enriched with dimension attributes, split valid / invalid."""
     st = Staging(spark, base)
-    return harvest.enriched_split(st.daily_inbound, st.gh_construction, st.sku_master, st.batch_stage)
+    split = harvest.enriched_split(st.daily_inbound, st.gh_construction, st.sku_master, st.batch_stage).checkpoint(eager=True)
+    folder = fresh_path(spark, "enriched")
+    for outcome in ("valid", "invalid"):
+        VersionedTable(spark, f"{folder}/{outcome}", "month").replace(split.where(F.col("outcome") == outcome).drop("outcome"))
+    return split
 
 
 def harvest_error_trend(spark: SparkSession, base: str) -> DataFrame:
@@ -335,7 +359,8 @@ def _packing(st: Staging, **kw) -> DataFrame:
 
 def packing_house_load(spark: SparkSession, base: str) -> DataFrame:
     """Packing intake load: repeats rejected, every fault reported as its own row."""
-    return _packing(Staging(spark, base))
+    st = Staging(spark, base)
+    return _load(spark, "packing_house_load", _packing(st), st.packing_house)
 
 
 
@@ -352,7 +377,8 @@ def harvest_packing_reconciliation(spark: SparkSession, base: str) -> DataFrame:
 
 def cost_usage_merge(spark: SparkSession, base: str) -> DataFrame:
     """Monthly cost load: blanks to null, required fields, repeated (id, quantity) pairs flagged."""
-    return cost.usage_load(Staging(spark, base).cogs_usage)
+    st = Staging(spark, base)
+    return _load(spark, "cost_usage_merge", cost.usage_load(st.cogs_usage), st.cogs_usage)
 
 
 def cost_usage_conflicts(spark: SparkSession, base: str) -> DataFrame:
@@ -459,8 +485,9 @@ def batch_crew_assignment(spark: SparkSession, base: str) -> DataFrame:
 def allocation_mart(spark: SparkSession, base: str) -> DataFrame:
     """The 37-column daily allocation report of open batches."""
     st = Staging(spark, base)
-    return allocation.allocation_mart(_rollup(st), _checked_greenhouses(st), masters.current_crew(st.crew_history),
-                                      st.yield_curve)
+    report = allocation.allocation_mart(_rollup(st), _checked_greenhouses(st), masters.current_crew(st.crew_history),
+                                        st.yield_curve)
+    return reports.publish_report(VersionedTable(spark, fresh_path(spark, "allocation")), report)
 
 
 def inbound_json_roundtrip(spark: SparkSession, base: str) -> DataFrame:
@@ -472,7 +499,63 @@ def inbound_json_roundtrip(spark: SparkSession, base: str) -> DataFrame:
 
 def warehouse_refresh(spark: SparkSession, base: str) -> DataFrame:
     """The master refresh in dependency order, written to a fresh folder; rows per load and outcome."""
-    return refresh.refresh_warehouse(spark, base, fresh_path(spark, "warehouse"))
+    return refresh.refresh_warehouse(Staging(spark, base), fresh_path(spark, "warehouse"))
+
+
+def warehouse_catch_up(spark: SparkSession, base: str) -> DataFrame:
+    """Missed nightly refreshes run in order; the rows that each stored table holds after the last one."""
+    return refresh.catch_up(Staging(spark, base), fresh_path(spark, "warehouse"))
+
+
+def _stored_harvest(st: Staging) -> VersionedTable:
+    """The harvest table as the daily load leaves it in a new warehouse folder."""
+    folder = fresh_path(st.spark, "harvest")
+    return loads.publish(st.spark, "harvest_daily_upsert", _daily(st), folder, staging=st.daily_inbound).passed
+
+
+def executive_harvest_report(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly harvest of the farm, its sites and greenhouses, with year-to-date and last year's figures."""
+    st = Staging(spark, base)
+    harvested = reports.require_stored(_stored_harvest(st))
+    return reports.publish_report(VersionedTable(spark, fresh_path(spark, "executive-report")),
+                                  reports.executive_report(harvested, st.gh_construction))
+
+
+def month_close_revisions(spark: SparkSession, base: str) -> DataFrame:
+    """Each month's harvest per greenhouse as known at its close, and as known now."""
+    st = Staging(spark, base)
+    return reports.month_close_revisions(st.daily_inbound, st.gh_construction, st.sku_master, st.batch_stage)
+
+
+def packing_lot_trace(spark: SparkSession, base: str) -> DataFrame:
+    """The batches and harvesters that supplied each packed lot."""
+    st = Staging(spark, base)
+    return reports.packing_lot_trace(packing.packing_table(_packing(st)), st.daily_inbound)
+
+
+def batch_production_cost(spark: SparkSession, base: str) -> DataFrame:
+    """Material cost of each batch and of each kilogram it yielded."""
+    st = Staging(spark, base)
+    summary = cost.monthly_summary(cost.distinct_usage(cost.usage_load(st.cogs_usage)))
+    return reports.batch_production_cost(summary, masters.unique_batches(_checked_batches(st)), st.gh_construction,
+                                         _harvest(st))
+
+
+def partner_group_harvest(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly harvest of each partner-farmer group."""
+    st = Staging(spark, base)
+    return reports.partner_group_harvest(_harvest(st), st.crew_history, st.farmer_group)
+
+
+def batch_status_timeline(spark: SparkSession, base: str) -> DataFrame:
+    """The status of each batch on each day."""
+    return reports.batch_status_timeline(Staging(spark, base).gh_status)
+
+
+def yield_forecast_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """The 30-day forecast at past month ends beside the harvest that followed and a naive forecast."""
+    st = Staging(spark, base)
+    return forecast.backtest(masters.unique_batches(_checked_batches(st)), _harvest(st), st.yield_curve)
 
 
 def batch_yield_forecast(spark: SparkSession, base: str) -> DataFrame:
@@ -503,4 +586,5 @@ def water_tank_monthly_harvest(spark: SparkSession, base: str) -> DataFrame:
 
 def farmer_group_load(spark: SparkSession, base: str) -> DataFrame:
     """The partner-farmer register load."""
-    return masters.farmer_groups(Staging(spark, base).farmer_group)
+    st = Staging(spark, base)
+    return _load(spark, "farmer_group_load", masters.farmer_groups(st.farmer_group), st.farmer_group)

@@ -67,13 +67,17 @@ def monthly_harvest_by_variety(harvest: DataFrame, skus: DataFrame, varieties: D
                      F.countDistinct("gh_name").alias("greenhouses")))
 
 
-def crew_harvest_attribution(harvest: DataFrame, crews: DataFrame) -> DataFrame:
-    """Credit each checked total to every crew period of its greenhouse holding its day, per month."""
-    periods = crews.filter(F.col("gh_name").isNotNull() & F.col("pic_1").isNotNull()).select(
+def crew_periods(crews: DataFrame) -> DataFrame:
+    """Who is in charge of which greenhouse from when to when; an open end lies far in the future."""
+    return crews.filter(F.col("gh_name").isNotNull() & F.col("pic_1").isNotNull()).select(
         F.col("gh_name").alias("__c_gh"), F.col("pic_1").alias("farmer_name"),
         F.col("hand_over_date").alias("__c_from"),
         F.coalesce(F.col("end_date_helper"), F.lit(_dt.date(9999, 12, 31))).alias("__c_to"))
-    credited = point_in_interval_join(harvest, periods, [("gh_name", "__c_gh")], "date", "__c_from", "__c_to")
+
+
+def crew_harvest_attribution(harvest: DataFrame, crews: DataFrame) -> DataFrame:
+    """Credit each checked total to every crew period of its greenhouse holding its day, per month."""
+    credited = point_in_interval_join(harvest, crew_periods(crews), [("gh_name", "__c_gh")], "date", "__c_from", "__c_to")
     return (credited.groupBy("farmer_name", month_text("date").alias("month"))
                     .agg(F.sum("bruto_kg").alias("bruto_kg"), F.count(F.lit(1)).alias("harvest_rows"),
                          F.countDistinct("gh_name").alias("greenhouses")))

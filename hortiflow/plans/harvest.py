@@ -38,8 +38,8 @@ OUTPUT_COLUMNS = ("outcome", "date", "batch_id", "gh_name", "bruto_kg", "harvest
                   "loading_datetime", "error_reason")
 
 
-def clean_weighings(inbound: DataFrame) -> DataFrame:
-    """Rename to the checked layout, parse the ISO date and treat NaN weights as null."""
+def clean_weighings(inbound: DataFrame, *also: str) -> DataFrame:
+    """Rename to the checked layout, parse the ISO date and treat NaN weights as null; ``also`` names columns to keep."""
     return inbound.select(
         F.col("ingest_seq"),
         iso_date("date").alias("date"),
@@ -47,6 +47,7 @@ def clean_weighings(inbound: DataFrame) -> DataFrame:
         F.col("gh_name"),
         F.col("sku_name").alias("harvest_variant_name"),
         nan_to_null("bruto_kg").alias("bruto_kg"),
+        *also,
     )
 
 
@@ -229,23 +230,18 @@ def attributed_totals(inbound: DataFrame, skus: DataFrame, batches: DataFrame, y
     one_each = (joined.groupBy("date", "batch_id", "gh_name", "sku_name", "bruto_kg")
                       .agg(F.min("variety").alias("variety")))
     return (one_each.groupBy("date", "gh_name", "sku_name", "batch_id", "variety")
-                    .agg(F.sum("bruto_kg").alias("bruto_kg")))
-
-
-def total_key(c: str) -> Column:
-    """A summed weight as a comparison key, rounded to 6 decimals (a microgram of a kilogram)."""
-    return F.round(F.col(c), 6).alias("__kg_key")
+                    .agg(F.round(F.sum("bruto_kg"), 6).alias("bruto_kg")))
 
 
 def harvest_attributed(inbound: DataFrame, skus: DataFrame, batches: DataFrame, greenhouses: DataFrame,
                        load_time: _dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     """Interval-attributed daily totals, checked and labelled like the daily load plus a missing-batch reason."""
     totals = attributed_totals(inbound, skus, batches).dropna(subset=["date", "gh_name", "sku_name", "bruto_kg"])
-    # Per (date, batch_id, gh_name, total weight) keep the smallest SKU name. Totals are
-    # compared at microgram precision so that the order of summation cannot split equal totals.
-    picked = (totals.groupBy("date", "batch_id", "gh_name", total_key("bruto_kg"))
-                    .agg(F.min(F.struct("sku_name", "variety", "bruto_kg")).alias("p"))
-                    .select("date", "batch_id", "gh_name", F.col("p.bruto_kg").alias("bruto_kg"),
+    # Per (date, batch_id, gh_name, total weight) keep the smallest SKU name. Totals are rounded,
+    # so the order of summation cannot split equal ones.
+    picked = (totals.groupBy("date", "batch_id", "gh_name", "bruto_kg")
+                    .agg(F.min(F.struct("sku_name", "variety")).alias("p"))
+                    .select("date", "batch_id", "gh_name", "bruto_kg",
                             F.col("p.sku_name").alias("harvest_variant_name"),
                             F.col("p.variety").alias("vegetable_variety")))
     checked = check_keys(picked, greenhouses, skus, batches)
@@ -260,8 +256,7 @@ def harvest_attributed_append(inbound: DataFrame, skus: DataFrame, batches: Data
     totals = (attributed_totals(inbound, skus, batches, year)
               .withColumnsRenamed({"sku_name": "harvest_variant_name", "variety": "vegetable_variety"})
               .dropna(subset=["date", "batch_id", "gh_name", "harvest_variant_name", "bruto_kg"]))
-    kept = dedupe_drop_all(totals.withColumn("__kg", total_key("bruto_kg")),
-                           ["date", "batch_id", "gh_name", "__kg"]).drop("__kg")
+    kept = dedupe_drop_all(totals, ["date", "batch_id", "gh_name", "bruto_kg"])
     checked = check_keys(kept, greenhouses, skus, batches)
     return label(checked, load_time, reasons=False, extra_columns=("vegetable_variety",))
 
@@ -342,27 +337,3 @@ def error_trend(flagged: DataFrame) -> DataFrame:
     return (errors.select(F.trunc("date", "month").alias("month"), F.explode(reasons).alias("reason"), "bruto_kg")
                   .groupBy("month", "reason")
                   .agg(F.count(F.lit(1)).alias("error_rows"), F.sum("bruto_kg").alias("bruto_kg")))
-
-
-def merge_into_table(spark, target_path: str, totals: DataFrame) -> str:
-    """Merge checked daily totals into the harvest table at ``target_path`` on (date, batch_id, gh_name).
-
-    A matched total takes the new weight, variant name and load time; new
-    totals are inserted; other rows stay. The result is written as a new copy
-    (the old one is never overwritten while being read) and its path returned.
-    Raises when several new totals match one stored total.
-    """
-    from hortiflow.sources import sinks
-
-    return sinks.merge_to_new_copy(spark, target_path, totals, list(TOTAL_KEYS),
-                                   ["bruto_kg", "harvest_variant_name", "loading_datetime"], "harvest")
-
-
-def merge_into_months(spark, target_path: str, totals: DataFrame) -> list:
-    """Merge checked daily totals into a harvest table partitioned by ``month`` (first day of the
-    date's month), rewriting only the months the totals touch. Returns those months."""
-    from hortiflow.sources import sinks
-
-    return sinks.merge_touched_partitions(spark, target_path, totals.withColumn("month", F.trunc("date", "month")),
-                                          list(TOTAL_KEYS), ["bruto_kg", "harvest_variant_name", "loading_datetime"],
-                                          "month")

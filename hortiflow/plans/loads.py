@@ -1,33 +1,31 @@
-"""Publishing loads: each job's passed and error rows written with that job's load modes.
+"""Loads as they run: each job's passed and error rows written to its tables in that job's modes.
 
-A load fails before writing when its staging table is empty (where the job
-requires it). Writes are synchronous and raise. Merges write the merged table
-as a new copy and return its path; the copy being read is never overwritten.
+A load fails before it writes anything if its staging table is empty (where the job
+requires rows). Tables keep their versions (see ``sources.versions``), so a load that
+stops half way leaves the table it was writing as it was, and can simply run again.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hortiflow.operators.quality import require_non_empty
 from hortiflow.plans import cost, harvest
 from hortiflow.plans.common import DEFAULT_LOAD_TIME
-from hortiflow.sources import sinks
+from hortiflow.sources.versions import VersionedTable
 
 
 @dataclass(frozen=True)
 class LoadModes:
-    """How a load writes: ``passed`` and ``error`` are one of 'truncate' (keep the table's
-    schema), 'overwrite', 'append', 'merge' (merged table written as a new copy),
-    'merge_months' (only the months the new rows touch are rewritten; the key must hold the
-    date), 'skip_empty_truncate' or 'skip_empty_overwrite' (an empty result leaves the table
-    untouched), or None for no table. ``by_month`` marks loads of the harvest table, which all
-    writers keep in one folder per month."""
+    """How a load writes: ``passed`` and ``error`` are one of 'truncate' (keep the table's columns
+    and types), 'overwrite', 'append', 'merge' on ``merge_keys``, 'skip_empty_truncate' or
+    'skip_empty_overwrite' (an empty result leaves the table untouched), or None for no table.
+    ``require`` names the staging table that must have rows. ``by_month`` marks loads of the harvest
+    table, which all writers keep in one folder per month."""
 
     passed: str | None
     error: str | None
@@ -51,13 +49,13 @@ MODES = {
     "crew_history_load": LoadModes("truncate", "append", "crew_history"),
     "status_load": LoadModes("overwrite", "append", "gh_status"),
     "farmer_group_load": LoadModes("append", "overwrite"),
-    "harvest_daily_upsert": LoadModes("merge_months", "append", "daily_inbound", harvest.TOTAL_KEYS,
+    "harvest_daily_upsert": LoadModes("merge", "append", "daily_inbound", harvest.TOTAL_KEYS,
                                       HARVEST_UPDATE, "harvest", True),
     "harvest_backfill_drop_all": LoadModes("append", "append", by_month=True),
     "harvest_backfill_keep_first": LoadModes("append", "append", by_month=True),
     "harvest_rebuild": LoadModes("overwrite", "append", None, (), None, "harvest", True),
     # A day's total of one batch may be credited to several variants.
-    "harvest_attributed": LoadModes("merge_months", "append", None, (*harvest.TOTAL_KEYS, "harvest_variant_name"),
+    "harvest_attributed": LoadModes("merge", "append", None, (*harvest.TOTAL_KEYS, "harvest_variant_name"),
                                     ("bruto_kg", "loading_datetime"), "harvest", True),
     "harvest_attributed_append": LoadModes("append", "append", by_month=True),
     "inbound_surrogate_check": LoadModes("overwrite", "append"),
@@ -66,57 +64,53 @@ MODES = {
 }
 
 
-def _write(spark: SparkSession, df: DataFrame, path: str, mode: str, modes: LoadModes) -> str:
-    if modes.by_month:
-        df = df.withColumn("month", F.trunc("date", "month"))
+@dataclass
+class Published:
+    """What a load found, row by row, and the tables it wrote (``error`` is None for a load without one)."""
+
+    flagged: DataFrame
+    passed: VersionedTable
+    error: VersionedTable | None
+
+
+def _write(table: VersionedTable, rows: DataFrame, mode: str, modes: LoadModes, load_time: _dt.datetime) -> None:
+    if mode.startswith("skip_empty_"):
+        if rows.isEmpty():
+            return
+        mode = mode.removeprefix("skip_empty_")
     if mode == "append":
-        sinks.append(df, path, ["month"] if modes.by_month else [])
-    elif mode == "overwrite":
-        sinks.overwrite(df, path, ["month"] if modes.by_month else [])
-    elif mode == "truncate":
-        sinks.truncate_load(spark, df, path)
-    elif mode == "skip_empty_truncate":
-        if not df.isEmpty():
-            sinks.truncate_load(spark, df, path)
-    elif mode == "skip_empty_overwrite":
-        sinks.skip_empty(df, path, "overwrite")
-    elif mode == "merge_months":
-        sinks.merge_touched_partitions(spark, path, df, list(modes.merge_keys),
-                                 None if modes.merge_update is None else list(modes.merge_update), "month")
-        return path
+        table.append(rows, written=load_time)
+    elif mode in ("overwrite", "truncate"):
+        table.replace(rows, keep_schema=mode == "truncate", written=load_time)
     elif mode == "merge":
-        try:
-            spark.read.parquet(path).schema
-        except AnalysisException:
-            sinks.overwrite(df, path)
-            return path
-        return sinks.merge_to_new_copy(spark, path, df, list(modes.merge_keys),
-                                       None if modes.merge_update is None else list(modes.merge_update))
+        table.merge(rows, modes.merge_keys, modes.merge_update, written=load_time)
     else:
         raise ValueError(f"unknown load mode {mode!r}")
-    return path
 
 
 def publish(spark: SparkSession, name: str, flagged: DataFrame, passed_path: str, error_path: str | None = None,
-            load_time: _dt.datetime = DEFAULT_LOAD_TIME, staging: DataFrame | None = None) -> dict[str, str]:
-    """Write a load's outcome frame with its modes; returns the paths holding each table afterwards."""
+            load_time: _dt.datetime = DEFAULT_LOAD_TIME, staging: DataFrame | None = None) -> Published:
+    """Write a load's rows to its tables in its modes.
+
+    ``flagged`` are the rows with their ``outcome``. ``staging`` is the table they come from; without it, ``flagged``
+    itself must not be empty where the load requires rows.
+    """
     modes = MODES[name]
-    if modes.require and staging is not None:
-        require_non_empty(staging, modes.require)
-    # One materialised copy feeds both writes, so the plan runs once.
+    if modes.require:
+        require_non_empty(flagged if staging is None else staging, modes.require)
+    # One materialised copy feeds both writes and the caller, so the plan runs once.
     flagged = flagged.checkpoint(eager=True)
     has_outcome = "outcome" in flagged.columns
-    passed = flagged.filter(F.col("outcome") == "passed").drop("outcome") if has_outcome else flagged
+    passed = flagged.where("outcome = 'passed'").drop("outcome") if has_outcome else flagged
     if name == "cost_usage_merge":
         passed = cost.usage_rows(flagged)
     elif modes.error_layout == "harvest":
         passed = harvest.passed_rows(flagged) if name != "harvest_attributed" else passed.drop("error_reason")
-    written = {"passed": _write(spark, passed, passed_path, modes.passed, modes)}
+    published = Published(flagged, VersionedTable(spark, passed_path, "month" if modes.by_month else None), None)
+    _write(published.passed, passed, modes.passed, modes, load_time)
     if modes.error and error_path is not None and has_outcome:
-        errors = flagged.filter(F.col("outcome") == "error")
-        if modes.error_layout == "harvest":
-            errors = harvest.error_table_rows(errors, load_time)
-        else:
-            errors = errors.drop("outcome")
-        written["error"] = _write(spark, errors, error_path, modes.error, replace(modes, by_month=False))
-    return written
+        errors = flagged.where("outcome = 'error'")
+        errors = harvest.error_table_rows(errors, load_time) if modes.error_layout == "harvest" else errors.drop("outcome")
+        published.error = VersionedTable(spark, error_path)
+        _write(published.error, errors, modes.error, modes, load_time)
+    return published

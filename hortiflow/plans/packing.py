@@ -14,6 +14,7 @@ from hortiflow.operators import quality as Q
 from hortiflow.operators.merge import merge_update_insert
 from hortiflow.operators.relational import with_group_count, with_key_presence
 from hortiflow.plans.common import DEFAULT_LOAD_TIME
+from hortiflow.sources.versions import VersionedTable
 
 REQUIRED = ("tanggal_proses", "tanggal_panen", "gh_actual", "bruto_kg")
 REPEAT_KEY = ("tanggal_proses", "gh_actual", "tanggal_panen", "bruto_kg", "netto_kg")
@@ -77,6 +78,12 @@ def packing_upsert(target: DataFrame, source: DataFrame) -> DataFrame:
     return merge_update_insert(target, source, list(INTAKE_KEY), list(UPDATED))
 
 
+def upsert_intake(table: VersionedTable, source: DataFrame) -> DataFrame:
+    """Apply :func:`packing_upsert` to a stored packing table and return its new version."""
+    table.replace(packing_upsert(table.read(), source))
+    return table.read()
+
+
 def waste_rate(table: DataFrame) -> DataFrame:
     """Monthly gross, net and waste kilograms per greenhouse, and the share lost."""
     rows = table.filter(F.col("gh_actual").isNotNull() & F.col("tanggal_panen").isNotNull())

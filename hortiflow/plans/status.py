@@ -8,10 +8,11 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hortiflow.functions.dates import OPEN_END, iso_date, open_end_date, stamp_text
+from hortiflow.functions.dates import OPEN_END, iso_date, open_end_date, stamp, stamp_text
 from hortiflow.operators.merge import changed_condition, merge_upsert
 from hortiflow.operators.relational import count_over, dedupe_keep_first, with_key_presence
 from hortiflow.plans.common import DEFAULT_LOAD_TIME
+from hortiflow.sources.versions import VersionedTable
 
 STATUS_KEY = ("batch_id", "gh_name", "vegetable_variety", "start_date", "status", "actual_population")
 MERGE_KEY = ("batch_id", "gh_name", "vegetable_variety", "start_date")
@@ -72,6 +73,21 @@ def status_merge_changed(target: DataFrame, source: DataFrame, key=MERGE_KEY, co
     return merged.select("action", *cols)
 
 
+def merge_extract(table: VersionedTable, extract: DataFrame, load_time: _dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    """Merge a cleaned extract into a stored status table as its next version, and return that with each row's ``action``.
+
+    Inserted and updated rows get ``load_time``; unchanged ones keep theirs.
+    """
+    stored = table.read() if table.current() else extract.limit(0).withColumn("loading_datetime", stamp(load_time))
+    merged = status_merge_changed(stored.drop("loading_datetime"), extract)
+    before = stored.select(F.col("ingest_seq").alias("_seq"), F.col("loading_datetime").alias("_before")).distinct()
+    merged = (merged.join(before, F.col("ingest_seq") == F.col("_seq"), "left")
+              .withColumn("loading_datetime", F.when(F.col("action") == "unchanged", F.col("_before")).otherwise(stamp(load_time)))
+              .drop("_seq", "_before").checkpoint(eager=True))
+    table.replace(merged.drop("action"), written=load_time)
+    return merged
+
+
 def duplicate_keys(stg: DataFrame) -> DataFrame:
     """Status keys (raw start date, population null as 0) held by two or more rows."""
     df = stg.select("batch_id", "gh_name", "vegetable_variety", "start_date", "status",

@@ -49,18 +49,20 @@ def read_csv_checked(spark: SparkSession, path: str, schema: StructType, header:
                      F.col(RAW_LINE))
 
 
-def ingest_csv(spark: SparkSession, path: str, schema: StructType, loaded_path: str, quarantine_path: str,
-               header: bool = True) -> tuple[int, int]:
-    """Load a CSV delivery: typed rows to ``loaded_path``, malformed lines to ``quarantine_path``.
+def ingest_csv(spark: SparkSession, path: str, schema: StructType, quarantine_path: str, header: bool = True,
+               multi_line: bool = True) -> DataFrame:
+    """Read a CSV delivery as :func:`read_csv_checked` does, and store its malformed lines in ``quarantine_path``.
 
-    The parsed delivery is checkpointed once so both outputs come from a single read.
+    Quoted fields may hold line breaks, which makes each file one task: deliver large exports as several files, or
+    turn ``multi_line`` off where no field has breaks. The parsed delivery is kept, so files are read once.
     """
-    parsed = read_csv_checked(spark, path, schema, header).checkpoint(eager=True)
-    loaded = parsed.filter(F.col("outcome") == "loaded").drop("outcome", RAW_LINE)
-    quarantined = parsed.filter(F.col("outcome") == "quarantined").select(RAW_LINE)
-    loaded.write.mode("errorifexists").parquet(loaded_path)
-    quarantined.write.mode("errorifexists").text(quarantine_path)
-    return loaded.count(), quarantined.count()
+    parsed = read_csv_checked(spark, path, schema, header, multi_line=multi_line)
+    if multi_line:
+        # The reader keeps the line break that ends a malformed line.
+        parsed = parsed.withColumn(RAW_LINE, F.regexp_replace(RAW_LINE, r"\r?\n\z", ""))
+    parsed = parsed.checkpoint(eager=True)
+    parsed.where("outcome = 'quarantined'").select(RAW_LINE).write.mode("errorifexists").parquet(quarantine_path)
+    return parsed
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:

@@ -1,8 +1,8 @@
 """Load modes for checked tables stored as Parquet folders.
 
 Every write is synchronous and raises on failure. A table that is being read
-is never overwritten in place: merges write a new copy, and partition
-replacement first materialises its rows in the checkpoint folder.
+is never overwritten in place: merges write a new copy. Tables that loads keep
+current are versioned, see ``sources.versions``.
 """
 
 from __future__ import annotations
@@ -92,28 +92,3 @@ def append_to_table(df: DataFrame, table: str) -> None:
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
     """Append rows to a relational table over JDBC."""
     df.write.jdbc(url=url, table=table, mode="append", properties=properties or {})
-
-
-def merge_touched_partitions(spark: SparkSession, target_path: str, source: DataFrame, keys: Sequence[str],
-                             update_cols: Sequence[str] | None, partition_col: str) -> list:
-    """Merge ``source`` into a partitioned table, rewriting only the partitions it touches.
-
-    Valid when the merge key determines the partition (a harvest total's key
-    holds its date, and the date its month). The touched partitions are read,
-    merged, materialised in the checkpoint folder (so the write never reads its
-    own target) and replaced by dynamic partition overwrite; other partitions
-    keep their files. Rerunning after a stop merges the same rows again, which
-    changes nothing, so the table ends as one complete run leaves it.
-    Returns the touched partition values.
-    """
-    parts = [r[0] for r in source.select(partition_col).distinct().collect()]
-    if not parts:
-        return parts
-    schema = _schema_of(spark, target_path)
-    if schema is None:
-        write_partitioned(source, target_path, [partition_col])
-        return parts
-    target = spark.read.schema(schema).parquet(target_path).filter(F.col(partition_col).isin(parts))
-    merged = merge_upsert(target, source.select(*target.columns), keys, update_cols).checkpoint(eager=True)
-    write_partitioned(merged, target_path, [partition_col])
-    return parts

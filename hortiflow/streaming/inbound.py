@@ -6,9 +6,9 @@ Three jobs read a landing folder of weighing files as a stream:
   daily load over everything that has arrived. Each micro-batch merges its
   weighings into a per-weight ledger (the lowest entry per day, batch,
   greenhouse and weight), recomputes the totals of the partitions (days or
-  months of harvest) it touched from the ledger, and replaces only those
-  partitions of the ledger and of the totals table. Replaying a batch after a stop rewrites the same partitions
-  with the same rows, so restarts neither lose nor double count.
+  months of harvest) it touched from the ledger, and replaces only those in a
+  new version of the ledger and of the totals table. A batch replayed after a stop
+  finishes what it had not, so restarts neither lose nor double count.
 * ``start_quarantine`` routes each distinct entry to a clean or a quarantine
   sink with its sorted rule list.
 * ``start_daily_totals`` totals valid weighings per greenhouse and day; each
@@ -33,27 +33,8 @@ from hortiflow.functions.numbers import is_missing
 from hortiflow.plans.audit import weighing_key_flags, weighing_key_sets, weighing_rules
 from hortiflow.plans import harvest
 from hortiflow.plans.common import DEFAULT_LOAD_TIME
-from hortiflow.sources import schemas, sinks
-
-LEDGER_SCHEMA = ("date DATE, batch_id STRING, gh_name STRING, bruto_kg DOUBLE, "
-                 "first STRUCT<ingest_seq: BIGINT, harvest_variant_name: STRING>, part DATE")
-TABLE_SCHEMA = ("outcome STRING, date DATE, batch_id STRING, gh_name STRING, bruto_kg DOUBLE, "
-                "harvest_variant_name STRING, loading_datetime TIMESTAMP_NTZ, error_reason STRING, part DATE")
-
-
-def partition_of(date: F.Column, grain: str) -> F.Column:
-    """The partition value of a harvest day: the day itself, or the first day of its month.
-
-    Each micro-batch rewrites the partitions its entries touch. Day partitions
-    rewrite the least data per batch but cost one directory commit each; month
-    partitions suit batches that span weeks of harvest days.
-    """
-    if grain == "day":
-        return date
-    if grain == "month":
-        return F.trunc(date, "month")
-    raise ValueError(f"unknown partition grain {grain!r}")
-
+from hortiflow.sources import schemas
+from hortiflow.sources.versions import VersionedTable
 
 def read_landing(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """Weighing files arriving in a landing folder, read as a stream under the declared schema."""
@@ -63,60 +44,40 @@ def read_landing(spark: SparkSession, landing: str, files_per_batch: int | None
     return reader.parquet(landing)
 
 
-def _read_partitions(spark: SparkSession, path: str, schema: str, parts: list) -> DataFrame:
-    """Rows of a partitioned table for the given partition values; only those partitions are listed and read."""
-    try:
-        existing = spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-    return existing.filter(F.col("part").isin(parts))
-
-
-# Tasks (and files) per replaced partition: a month of a large ledger is written in parallel.
-FILES_PER_PARTITION = 4
-
-
-def _replace_partitions(df: DataFrame, path: str) -> None:
-    """Replace exactly the partitions present in ``df``."""
-    sinks.write_partitioned(df, path, ["part"], FILES_PER_PARTITION)
-
-
 class HarvestUpsert:
     """``foreachBatch`` handler that keeps the daily totals table current.
 
-    The totals table is partitioned by date and holds every total with its
-    outcome; the harvest table is its passed rows and the error table its
-    error rows. A touched day always has at least one total, so replacing its
-    partition also removes totals that moved from error to passed.
+    The ledger holds the first entry of every repeated weight, the totals table every total with its
+    outcome; the harvest table is its passed rows and the error table its error rows. Both tables keep
+    versions, and each version names the batch it came from. A batch that is replayed after a stop
+    therefore skips what it had finished, and finds the rest as it was before.
     """
 
-    def __init__(self, ledger: str, totals_table: str, greenhouses: DataFrame, skus: DataFrame,
-                 batches: DataFrame, load_time: _dt.datetime = DEFAULT_LOAD_TIME, grain: str = "month"):
-        self.ledger, self.totals_table = ledger, totals_table
+    def __init__(self, work: str, greenhouses: DataFrame, skus: DataFrame, batches: DataFrame,
+                 load_time: _dt.datetime = DEFAULT_LOAD_TIME, grain: str = "month"):
+        self.work, self.grain, self.load_time = work, grain, load_time
         self.greenhouses, self.skus, self.batches = greenhouses, skus, batches
-        self.load_time, self.grain = load_time, grain
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        ledger, totals_table = (VersionedTable(batch.sparkSession, f"{self.work}/{name}", self.grain) for name in ("ledger", "totals"))
         rows = harvest.complete_rows(harvest.clean_weighings(batch)).filter(F.col("batch_id").isNotNull())
-        fresh = (rows.groupBy(*harvest.REPEAT_KEYS)
-                     .agg(F.min(F.struct("ingest_seq", "harvest_variant_name")).alias("first"))
-                     .withColumn("part", partition_of(F.col("date"), self.grain)))
-        # The partitions a batch touches are few (entries reach back weeks, not years): a bounded list.
-        parts = [r["part"] for r in fresh.select("part").distinct().collect()]
+        entry = F.min(F.struct("ingest_seq", "harvest_variant_name"))
+        fresh = rows.groupBy(*harvest.REPEAT_KEYS).agg(entry.alias("first"))
+        # The months or days that a batch touches are few (entries reach back weeks, not years): a bounded list.
+        parts, label = ledger.parts_of(fresh), str(batch_id)
         if not parts:
             return
-        old = _read_partitions(spark, self.ledger, LEDGER_SCHEMA, parts)
-        # Materialise the new ledger partitions before replacing them: the write must not read its own target.
-        ledger = (old.unionByName(fresh).groupBy(*harvest.REPEAT_KEYS, "part").agg(F.min("first").alias("first"))
-                     .checkpoint(eager=True))
-        _replace_partitions(ledger, self.ledger)
-        totals = ledger.groupBy(*harvest.TOTAL_KEYS).agg(
-            F.sum("bruto_kg").alias("bruto_kg"),
-            F.min("first").getField("harvest_variant_name").alias("harvest_variant_name"))
-        flagged = harvest.label(harvest.check_keys(totals, self.greenhouses, self.skus, self.batches),
-                                self.load_time)
-        _replace_partitions(flagged.withColumn("part", partition_of(F.col("date"), self.grain)), self.totals_table)
+        known = ledger.current()
+        if known is None or known["label"] != label:
+            if known:
+                fresh = ledger.read(parts=parts).unionByName(fresh).groupBy(*harvest.REPEAT_KEYS).agg(F.min("first").alias("first"))
+            ledger.replace_parts(fresh, parts, label)
+        done = totals_table.current()
+        if done is None or done["label"] != label:
+            totals = ledger.read(parts=parts).groupBy(*harvest.TOTAL_KEYS).agg(
+                F.sum("bruto_kg").alias("bruto_kg"), F.min("first").getField("harvest_variant_name").alias("harvest_variant_name"))
+            flagged = harvest.label(harvest.check_keys(totals, self.greenhouses, self.skus, self.batches), self.load_time)
+            totals_table.replace_parts(flagged, parts, label)
 
 
 def start_harvest_upsert(spark: SparkSession, landing: str, work: str, checkpoint: str, greenhouses: DataFrame,
@@ -126,7 +87,7 @@ def start_harvest_upsert(spark: SparkSession, landing: str, work: str, checkpoin
     """Start the streaming harvest upsert; ``work`` holds the ledger and the totals table."""
     # Key sets are built and cached once per run, not once per micro-batch.
     gh_keys, sku_keys, batch_keys = (k.cache() for k in harvest.key_sets(greenhouses, skus, batches))
-    handler = HarvestUpsert(f"{work}/ledger", f"{work}/totals", gh_keys, sku_keys, batch_keys, load_time, grain)
+    handler = HarvestUpsert(work, gh_keys, sku_keys, batch_keys, load_time, grain)
     writer = (read_landing(spark, landing, files_per_batch).writeStream.foreachBatch(handler)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -135,8 +96,7 @@ def start_harvest_upsert(spark: SparkSession, landing: str, work: str, checkpoin
 
 def harvest_tables(spark: SparkSession, work: str) -> DataFrame:
     """The harvest table's rows followed by the error table's rows, with ``outcome``."""
-    t = spark.read.schema(TABLE_SCHEMA).parquet(f"{work}/totals")
-    return t.select(*harvest.OUTPUT_COLUMNS)
+    return VersionedTable(spark, f"{work}/totals").read().select(*harvest.OUTPUT_COLUMNS)
 
 
 # ---------------------------------------------------------------- quarantine feed

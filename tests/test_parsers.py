@@ -8,6 +8,7 @@ from hortiflow.functions.dates import iso_date
 from hortiflow.functions.numbers import lenient_long
 from hortiflow.plans import loads
 from hortiflow.sources import files
+from hortiflow.sources.versions import VersionedTable
 
 
 def test_dates_and_numbers(spark):
@@ -32,7 +33,7 @@ def test_all_loads_of_the_harvest_table_fit_together(spark, tmp_path):
             {"loading_datetime": F.lit("2024-05-01").cast("timestamp_ntz"), "error_reason": F.lit(None).cast("string")})
 
     table = f"{tmp_path}/harvest"
-    kept = lambda: {(r["date"].day, r["bruto_kg"]) for r in spark.read.parquet(table).collect()}
+    kept = lambda: {(r["date"].day, r["bruto_kg"]) for r in VersionedTable(spark, table).read().collect()}
     loads.publish(spark, "harvest_daily_upsert", totals(1, 5.0), table)
     loads.publish(spark, "harvest_backfill_keep_first", totals(2, 6.0).drop("error_reason"), table)
     assert kept() == {(1, 5.0), (2, 6.0)}

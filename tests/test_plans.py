@@ -17,6 +17,13 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture(autouse=True)
+def unwritten(monkeypatch):
+    """Jobs that store their result return its plan instead, so that the plan can be looked at."""
+    monkeypatch.setattr(jobs, "_load", lambda spark, name, flagged, staging: flagged)
+    monkeypatch.setattr(jobs.reports, "publish_report", lambda table, report: report)
+
+
 @pytest.mark.parametrize("name", BATCH_JOBS)
 def test_no_python_udf_or_cartesian_product(spark, sf001, name):
     plan = _plan(getattr(jobs, name)(spark, sf001))

@@ -12,6 +12,7 @@ from hortiflow.operators.merge import AmbiguousMergeError
 from hortiflow.plans import harvest, loads
 from hortiflow.session import fresh_path, local_path
 from hortiflow.sources import files, schemas, sinks
+from hortiflow.sources.versions import VersionedTable
 
 T0 = dt.datetime(2025, 1, 1, 18, 0)
 
@@ -73,11 +74,11 @@ def test_harvest_merge_publish_is_rerunnable(spark):
     later = rows + [(3, "2024-05-01", "B1", "GH1", "Tomato A", "made-up harvester", 2.0, t)]
     flagged2 = harvest.harvest_daily(_weighings(spark, later), *_dims(spark), load_time=T0)
     loads.publish(spark, "harvest_daily_upsert", flagged2, target, errors, T0)
-    a = sorted(tuple(r) for r in spark.read.parquet(target).collect())
+    a = sorted(tuple(r) for r in VersionedTable(spark, target).read().collect())
     loads.publish(spark, "harvest_daily_upsert", flagged2, target, errors, T0)
-    b = sorted(tuple(r) for r in spark.read.parquet(target).collect())
+    b = sorted(tuple(r) for r in VersionedTable(spark, target).read().collect())
     assert a == b and len(a) == 2
-    assert {r.bruto_kg for r in spark.read.parquet(target).collect()} == {12.0, 4.0}
+    assert {r.bruto_kg for r in VersionedTable(spark, target).read().collect()} == {12.0, 4.0}
 
 
 def test_cost_merge_raises_when_corrections_collide(spark):
@@ -166,14 +167,30 @@ def test_month_merge_equals_full_merge_and_keeps_other_months(spark):
                                     (dt.date(2024, 3, 3), "B2", "GH2", 3.0, "C", t1)], schema)
     source = spark.createDataFrame([(dt.date(2024, 2, 3), "B1", "GH1", 5.0, "B", t2),
                                     (dt.date(2024, 2, 4), "B1", "GH1", 6.0, "B", t2)], schema)
-    path = fresh_path(spark, "harvest-months")
-    assert harvest.merge_into_months(spark, path, target) != []
-    march_files = sorted(os.listdir(os.path.join(local_path(path), "month=2024-03-01")))
-    touched = harvest.merge_into_months(spark, path, source)
-    assert touched == [dt.date(2024, 2, 1)]
-    harvest.merge_into_months(spark, path, source)  # a rerun changes nothing
-    got = sorted(tuple(r) for r in spark.read.parquet(path).drop("month").collect())
-    want = sorted(tuple(r) for r in merge_upsert(target, source, list(harvest.TOTAL_KEYS),
-                                                 ["bruto_kg", "harvest_variant_name", "loading_datetime"]).collect())
+    table = VersionedTable(spark, fresh_path(spark, "harvest-months"), "month")
+    folder = lambda month: [f["folder"] for f in table.current()["folders"] if f["part"] == month]
+    update = ["bruto_kg", "harvest_variant_name", "loading_datetime"]
+    table.merge(target, harvest.TOTAL_KEYS, update)
+    february, march = folder(dt.date(2024, 2, 1)), folder(dt.date(2024, 3, 1))
+    table.merge(source, harvest.TOTAL_KEYS, update)
+    table.merge(source, harvest.TOTAL_KEYS, update)  # a rerun changes nothing
+    got = sorted(tuple(r) for r in table.read().collect())
+    want = sorted(tuple(r) for r in merge_upsert(target, source, list(harvest.TOTAL_KEYS), update).collect())
     assert got == want
-    assert sorted(os.listdir(os.path.join(local_path(path), "month=2024-03-01"))) == march_files
+    assert folder(dt.date(2024, 3, 1)) == march and folder(dt.date(2024, 2, 1)) != february
+
+
+def test_csv_ingest_keeps_quoted_line_breaks_and_stores_bad_lines(spark):
+    folder = local_path(fresh_path(spark, "csv"))
+    os.makedirs(folder)
+    # Made-up delivery with a line break inside a name, and a short line.
+    text = ('ingest_seq,date,batch_number,gh_name,sku_name,harvester_name,bruto_kg,input_time\n'
+            '1,2024-01-01,B1,GH1,"Tomato\n""A""",Ana,1.5,2024-01-01 08:00:00.000000\n3,2024-01-01,B1\n'
+            '2,2024-01-01,B1,GH1,Tomato,Ana,2.5,2024-01-01 08:00:00.000000\n')
+    with open(os.path.join(folder, "part.csv"), "w", encoding="utf-8") as fh:
+        fh.write(text)
+    quarantine = fresh_path(spark, "quarantine")
+    got = {(r.outcome, r.ingest_seq, r.sku_name, r.raw_line)
+           for r in files.ingest_csv(spark, folder, schemas.DAILY_INBOUND, quarantine).collect()}
+    assert got == {("loaded", 1, 'Tomato\n"A"', None), ("loaded", 2, "Tomato", None), ("quarantined", None, None, "3,2024-01-01,B1")}
+    assert [r.raw_line for r in spark.read.parquet(quarantine).collect()] == ["3,2024-01-01,B1"]
