@@ -45,11 +45,6 @@ def month_start(c: Column | str) -> Column:
     return F.trunc(_col(c), "month")
 
 
-def days_between(start: Column | str, end: Column | str) -> Column:
-    """Whole days from ``start`` to ``end`` (negative when ``end`` is earlier)."""
-    return F.datediff(_col(end), _col(start))
-
-
 def _stamp_text(value: _dt.datetime) -> str:
     return value.replace(tzinfo=None).strftime("%Y-%m-%d %H:%M:%S.%f")
 

@@ -73,17 +73,6 @@ def count_over(keys: Sequence[str]) -> Column:
     return F.count(F.lit(1)).over(Window.partitionBy(*keys))
 
 
-def key_equals(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]],
-               null_safe: bool = False) -> Column:
-    conds = []
-    for lk, rk in pairs:
-        conds.append(left[lk].eqNullSafe(right[rk]) if null_safe else left[lk] == right[rk])
-    cond = conds[0]
-    for c in conds[1:]:
-        cond = cond & c
-    return cond
-
-
 def key_set(lookup: DataFrame, right_key: str, flag: str, null_matches: bool = False,
             max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Distinct values of ``lookup[right_key]`` with a ``flag`` column set to true, size-checked for broadcast.

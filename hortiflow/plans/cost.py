@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from hortiflow.functions.dates import month_text, stamp
 from hortiflow.functions.text import blank_to_null
 from hortiflow.operators import quality as Q
-from hortiflow.operators.merge import merge_upsert
 from hortiflow.operators.relational import bounded_broadcast, top_n_per_group, with_group_count
 from hortiflow.plans.common import DEFAULT_LOAD_TIME
 from hortiflow.sources.schemas import COGS_USAGE
@@ -42,14 +41,6 @@ def usage_rows(flagged: DataFrame) -> DataFrame:
     return flagged.filter(F.col("outcome") == "passed").select(*USAGE_COLUMNS, "loading_datetime")
 
 
-def usage_merge(target: DataFrame, source: DataFrame) -> DataFrame:
-    """Merge usage rows by ``usage_id``: update every column of a match, insert the rest.
-
-    Raises when several source rows match one target row.
-    """
-    return merge_upsert(target, source, ["usage_id"])
-
-
 def usage_conflicts(stg: DataFrame) -> DataFrame:
     """Usage ids staged as two or more distinct rows, with the columns whose values differ.
 

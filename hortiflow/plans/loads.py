@@ -11,7 +11,6 @@ import datetime as _dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hortiflow.operators.quality import require_non_empty
 from hortiflow.plans import cost, harvest

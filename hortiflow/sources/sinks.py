@@ -13,8 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from hortiflow.operators.merge import merge_upsert
-from hortiflow.session import fresh_path
 
 
 def append(df: DataFrame, path: str, partition_cols: Sequence[str] = ()) -> None:
@@ -65,25 +63,6 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], f
        .partitionBy(*partition_cols).parquet(path))
 
 
-def merge_to_new_copy(spark: SparkSession, target_path: str, source: DataFrame, keys: Sequence[str],
-                      update_cols: Sequence[str] | None = None, label: str = "merged") -> str:
-    """Merge ``source`` into the table at ``target_path`` and write the result to a new path.
-
-    The old copy is left intact, so a stop during the write leaves the table as
-    it was and a rerun produces the same new copy. Returns the new path.
-    """
-    target = spark.read.parquet(target_path)
-    merged = merge_upsert(target, source.select(*target.columns), keys, update_cols)
-    out = fresh_path(spark, label)
-    merged.write.mode("errorifexists").parquet(out)
-    return out
-
-
-def create_table_if_absent(spark: SparkSession, table: str, schema_ddl: str) -> None:
-    """Idempotent creation of a catalog table with declared column types."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({schema_ddl}) USING parquet")
-
-
 def append_to_table(df: DataFrame, table: str) -> None:
     """Append rows by column position to a catalog table; existing rows are never replaced."""
     df.write.insertInto(table, overwrite=False)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hortiflow.sources import schemas
 
@@ -27,11 +26,6 @@ def read_table(spark: SparkSession, base: str, name: str,
     return df
 
 
-def read_lookup(spark: SparkSession, base: str, name: str, key: str, alias: str) -> DataFrame:
-    """A dimension's key column under the name the fact table uses for it."""
-    return read_table(spark, base, name, [key]).select(F.col(key).alias(alias))
-
-
 class Staging:
     """Lazy access to the staging tables of one folder: ``Staging(spark, base).daily_inbound``."""
 
@@ -58,8 +52,3 @@ def scan_sql(spark: SparkSession, base: str, query: str, names) -> DataFrame:
     """Run a SQL query (CTEs, derived tables) over the named staging tables."""
     register_views(spark, base, names)
     return spark.sql(query)
-
-
-def inline_table(spark: SparkSession, rows, schema) -> DataFrame:
-    """A small table from literal records under a declared schema (parameters, test inputs)."""
-    return spark.createDataFrame(rows, schema)
