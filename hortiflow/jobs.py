@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hortiflow.operators.ordering import sort_ascending
 from hortiflow.plans import (allocation, analytics, audit, cost, forecast, harvest, loads, masters, packing, refresh,
                              reports, status, weighings)
 from hortiflow.session import fresh_path
@@ -588,3 +589,12 @@ def farmer_group_load(spark: SparkSession, base: str) -> DataFrame:
     """The partner-farmer register load."""
     st = Staging(spark, base)
     return _load(spark, "farmer_group_load", masters.farmer_groups(st.farmer_group), st.farmer_group)
+
+
+def weighing_ledger(spark: SparkSession, base: str) -> DataFrame:
+    """Numbered ledger of all weighings with their fate in the daily load, stored in line order."""
+    st = Staging(spark, base)
+    ledger = harvest.weighing_ledger(st.daily_inbound, st.gh_construction, st.sku_master, st.batch_stage)
+    table = VersionedTable(spark, fresh_path(spark, "ledger"))
+    table.replace(sort_ascending(ledger, ["line_no"]))
+    return table.read()

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from hortiflow.functions.dates import iso_date, stamp
 from hortiflow.functions.numbers import nan_to_null
+from hortiflow.operators.ordering import number_lines
 from hortiflow.operators.quality import error_reasons
 from hortiflow.operators.relational import bounded_broadcast, with_key_presence
 
@@ -337,3 +338,28 @@ def error_trend(flagged: DataFrame) -> DataFrame:
     return (errors.select(F.trunc("date", "month").alias("month"), F.explode(reasons).alias("reason"), "bruto_kg")
                   .groupBy("month", "reason")
                   .agg(F.count(F.lit(1)).alias("error_rows"), F.sum("bruto_kg").alias("bruto_kg")))
+
+
+# ---------------------------------------------------------------- ledger
+
+def weighing_ledger(inbound: DataFrame, greenhouses: DataFrame, skus: DataFrame, batches: DataFrame) -> DataFrame:
+    """Every weighing once, numbered by greenhouse, date and entry, with what the daily load did with it.
+
+    ``fate`` is 'incomplete', 'repeated', 'no_batch', 'rejected' or 'counted'; ``running_kg`` adds up the counted ones.
+    """
+    entries = clean_weighings(inbound).dropDuplicates(["ingest_seq"])
+    complete = complete_rows(entries)
+    kept = complete.groupBy(*REPEAT_KEYS).agg(F.min("ingest_seq").alias("_kept")).select("_kept")
+    totals = harvest_daily(inbound, greenhouses, skus, batches).select(*[F.col(c).alias(f"_{c}") for c in (*TOTAL_KEYS, "outcome")])
+    same = [F.col(c) == F.col(f"_{c}") for c in TOTAL_KEYS]
+    missing = F.lit(False)
+    for c in REQUIRED:
+        missing = missing | F.col(c).isNull()
+    fate = (F.when(missing, "incomplete").when(F.col("_kept").isNull(), "repeated").when(F.col("batch_id").isNull(), "no_batch")
+            .when(F.col("_outcome") == "passed", "counted").otherwise("rejected"))
+    judged = (entries.join(kept, F.col("ingest_seq") == F.col("_kept"), "left").join(totals, same, "left").withColumn("fate", fate)
+              .withColumn("_counted", F.when(F.col("fate") == "counted", F.col("bruto_kg"))))
+    lines = number_lines(judged, ["gh_name", "date", "ingest_seq"], "_counted", running="running_kg")
+    return lines.select("line_no", "gh_name", "date", "ingest_seq", F.col("batch_id").alias("batch_number"),
+                        F.col("harvest_variant_name").alias("sku_name"), "bruto_kg", "fate",
+                        F.round(F.col("running_kg").cast("double"), 3).alias("running_kg"))
