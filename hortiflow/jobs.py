@@ -598,3 +598,10 @@ def weighing_ledger(spark: SparkSession, base: str) -> DataFrame:
     table = VersionedTable(spark, fresh_path(spark, "ledger"))
     table.replace(sort_ascending(ledger, ["line_no"]))
     return table.read()
+
+
+def batch_record_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Batches whose master record, statuses and harvest contradict each other."""
+    st = Staging(spark, base)
+    statuses = status.status_load(st.gh_status, st.batch_stage).where("outcome = 'passed'")
+    return audit.batch_record_conflicts(st.batch_stage, statuses, _harvest(st))

@@ -3,16 +3,20 @@ faults in codes, code repair suggestions and a null / blank / NaN profile."""
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
 
-from hortiflow.functions.dates import iso_date
+from hortiflow.functions.dates import OPEN_END, iso_date
 from hortiflow.functions.numbers import is_missing
 from hortiflow.functions.text import doubled_space, is_blank, is_padded, leading_space, normal_code, \
     trailing_space
 from hortiflow.operators.quality import errors_per_rule
 from hortiflow.operators.relational import bounded_broadcast, union_all_by_name, with_key_presence
+from hortiflow.plans.common import DEFAULT_AS_OF
+from hortiflow.plans.masters import batch_dates
 
 
 def weighing_key_sets(greenhouses: DataFrame, skus: DataFrame, batches: DataFrame):
@@ -130,3 +134,30 @@ def null_profile(tables: dict[str, DataFrame]) -> DataFrame:
             f"stack({len(stack_args)}, {', '.join(stack_args)}) AS (column_name, nulls, blanks, padded, nans)")
         parts.append(stacked.select("table_name", "column_name", "rows", "nulls", "blanks", "padded", "nans"))
     return union_all_by_name(*parts)
+
+
+def batch_record_conflicts(stg: DataFrame, statuses: DataFrame, harvest: DataFrame, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Batches whose master record, passed statuses and checked harvest contradict each other, with the number of cases.
+
+    Harvest and statuses are first reduced to a few counts per batch; each batch then gives one row per conflict.
+    """
+    rows = batch_dates(stg)
+    periods = rows.groupBy("batch_id").agg(F.min("transplant_date").alias("planted"), F.max("batch_end_date").alias("ended"))
+    spans = periods.select(F.col("batch_id").alias("_id"), "planted", "ended")
+    outside = (harvest.join(spans, F.col("batch_id") == F.col("_id"))
+               .groupBy(F.col("batch_id").alias("_harvested"))
+               .agg(F.count_if((F.col("date") < F.col("planted")) | (F.col("date") > F.col("ended"))).alias("outside")))
+    places = rows.select(F.col("batch_id").alias("_b"), F.col("gh_name").alias("_g"), F.col("vegetable_variety").alias("_v")).distinct()
+    known = ((F.col("batch_id") == F.col("_b")) & F.col("gh_name").eqNullSafe(F.col("_g"))
+             & F.col("vegetable_variety").eqNullSafe(F.col("_v")))
+    states = (statuses.join(places, known, "left").groupBy(F.col("batch_id").alias("_status"))
+              .agg(F.count_if(F.col("end_date") == F.lit(OPEN_END)).alias("open"), F.count_if(F.col("_b").isNull()).alias("elsewhere")))
+    day = F.lit(as_of)
+    found = (periods.join(outside, F.col("batch_id") == F.col("_harvested"), "left").join(states, F.col("batch_id") == F.col("_status"), "left")
+             .fillna(0, ["outside", "open", "elsewhere"]))
+    growing = day.between(F.col("planted"), F.col("ended"))
+    cases = {"harvest_outside_period": F.col("outside"), "open_after_end": F.when(F.col("ended") < day, F.col("open")),
+             "several_open_statuses": F.when(F.col("open") >= 2, F.col("open")), "status_elsewhere": F.col("elsewhere"),
+             "no_open_status": F.when(growing & (F.col("open") == 0), 1)}
+    conflicts = F.array(*[F.struct(F.lit(name).alias("conflict"), n.cast("bigint").alias("cases")) for name, n in cases.items()])
+    return found.select("batch_id", F.inline(conflicts)).where("cases > 0")
