@@ -1,9 +1,10 @@
 """Text quality classifier: random-index word vectors pooled per document, and a two-layer network.
 
 Every byte trigram and every word has a fixed random index vector with two entries of
-+1 or -1. A word's vector is the sum of its own index vector and those of its trigrams,
-so unseen words still resemble words built alike; upper and lower case differ. A text's
-vector is the mean over its words. A network with one hidden layer, trained with numpy on
++1 or -1. A word's vector has two parts: the sum of its own index vector and those of its
+trigrams, so that unseen words still resemble words built alike (upper and lower case
+differ), and the sum of the index vectors of its neighbours over all documents, so that it
+resembles words used alike. A text's vector is the mean over its words. A network with one hidden layer, trained with numpy on
 a bounded sample of labelled rows, turns it into a probability, whose temperature is set
 on rows kept out of the training.
 """
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hortiflow.llm import contexts
 from hortiflow.llm.frames import with_text_columns
 from hortiflow.llm.tokens import WHITE_SPACE, hash_words, mix, slices, text_buffers
 
@@ -33,7 +35,12 @@ def _add_indexes(out: np.ndarray, rows: np.ndarray, codes: np.ndarray) -> None:
         out += np.bincount(place, sign, out.size)
 
 
-def text_vectors(texts: pa.Array) -> np.ndarray:
+def text_vectors(texts: pa.Array, files: list[str | None]) -> np.ndarray:
+    """One vector per text: its spelling, then the contexts (in ``files``) of its words."""
+    return np.hstack([spelling_vectors(texts), contexts.pooled(files, texts)])
+
+
+def spelling_vectors(texts: pa.Array) -> np.ndarray:
     """One pooled vector per text, with the logarithm of its word count at the end; zeros for empty and null texts."""
     out = np.zeros((len(texts), SIZE + 1), np.float32)
     data, offsets = text_buffers(texts)
@@ -58,12 +65,13 @@ def text_vectors(texts: pa.Array) -> np.ndarray:
 
 @dataclass
 class Classifier:
-    """Scaling, weights and temperature of a trained network."""
+    """Scaling, weights and temperature of a trained network, and the files of the word contexts that it reads."""
 
     mean: np.ndarray
     scale: np.ndarray
     weights: list[np.ndarray]
     temperature: float = 1.0
+    contexts: list[str | None] | None = None
 
     def logits(self, vectors: np.ndarray) -> np.ndarray:
         inner, bias, outer, shift = self.weights
@@ -113,20 +121,23 @@ def fit(vectors: np.ndarray, labels: np.ndarray, hidden: int = 32, epochs: int =
 
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "quality", most: int = 20_000, text: str = "text", key: str = "doc_id") -> Classifier:
-    """Fit on at most ``most`` labelled documents, chosen by the hash of their key.
+    """Add up word contexts over all of ``docs``, then fit on at most ``most`` labelled documents, chosen by the hash of their key.
 
     ``labels`` has ``key`` and a 0/1 column ``label``; rows with nulls in either are left
     out, as are keys that ``docs`` lacks.
     """
+    files = contexts.train(docs, text)
     chosen = (labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).dropna().dropDuplicates(["key"])
               .orderBy(F.xxhash64("key"), "key").limit(most))
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(chosen), "key")  # ``most`` rows
-    rows = (with_text_columns(texts, "vector binary", lambda: lambda column: [[v.tobytes() for v in text_vectors(column)]])
+    rows = (with_text_columns(texts, "vector binary", lambda: lambda column: [[v.tobytes() for v in text_vectors(column, files)]])
             .select("key", "label", "vector").dropDuplicates(["key"]).toArrow().sort_by("key"))
     vectors = np.frombuffer(b"".join(rows["vector"].to_pylist()), np.float32)
-    return fit(vectors.reshape(-1, SIZE + 1), rows["label"].to_numpy())
+    made = fit(vectors.reshape(-1, SIZE + 1 + contexts.SIZE), rows["label"].to_numpy())
+    made.contexts = files
+    return made
 
 
 def score(docs: DataFrame, classifier: Classifier, text: str = "text") -> DataFrame:
     """Add ``score``, the probability of label 1 for each whole text (null: as empty), to ``docs``; it replaces such a column."""
-    return with_text_columns(docs, "score double", lambda: lambda column: [classifier.probabilities(text_vectors(column))], text)
+    return with_text_columns(docs, "score double", lambda: lambda column: [classifier.probabilities(text_vectors(column, classifier.contexts))], text)
