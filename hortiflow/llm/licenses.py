@@ -1,16 +1,19 @@
 """Find license notices by conditional compression.
 
-Lines that speak of licensing, with up to ``GAP`` lines between them, form a block. A block
-is compressed once alone and once with each license template as a raw zstandard dictionary;
-the more a template shortens it, the likelier is that license. In this order, a template
-wins once its wording is in the block but for a few words, none of which may be a number or
-another word that tells licenses apart.
+Paragraphs with a line that speaks of licensing form a block, together with those up to
+``GAP`` lines away. A block is compressed once alone and once with each license template as
+a raw zstandard dictionary; templates that shorten it are candidates. A candidate is
+confirmed once its wording stands in one place of the block but for a few words, none of
+which may be a number or another word that tells licenses apart. Where the places of two
+candidates overlap, the one with more words in common and fewer apart wins.
 """
 
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass
 from difflib import SequenceMatcher
+from itertools import groupby
 
 import pyarrow as pa
 import zstandard
@@ -45,31 +48,91 @@ TEMPLATES = {
     "MPL-2.0": "subject to the terms of the Mozilla Public License, v. 2.0",
     "Unlicense": "This is free and unencumbered software released into the public domain",
 }
+PERMISSION = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+DISCLAIMER = """The software is provided "as is" and the author disclaims all warranties with regard to this software including all implied
+warranties of merchantability and fitness. In no event shall the author be liable for any special, direct, indirect, or consequential damages
+or any damages whatsoever resulting from loss of use, data or profits, whether in an action of contract, negligence or other tortious action,
+arising out of or in connection with the use or performance of this software."""
+REDISTRIBUTION = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
+conditions are met: Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the
+documentation and/or other materials provided with the distribution."""
+NO_ENDORSEMENT = """Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived
+from this software without specific prior written permission."""
+NO_LIABILITY = """This software is provided by the copyright holders and contributors "as is" and any express or implied warranties, including, but
+not limited to, the implied warranties of merchantability and fitness for a particular purpose are disclaimed. In no event shall the copyright
+holder or contributors be liable for any direct, indirect, incidental, special, exemplary, or consequential damages (including, but not limited
+to, procurement of substitute goods or services; loss of use, data, or profits; or business interruption) however caused and on any theory of
+liability, whether in contract, strict liability, or tort (including negligence or otherwise) arising in any way out of the use of this
+software, even if advised of the possibility of such damage."""
+GNU = """{program} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as published by the Free
+Software Foundation, either version {version} of the License, or (at your option) any later version."""
+
+# Full license texts and the headers that licenses ask for at the top of files.
+TEMPLATES |= {
+    "0BSD 2": f"{PERMISSION}. {DISCLAIMER}",
+    "ISC 2": f"{PERMISSION}, provided that the above copyright notice and this permission notice appear in all copies. {DISCLAIMER}",
+    "BSD-2-Clause 2": f"{REDISTRIBUTION} {NO_LIABILITY}",
+    "BSD-3-Clause 3": f"{REDISTRIBUTION} {NO_ENDORSEMENT} {NO_LIABILITY}",
+    "Apache-2.0 2": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the
+License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in
+writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express
+or implied. See the License for the specific language governing permissions and limitations under the License.""",
+    "BSL-1.0": "Distributed under the Boost Software License, Version 1.0",
+    "MPL-2.0 2": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed
+with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    "Zlib": """This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any
+damages arising from the use of this software. Permission is granted to anyone to use this software for any purpose, including commercial
+applications, and to alter it and redistribute it freely, subject to the following restrictions""",
+    "AGPL-3.0 2": GNU.format(program="This program", name="Affero General Public License", version="3"),
+    "GPL-2.0 2": GNU.format(program="This program", name="General Public License", version="2"),
+    "GPL-3.0 2": GNU.format(program="This program", name="General Public License", version="3"),
+    "LGPL-2.1 2": GNU.format(program="This library", name="Lesser General Public License", version="2.1"),
+    "LGPL-3.0 2": GNU.format(program="This library", name="Lesser General Public License", version="3"),
+}
+TEMPLATES |= {f"{name} tag": f"SPDX-License-Identifier: {name}" for name in sorted({name.split(" ")[0] for name in TEMPLATES})}
+
 # Words that mark a line as one about licensing, and words in which licenses with similar wording differ.
-CUES = ("licens", "licenc", "copyright", "public domain", "creative commons", "hereby granted", "all rights reserved", "contributors may be used")
-TELLING = {"affero", "lesser", "nc", "nd", "sa", "noncommercial", "noderivatives", "sharealike", "apache", "mit", "isc", "bsd", "mozilla", "gnu", "cc", "cc0", "by", "not"}
+CUES = ("licens", "licenc", "copyright", "public domain", "creative commons", "hereby granted", "all rights reserved", "contributors may be used",
+        "warrant", "redistribut", "released into")
+TELLING = {"affero", "lesser", "nc", "nd", "sa", "noncommercial", "noderivatives", "sharealike", "apache", "mit", "isc", "bsd", "mozilla", "gnu", "gpl", "lgpl", "agpl", "mpl", "bsl", "boost", "zlib", "unlicense", "cc", "cc0", "by", "not"}
 GAP = 3
+APART = 12  # other words that may stand between two parts of one notice
+CLAUSE_NUMBER = re.compile(r"\b(?:[0-9]|[a-d])[.)]\W+(?=redistribution|neither|the name)")
 FOUND = "licenses array<struct<license:string,line:int,reduction:double,missing:array<string>,text:string>>"
 
 
 def words(text: str) -> list[str]:
-    return re.findall(r"[a-z]+[0-9]*|[0-9]+(?:\.[0-9]+)*", text.lower())
+    return re.findall(r"[a-z]+[0-9]*|[0-9]+(?:\.[0-9]+)*", CLAUSE_NUMBER.sub("", text.lower()))
 
 
 def blocks(text: str) -> list[tuple[int, str]]:
-    """(number of the first line, text) of each stretch of lines about licensing."""
+    """(number of the first line, text) of each stretch of paragraphs about licensing."""
     if not any(cue in text.lower() for cue in CUES):
         return []
     lines, found = text.split("\n"), []
-    for at, line in enumerate(lines):
-        if any(cue in line.lower() for cue in CUES):
+    at = 0
+    for worded, paragraph in groupby(lines, lambda line: any(map(str.isalnum, line))):
+        last = at + len(paragraph := list(paragraph)) - 1
+        if worded and any(cue in line.lower() for line in paragraph for cue in CUES):
             if found and at - found[-1][1] <= GAP:
-                found[-1][1] = at
+                found[-1][1] = last
             else:
-                found.append([at, at])
+                found.append([at, last])
+        at = last + 1
     return [(a, "\n".join(lines[a:b + 1])) for a, b in found]
 
 
+@dataclass
+class Match:
+    """Where a template stands among the words of a block, and how well it fits."""
+
+    first: int
+    last: int
+    missing: list[str]
+    fit: int
+
+
 class Scanner:
     """Compressors and words of a set of templates."""
 
@@ -79,37 +142,52 @@ class Scanner:
         self.known = [(name, words(text), zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(
             text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))) for name, text in templates.items()]
 
-    def missing(self, template: list[str], own: list[str]) -> list[str] | None:
-        """Words of the template that the block lacks where the two match best; None if they differ too much."""
-        same = SequenceMatcher(None, own, template, autojunk=False).get_matching_blocks()
-        held = [m for m in same if m.size]
-        if not held:
+    def match(self, template: list[str], own: list[str], known: set[str]) -> Match | None:
+        """The place in ``own``, whose distinct words are ``known``, that fits the template best; None if it differs too much."""
+        lacking = [w for w in template if w not in known]
+        if len(lacking) > self.differing * len(template) or any(map(tells, lacking)):
             return None
+        same = [m for m in SequenceMatcher(None, own, template, autojunk=False).get_matching_blocks() if m.size]
+        low = high = max(range(len(same)), key=lambda k: same[k].size)
+        while low and same[low].a - same[low - 1].a - same[low - 1].size <= APART:
+            low -= 1
+        while high + 1 < len(same) and same[high + 1].a - same[high].a - same[high].size <= APART:
+            high += 1
+        held = same[low:high + 1]
         there = {m.b + k for m in held for k in range(m.size)}
         gone = [w for k, w in enumerate(template) if k not in there]
-        stretch = own[held[0].a:held[-1].a + held[-1].size]
-        put_in = len(stretch) - len(there)
-        telling = [w for w in gone if w in TELLING or w[0].isdigit()]
-        between = set(stretch) - set(template)
-        if telling or len(gone) + put_in > self.differing * len(template) or any(w in TELLING or w[0].isdigit() for w in between):
+        first, last = held[0].a, held[-1].a + held[-1].size
+        apart = len(gone) + last - first - len(there)
+        if apart > self.differing * len(template) or any(map(tells, [*gone, *set(own[first:last]).difference(template)])):
             return None
-        return gone
+        return Match(first, last, gone, len(there) - apart)
 
     def scan(self, text: str) -> list[dict]:
         found = []
         for line, block in blocks(text):
             data, own = block.encode(), words(block)
-            size = len(self.alone.compress(data))
-            ranked = sorted(((1 - len(packed.compress(data)) / size, name, template) for name, template, packed in self.known), key=lambda x: (-x[0], x[1]))
-            taken = set()
-            for reduction, name, template in ranked:
-                license = name.split(" ")[0]
-                if reduction > 0 and license not in taken and (gone := self.missing(template, own)) is not None:
-                    taken.add(license)
-                    found.append({"license": license, "line": line, "reduction": round(reduction, 4), "missing": gone, "text": block})
+            size, known = len(self.alone.compress(data)), set(own)
+            candidates = []
+            for name, template, packed in self.known:
+                reduction = 1 - len(packed.compress(data)) / size
+                if reduction > 0 and (match := self.match(template, own, known)):
+                    candidates.append((match, reduction, name.split(" ")[0]))
+            taken: dict[str, tuple[Match, float]] = {}
+            places: list[Match] = []
+            for match, reduction, license in sorted(candidates, key=lambda x: (-x[0].fit, -x[1], x[2])):
+                if all(match.last <= p.first or match.first >= p.last for p in places):
+                    places.append(match)
+                    taken.setdefault(license, (match, reduction))
+            found += [{"license": license, "line": line, "reduction": round(reduction, 4), "missing": match.missing, "text": block}
+                      for license, (match, reduction) in sorted(taken.items(), key=lambda x: (-x[1][1], x[0]))]
         return found
 
 
+def tells(word: str) -> bool:
+    """Whether licenses with similar wording may differ in this word."""
+    return word in TELLING or word[0].isdigit()
+
+
 def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None, differing: float = 0.25, text: str = "text") -> DataFrame:
     """Add ``licenses`` to ``docs``: license, first line, share of size saved, wording missed and text of each notice.
 
