@@ -93,8 +93,8 @@ applications, and to alter it and redistribute it freely, subject to the followi
 TEMPLATES |= {f"{name} tag": f"SPDX-License-Identifier: {name}" for name in sorted({name.split(" ")[0] for name in TEMPLATES})}
 
 # Words that mark a line as one about licensing, and words in which licenses with similar wording differ.
-CUES = ("licens", "licenc", "copyright", "public domain", "creative commons", "hereby granted", "all rights reserved", "contributors may be used",
-        "warrant", "redistribut", "released into")
+CUES = ("licens", "licenc", "copyright", "public domain", "cc0", "creative commons", "unencumbered", "permission", "redistribut",
+        "contributors", "warrant")
 TELLING = {"affero", "lesser", "nc", "nd", "sa", "noncommercial", "noderivatives", "sharealike", "apache", "mit", "isc", "bsd", "mozilla", "gnu", "gpl", "lgpl", "agpl", "mpl", "bsl", "boost", "zlib", "unlicense", "cc", "cc0", "by", "not"}
 GAP = 3
 APART = 12  # other words that may stand between two parts of one notice
