@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hortiflow.operators.ordering import sort_ascending
 from hortiflow.plans import (allocation, analytics, audit, cost, forecast, harvest, loads, masters, packing, refresh,
-                             reports, status, weighings)
+                             repair, reports, rotation, status, weighings)
 from hortiflow.session import fresh_path
 from hortiflow.sources import files, schemas, sinks
 from hortiflow.sources.tables import Staging
@@ -605,3 +605,19 @@ def batch_record_conflicts(spark: SparkSession, base: str) -> DataFrame:
     st = Staging(spark, base)
     statuses = status.status_load(st.gh_status, st.batch_stage).where("outcome = 'passed'")
     return audit.batch_record_conflicts(st.batch_stage, statuses, _harvest(st))
+
+
+def harvest_repair_reload(spark: SparkSession, base: str) -> DataFrame:
+    """Daily totals that change in the stored harvest once mistyped codes in weighings are repaired."""
+    st, folder = Staging(spark, base), fresh_path(spark, "harvest")
+    stored = loads.publish(spark, "harvest_daily_upsert", _daily(st), f"{folder}/passed", f"{folder}/error", staging=st.daily_inbound)
+    repaired = repair.repair_codes(st.daily_inbound, {"gh_name": (st.gh_construction, "gh_code"), "batch_number": (st.batch_stage, "batch_id"),
+                                                      "sku_name": (st.sku_master, "sku_variant_name")})
+    return repair.reload_repaired(stored, harvest.harvest_daily(repaired, st.gh_construction, st.sku_master, st.batch_stage))
+
+
+def crop_rotation_yield(spark: SparkSession, base: str) -> DataFrame:
+    """Yield per plant of each crop after each preceding crop in the same greenhouse."""
+    st = Staging(spark, base)
+    closed = analytics.closed_batch_yield(masters.unique_batches(_checked_batches(st)), _harvest(st), keep=("transplant_date", "batch_end_date"))
+    return rotation.rotation_yield(closed, st.veg_master)

@@ -139,14 +139,14 @@ def days_to_first_harvest(batches: DataFrame, harvest: DataFrame, varieties: Dat
                       (days.cast("long") - F.col("expected_days")).alias("delay_days"))
 
 
-def closed_batch_yield(batches: DataFrame, harvest: DataFrame, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Final yield of batches that ended before ``as_of``: total, per plant and per day of cycle."""
+def closed_batch_yield(batches: DataFrame, harvest: DataFrame, as_of: _dt.date = DEFAULT_AS_OF, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Final yield of batches that ended before ``as_of``: total, per plant and per day of cycle, after the columns ``keep``."""
     b = batches.filter(F.col("transplant_date").isNotNull() & (F.col("batch_end_date") < F.lit(as_of)))
     totals = harvest.groupBy(F.col("batch_id").alias("__h_id")).agg(F.sum("bruto_kg").alias("__kg"))
     out = b.join(totals, F.col("batch_id") == F.col("__h_id"), "left")
     total = F.coalesce(F.col("__kg"), F.lit(0.0))
     cycle = F.datediff("batch_end_date", "transplant_date") + 1
-    return out.select("batch_id", "gh_name", "vegetable_variety", "original_population",
+    return out.select(*keep, "batch_id", "gh_name", "vegetable_variety", "original_population",
                       cycle.alias("cycle_days"), total.alias("total_kg"),
                       positive_ratio(total, F.col("original_population")).alias("kg_per_plant"),
                       positive_ratio(total, cycle).alias("kg_per_day"))
