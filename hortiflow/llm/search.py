@@ -4,13 +4,14 @@ A first pass counts in how many documents each word occurs. Queries are whole te
 all their words that other documents have too. A second pass takes the corpus in shards of
 bounded size: each builds an inverted index and answers all queries. A query of hundreds of
 words meets nearly every document, and bounds on scores rule out few of them, so all
-postings of its words are added up. All shards use the same statistics, so the best of their
-answers are the best of the corpus.
+postings of its words are added up: those of common words for many queries at once, by matrix
+products. All shards use the same statistics, so the best of their answers are the best of the
+corpus. A task keeps only the best answers of all its shards.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -25,8 +26,11 @@ from hortiflow.llm.tokens import WHITE_SPACE, word_batches
 from hortiflow.session import fresh_path
 
 K1, B = 1.2, 0.75
-COMMON = 10  # words that at least one of so many documents holds are added up one by one, as dense rows where that pays
+COMMON = 10  # words that at least one of so many documents holds are added up by matrix products
+TOGETHER = 128  # queries in one matrix product
+ROUGH = 1 - 1e-9  # sums that differ only in their order are closer than this
 SHARD_WORDS = 4_000_000
+TASKS_PER_CORE = 2
 
 
 @dataclass
@@ -110,23 +114,51 @@ class Postings(NamedTuple):
     scores: np.ndarray
 
 
-def best_matches(lists: list[Postings], k: int, common: Iterable[Postings] = ()) -> list[tuple[float, int]]:
-    """The ``k`` documents of greatest score as (score, -number); of equal scores, those of least number.
+class Common(NamedTuple):
+    """What a query's common words add to the score: ``rough`` for all documents, and their rows and weights to add up in order."""
+
+    rough: np.ndarray
+    parts: np.ndarray
+    rows: np.ndarray
+    weights: np.ndarray
+
+    def exact(self, docs: np.ndarray) -> np.ndarray:
+        """The sums word by word. Matrix products add in any order, so equal texts might differ by a last digit there."""
+        return np.cumsum(self.parts[np.ix_(self.rows, docs)] * self.weights[:, None], axis=0)[-1] if len(self.rows) else np.zeros(len(docs))
+
+
+def best_matches(lists: list[Postings], k: int, common: Common | None = None, least: float = 0.0) -> list[tuple[float, int]]:
+    """The ``k`` documents of greatest score, ``least`` or more, as (score, -number); of equal scores, those of least number."""
+    total = np.bincount(np.concatenate([p.docs for p in lists]), np.concatenate([p.scores for p in lists]), len(common.rough) if common else 0)
+    rough = total + common.rough if common else total
+    near = np.flatnonzero(rough >= max(least * ROUGH, np.finfo(float).tiny))
+    if len(near) > k:
+        near = near[rough[near] >= np.partition(rough[near], -k)[-k] * ROUGH]
+    scores = total[near] + common.exact(near) if common else total[near]
+    best = np.argsort(-scores, kind="stable")[:k]
+    return list(zip(scores[best].tolist(), (-near[best]).tolist()))
 
-    Each of the ``common`` lists has a document once at most, or all documents that ``lists``
-    may have, in order, if its ``docs`` are a full slice.
-    """
-    total = np.bincount(np.concatenate([p.docs for p in lists]), np.concatenate([p.scores for p in lists]))
-    for p in common:
-        total[p.docs] += p.scores
-    least = np.partition(total, -k)[-k] if len(total) > k else 0.0
-    best = np.flatnonzero((total >= least) & (total > 0))
-    best = best[np.argsort(-total[best], kind="stable")[:k]]
-    return list(zip(total[best].tolist(), (-best).tolist()))
 
+class Best:
+    """The best documents so far for each query of a block: scores in descending order, 0 where there is none yet."""
 
-def answer(ids: np.ndarray, words: np.ndarray, first: np.ndarray, statistics: Statistics, queries: list[list[str]], k: int):
-    """(query id, document id, score) of each query's best documents in one shard."""
+    def __init__(self, files: list[str], k: int):
+        self.queries = np.unique(map_array(files[1]))
+        self.scores, self.docs = np.zeros((len(self.queries), k)), np.zeros((len(self.queries), k), np.int64)
+
+    def add(self, at: int, scores: np.ndarray, docs: np.ndarray) -> None:
+        scores, docs = np.concatenate([self.scores[at], scores]), np.concatenate([self.docs[at], docs])
+        order = np.lexsort((docs, -scores))[:self.scores.shape[1]]
+        self.scores[at], self.docs[at] = scores[order], docs[order]
+
+    def rows(self) -> pa.RecordBatch:
+        query, place = np.nonzero(self.scores)
+        return pa.RecordBatch.from_arrays([pa.array(self.queries[query], pa.int64()), pa.array(self.docs[query, place]), pa.array(self.scores[query, place])],
+                                          ["query_id", "doc_id", "score"])
+
+
+def answer(ids: np.ndarray, words: np.ndarray, first: np.ndarray, statistics: Statistics, queries: list[list[str]], best: list[Best]) -> None:
+    """Add one shard's documents to the best ones of each query."""
     order = np.argsort(ids, kind="stable")
     number = np.empty(len(ids), np.int64)
     number[order] = np.arange(len(ids))
@@ -136,27 +168,59 @@ def answer(ids: np.ndarray, words: np.ndarray, first: np.ndarray, statistics: St
     starts = np.append(run_starts(terms), len(terms))
     own, sizes = terms[starts[:-1]], np.diff(starts)
     common = statistics.found_in.find(own) * COMMON >= statistics.documents  # the same in all shards, so equal texts get equal sums
-    everyone, postings = Postings(np.arange(len(ids)), np.zeros(len(ids))), {}
-    for at in np.flatnonzero(common).tolist():
-        a, b = starts[at], starts[at + 1]
-        postings[at] = Postings(doc[a:b], parts[a:b])
-        if sizes[at] * COMMON >= len(ids):
-            postings[at] = Postings(slice(None), np.zeros(len(ids)))
-            postings[at].scores[doc[a:b]] = parts[a:b]
-    for files in queries:
+    row, dense = np.cumsum(common) - 1, np.repeat(common, sizes)
+    often = np.zeros((np.count_nonzero(common), len(ids)))
+    often[np.repeat(row, sizes)[dense], doc[dense]] = parts[dense]
+    for files, found in zip(queries, best):
         wanted, owner, weight = map(map_array, files)
         place = np.minimum(np.searchsorted(own, wanted), len(own) - 1)
         there = np.flatnonzero(own[place] == wanted)
         there = there[np.argsort(owner[there], kind="stable")]
-        for run in np.split(there, run_starts(owner[there])[1:]) if len(there) else ():
-            often = common[place[run]]
-            rare, often = run[~often], run[often]
-            n = sizes[place[rare]]
-            at = np.arange(n.sum()) + np.repeat(starts[place[rare]] - np.cumsum(n) + n, n)
-            lists = [everyone, Postings(doc[at], parts[at] * np.repeat(weight[rare], n))]
-            more = (Postings(p.docs, p.scores * w) for p, w in zip(map(postings.get, place[often].tolist()), weight[often].tolist()))
-            for score, found in best_matches(lists, k, more):
-                yield int(owner[run[0]]), int(ids[order[-found]]), score
+        place, weight, query = place[there], weight[there], np.searchsorted(found.queries, owner[there])
+        bounds = np.searchsorted(query, np.arange(len(found.queries) + 1))
+        for block in range(0, len(found.queries), TOGETHER):
+            a, b = bounds[block], bounds[min(block + TOGETHER, len(found.queries))]
+            a += np.flatnonzero(common[place[a:b]])
+            weights = np.zeros((TOGETHER, len(often)))
+            weights[query[a] - block, row[place[a]]] = weight[a]
+            for at, rough in enumerate(weights @ often, block):
+                if at == len(found.queries):
+                    break
+                run = slice(bounds[at], bounds[at + 1])
+                words, heavy = place[run], weight[run]
+                many = common[words]
+                rare, n = words[~many], sizes[words[~many]]
+                hits = np.arange(n.sum()) + np.repeat(starts[rare] - np.cumsum(n) + n, n)
+                lists = [Postings(doc[hits], parts[hits] * np.repeat(heavy[~many], n))]
+                new = best_matches(lists, found.scores.shape[1], Common(rough, often, row[words[many]], heavy[many]), found.scores[at, -1])
+                if new:
+                    scores, docs = map(np.array, zip(*new))
+                    found.add(at, scores, ids[order[-docs]])
+
+
+def search_shards(batches: Iterable[pa.RecordBatch], statistics: Statistics, queries: list[list[str]], k: int, shard_words: int) -> Iterator[pa.RecordBatch]:
+    """(query_id, doc_id, score) of each query's ``k`` best documents among all (id, text) rows, taken shard by shard."""
+    def shards():
+        ids, words, lengths, n = [], [], [], 0
+        for batch in batches:
+            own = batch.column(0).to_numpy()
+            for row, last, found, first in word_batches(batch.column(1), WHITE_SPACE):
+                ids.append(own[row:last])
+                words.append(found)
+                lengths.append(np.diff(first))
+                n += max(len(found), int((last - row) * statistics.mean_length))  # many short texts fill a shard as well
+                if n >= shard_words:
+                    yield ids, words, lengths
+                    ids, words, lengths, n = [], [], [], 0
+        if n:
+            yield ids, words, lengths
+
+    best = [Best(files, k) for files in queries]
+    for shard in shards():
+        ids, words, lengths = map(np.concatenate, shard)
+        if len(words):
+            answer(ids, words, np.concatenate([[0], np.cumsum(lengths)]), statistics, queries, best)
+    yield from (found.rows() for found in best)
 
 
 def similar_documents(docs: DataFrame, queries: DataFrame, k: int = 10, query_words: int | None = None, text: str = "text", row_id: str = "doc_id",
@@ -174,27 +238,10 @@ def similar_documents(docs: DataFrame, queries: DataFrame, k: int = 10, query_wo
     files = store_queries(queries, statistics, query_words)
 
     def run(batches):
-        def shards():
-            ids, words, lengths, n = [], [], [], 0
-            for batch in batches:
-                own = batch.column(0).to_numpy()
-                for row, last, found, first in word_batches(batch.column(1), WHITE_SPACE):
-                    ids.append(own[row:last])
-                    words.append(found)
-                    lengths.append(np.diff(first))
-                    n += len(found)
-                    if n >= shard_words:
-                        yield ids, words, lengths
-                        ids, words, lengths, n = [], [], [], 0
-            if n:
-                yield ids, words, lengths
-
-        for shard in shards():
-            ids, words, lengths = map(np.concatenate, shard)
-            found = list(answer(ids, words, np.concatenate([[0], np.cumsum(lengths)]), statistics, files, k))
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.int64(), pa.float64()))], ["query_id", "doc_id", "score"])
+        yield from search_shards(batches, statistics, files, k, shard_words)
 
+    # Each task returns its best documents for every query, so there are as many tasks as the cluster can use, however large the corpus.
+    docs = docs.coalesce(TASKS_PER_CORE * docs.sparkSession.sparkContext.defaultParallelism)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     return (docs.mapInArrow(run, "query_id bigint, doc_id bigint, score double").withColumn("rank", F.row_number().over(order))
             .where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score"))

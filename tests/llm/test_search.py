@@ -2,6 +2,7 @@ import math
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from hortiflow.llm import search
@@ -73,3 +74,16 @@ def test_no_rows(spark):
     assert search.similar_documents(none, none).collect() == []
     one = spark.createDataFrame([(5, "ta ro"), (None, "ta ro")], "doc_id int, text string")
     assert search.similar_documents(one, one).collect() == []
+
+
+def test_a_task_returns_the_best_of_all_its_shards_once(spark):
+    rng = random.Random(3)
+    docs = [(k, sentence(rng, 20)) for k in range(400)]
+    table = spark.createDataFrame(docs, "id bigint, text string")
+    statistics = search.count_words(table.select("text"))
+    files = search.store_queries(table.where("id % 50 = 0"), statistics)
+    expected, _ = plain_search(docs, range(0, 400, 50), 5, None)
+    batches = pa.table({"id": [d for d, _ in docs], "text": [t for _, t in docs]}).to_batches(max_chunksize=20)
+    found = pa.Table.from_batches(search.search_shards(batches, statistics, files, 5, shard_words=500)).to_pylist()
+    assert len(found) == 8 * 5
+    assert all([r["score"] for r in found if r["query_id"] == q] == pytest.approx(expected[q]) for q in expected)
