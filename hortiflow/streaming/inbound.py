@@ -64,7 +64,7 @@ class HarvestUpsert:
         entry = F.min(F.struct("ingest_seq", "harvest_variant_name"))
         fresh = rows.groupBy(*harvest.REPEAT_KEYS).agg(entry.alias("first"))
         # The months or days that a batch touches are few (entries reach back weeks, not years): a bounded list.
-        parts, label = ledger.parts_of(fresh), str(batch_id)
+        parts, label = ledger.parts_of(rows), str(batch_id)
         if not parts:
             return
         known = ledger.current()
