@@ -125,7 +125,8 @@ def first_arrivals(batch: DataFrame, batch_id: int, seen: str) -> DataFrame:
     except AnalysisException:  # the first batch
         pass
     fresh = fresh.checkpoint(eager=True)
-    fresh.select("ingest_seq", "entered").write.mode("overwrite").partitionBy("entered").parquet(f"{seen}/batch={batch_id}")
+    # The entries of a day meet in few files, however many tasks there are.
+    fresh.select("ingest_seq", "entered").hint("rebalance", "entered").write.mode("overwrite").partitionBy("entered").parquet(f"{seen}/batch={batch_id}")
     return fresh.drop("entered")
 
 
