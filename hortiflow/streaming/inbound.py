@@ -115,9 +115,9 @@ def first_arrivals(batch: DataFrame, batch_id: int, seen: str) -> DataFrame:
     read. A replayed batch overwrites its own part, so restarts neither lose nor repeat entries.
     """
     spark = batch.sparkSession
-    fresh = batch.dropDuplicates(["ingest_seq"]).withColumn(
-        "entered", F.coalesce(F.to_date("input_time"), F.lit("1970-01-01").cast("date")))
-    days = [r["entered"] for r in fresh.select("entered").distinct().collect()]  # a batch spans few entry days
+    dated = batch.withColumn("entered", F.coalesce(F.to_date("input_time"), F.lit("1970-01-01").cast("date")))
+    days = [r["entered"] for r in dated.select("entered").distinct().collect()]  # a batch spans few entry days
+    fresh = dated.dropDuplicates(["ingest_seq"])
     try:
         earlier = (spark.read.schema("ingest_seq BIGINT, batch BIGINT, entered DATE").parquet(seen)
                    .filter((F.col("batch") < batch_id) & F.col("entered").isin(days)).select("ingest_seq"))
