@@ -18,11 +18,16 @@ from hortiflow.sources import sinks
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 JSON_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 RAW_LINE = "raw_line"
+ROWS_PER_FILE = 250_000
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True, timestamp_format: str = TIMESTAMP_FORMAT) -> None:
-    """Comma-separated text, fields quoted where needed, null as an empty field."""
-    (df.write.mode("errorifexists").option("header", header).option("timestampFormat", timestamp_format)
+def write_csv(df: DataFrame, path: str, header: bool = True, timestamp_format: str = TIMESTAMP_FORMAT,
+              rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Comma-separated text, fields quoted where needed, null as an empty field.
+
+    Readers that allow line breaks in fields take each file in one task, so no file has more than ``rows_per_file`` rows.
+    """
+    (df.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file).option("header", header).option("timestampFormat", timestamp_format)
        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .option("timestampNTZFormat", timestamp_format).option("nullValue", "").option("emptyValue", "")
        .option("escape", '"').csv(path))
