@@ -22,11 +22,13 @@ def sort_ascending(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def number_lines(rows: DataFrame, keys: Sequence[str], amount: str, line: str = "line_no", running: str = "running") -> DataFrame:
     """Number the rows 1, 2, 3, ... in ascending order of ``keys`` and add up ``amount`` (null: 0) line by line.
 
-    The sorted rows are stored first, so that ranges stay as they are. Each range is then numbered on its own, from
-    where the ranges before it end; only one small row per range is handled together.
+    The rows are stored first, as a sort reads them twice, and stored again in order, so that ranges stay as they are.
+    Each range is then numbered on its own, from where the ranges before it end; only one small row per range is handled
+    together. The result is in line order: written as it is, its files follow each other.
     """
-    spark, path = rows.sparkSession, fresh_path(rows.sparkSession, "sorted")
-    sort_ascending(rows, keys).withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    spark, given, path = rows.sparkSession, fresh_path(rows.sparkSession, "unsorted"), fresh_path(rows.sparkSession, "sorted")
+    rows.write.parquet(given)
+    sort_ascending(spark.read.schema(rows.schema).parquet(given), keys).withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
     stored = spark.read.parquet(path).withColumn("_range", F.shiftright("_row", 33))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = stored.groupBy("_range").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"), F.sum(amount).alias("_sum"))
@@ -34,7 +36,7 @@ def number_lines(rows: DataFrame, keys: Sequence[str], amount: str, line: str =
     ranges = ranges.select("_range", "_first", F.coalesce(F.sum("_n").over(before), zero).alias("_lines"),
                            F.coalesce(F.sum("_sum").over(before), zero).alias("_total"))
     within = Window.partitionBy("_range").orderBy("_row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (stored.join(F.broadcast(ranges), "_range")  # one row per task of the sort
+    return (stored.repartitionByRange("_range").join(F.broadcast(ranges), "_range")  # one row per task of the sort
             .withColumns({line: F.col("_row") - F.col("_first") + F.col("_lines") + 1,
                           running: F.col("_total") + F.coalesce(F.sum(amount).over(within), zero)})
             .drop("_range", "_row", "_first", "_lines", "_total"))

@@ -15,3 +15,12 @@ def test_order_numbers_and_running_totals(spark, tmp_path):
     assert len(got) == len(want)
     assert [(r["n"], r["k"]) for r in sort_ascending(rows, ["k", "n"]).collect()] == want
     assert number_lines(rows.limit(0), ["k"], "kg").collect() == []
+
+
+def test_numbered_lines_come_in_order(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = spark.range(500).selectExpr("id * 37 % 500 AS n", "1.0D AS kg").repartition(5)
+        assert [r["line_no"] for r in number_lines(rows, ["n"], "kg").collect()] == list(range(1, 501))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
