@@ -38,6 +38,8 @@ def assert_unambiguous(target: DataFrame, source: DataFrame, keys: Sequence[str]
         s = s.dropna(subset=list(keys))
     repeated = (s.groupBy(*keys).count().filter("count > 1")
                  .select(*[F.col(k).alias(f"__s_{k}") for k in keys]))
+    if repeated.isEmpty():  # the usual case, which spares a pass over the target
+        return
     t = target.select(*[F.col(k).alias(f"__t_{k}") for k in keys])
     clash = t.join(repeated, _match([F.col(f"__t_{k}") for k in keys], [F.col(f"__s_{k}") for k in keys],
                                     null_safe), "left_semi")
