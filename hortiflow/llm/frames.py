@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType, _parse_datatype_string
 from hortiflow.session import fresh_path
 
 PIECE_BYTES = 4 << 20
+_PASSES: WeakKeyDictionary = WeakKeyDictionary()  # for frames that with_text_columns gave: the rows it took and what it does to them
 
 
 def without(frame: DataFrame, names: list[str]) -> DataFrame:
@@ -40,19 +42,32 @@ def with_text_columns(docs: DataFrame, schema: str, start: Callable[[], Callable
 
     ``start()`` runs once in each task and returns that function, which gets an Arrow
     array of texts and gives one list or array per new column. Columns of ``docs``
-    that bear a new column's name are replaced.
+    that bear a new column's name are replaced. If ``docs`` comes straight from this
+    function and isn't cached, both functions run in one pass, so a task has one Python
+    worker and one copy of the rows on their way to it, not two.
     """
     added: StructType = _parse_datatype_string(schema)
-    docs = without(docs, added.names)
-    arrow = to_arrow_schema(added)
-    column = docs.columns.index(text)
+    cached = docs.storageLevel.useMemory or docs.storageLevel.useDisk
+    source, steps = _PASSES.get(docs, (None, [])) if not cached else (None, [])
+    if source is None:
+        source = docs = without(docs, added.names)
+    taken = {name.lower() for name in added.names}
+    kept = [k for k, name in enumerate(docs.columns) if name.lower() not in taken]
+    column = kept[[docs.columns[k] for k in kept].index(text)]
+    steps = [*steps, (start, column, kept, to_arrow_schema(added))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        work = start()
+        works = [(start(), *rest) for start, *rest in steps]
         for whole in batches:
             for batch in pieces(whole):
-                made = [pa.array(x, type=f.type) for x, f in zip(work(batch.column(column)), arrow)]
-                yield pa.RecordBatch.from_arrays([*batch.columns, *made], names=[*batch.schema.names, *arrow.names])
+                columns, names = batch.columns, batch.schema.names
+                for work, column, kept, arrow in works:
+                    made = [pa.array(x, type=f.type) for x, f in zip(work(columns[column]), arrow)]
+                    columns, names = [*(columns[k] for k in kept), *made], [*(names[k] for k in kept), *arrow.names]
+                yield pa.RecordBatch.from_arrays(columns, names=names)
 
     # Columns go by number on the way, as names with dots in them can't be looked up.
-    return docs.toDF(*map(str, range(len(docs.columns)))).mapInArrow(run, StructType([*docs.schema.fields, *added.fields]))
+    fields = [*(docs.schema.fields[k] for k in kept), *added.fields]
+    found = source.toDF(*map(str, range(len(source.columns)))).mapInArrow(run, StructType(fields))
+    _PASSES[found] = source, steps
+    return found

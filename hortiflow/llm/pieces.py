@@ -261,13 +261,12 @@ def decode(encoded: DataFrame, model: PieceModel, ids: str = "piece_ids") -> Dat
     """Add ``decoded``, the text of each list of ids; null lists give an empty text, control pieces nothing."""
     plain = [bytes([int(p[3:5], 16)]) if k == BYTE else b"" if k == CONTROL else " ⁇ ".encode() if k == UNKNOWN else p.replace(SPACE, " ").encode()
              for p, k in zip(model.pieces, model.kinds)]
-    data, lengths = np.frombuffer(b"".join(plain), np.uint8), np.array([len(p) for p in plain], np.int64)
-    starts = np.cumsum(lengths) - lengths
+    table = pa.array(plain, pa.large_binary())
 
     def work(column: pa.Array) -> list:
-        wanted, counts = column.flatten().to_numpy(), np.array(column.value_lengths().fill_null(0))
-        text = data[spread(starts[wanted], lengths[wanted])].tobytes()
-        ends = np.concatenate([[0], np.cumsum(lengths[wanted])])[np.concatenate([[0], np.cumsum(counts)])].tolist()
-        return [[text[a:b].removeprefix(b" ").decode("utf-8", "replace") for a, b in zip(ends, ends[1:])]]
+        _, offsets, data = table.take(column.flatten()).buffers()
+        text, counts = memoryview(data), np.array(column.value_lengths().fill_null(0))
+        ends = np.frombuffer(offsets, np.int64)[np.concatenate([[0], np.cumsum(counts)])].tolist()
+        return [[bytes(text[a:b]).removeprefix(b" ").decode("utf-8", "replace") for a, b in zip(ends, ends[1:])]]
 
     return with_text_columns(encoded, "decoded string", lambda: work, ids)

@@ -42,3 +42,25 @@ def test_unigram_models_take_the_best_sum(spark):
 def test_no_rows(spark):
     model = pieces.read_model(MODEL)
     assert pieces.decode(pieces.encode(spark.createDataFrame([], "text string"), model), model).collect() == []
+
+
+def test_encoding_and_decoding_share_a_pass(spark, capsys):
+    model = pieces.read_model(MODEL)
+    docs = spark.createDataFrame([(1, "old", "two words"), (2, "old", None)], "doc_id int, Decoded string, text string")
+    encoded = pieces.encode(docs, model)
+    found = pieces.decode(encoded, model)
+    found.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    assert found.columns == ["doc_id", "text", "piece_ids", "decoded"]
+    assert [(r["doc_id"], r["text"], r["decoded"]) for r in sorted(found.collect())] == [(1, "two words", "two words"), (2, None, "")]
+    assert encoded.columns == ["doc_id", "Decoded", "text", "piece_ids"] and {r["Decoded"] for r in encoded.collect()} == {"old"}
+
+
+def test_decoding_reads_cached_ids(spark, capsys):
+    model = pieces.read_model(MODEL)
+    encoded = pieces.encode(spark.createDataFrame([("two words",)], "text string"), model).cache()
+    found = pieces.decode(encoded, model)
+    found.explain()
+    assert "InMemoryTableScan" in capsys.readouterr().out
+    assert [r["decoded"] for r in found.collect()] == ["two words"]
+    encoded.unpersist()
